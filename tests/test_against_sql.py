@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from kiezmarkt.plans import market, sql
+from kiezmarkt.streaming import jobs as streams
 from tests.conftest import assert_same_rows, data_dir
 
 
@@ -20,11 +21,18 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+QUERIES = {
+    "stream_new_listings_daily": streams.new_listings_daily_job,
+    "stream_message_intents_hourly": streams.message_intents_hourly_job,
+    "stream_marketplace_totals": streams.marketplace_totals_job,
+}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sql.names())
 def test_query_matches_sql(spark, name, scale):
     folder = data_dir(scale)
-    df = getattr(market, name)(spark, folder)
+    df = QUERIES.get(name, getattr(market, name, None))(spark, folder)
     expected_cur = duck(folder).execute(sql.load(name))
     expected_cols = [d[0] for d in expected_cur.description]
     expected = expected_cur.fetchall()
