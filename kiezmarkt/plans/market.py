@@ -212,3 +212,18 @@ def propose_fixes(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_quality_overview(spark: SparkSession, folder: str) -> DataFrame:
     return audit.listing_quality_overview(*_t(spark, folder, "listings", "sellers"))
+
+
+def approx_category_median_price(spark: SparkSession, folder: str) -> DataFrame:
+    from kiezmarkt.operators import approx
+    return approx.approx_category_median_price(*_t(spark, folder, "listings"))
+
+
+def approx_distinct_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    from kiezmarkt.operators import approx
+    return approx.approx_distinct_sellers(*_t(spark, folder, "listings"))
+
+
+def approx_peer_price_position(spark: SparkSession, folder: str) -> DataFrame:
+    from kiezmarkt.operators import approx
+    return approx.approx_peer_price_position(*_t(spark, folder, "listings"))
