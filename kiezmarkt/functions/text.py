@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiezmarkt.config import (BRANDS, CATEGORY_KEYWORDS, DEFECTS, INTENT_KEYWORDS, LIKE_NEW_WORDS,
@@ -31,12 +31,23 @@ def joined_text(*cols: Column) -> Column:
     return F.lower(F.concat(*parts))
 
 
-def _any(text: Column, words) -> Column:
-    return reduce(lambda a, b: a | b, [text.contains(w) for w in words])
+def _sql_text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _hits(text: Column, words) -> Column:
-    return reduce(lambda a, b: a + b, [text.contains(w).cast("int") for w in words])
+def _has(col: str, word: str) -> str:
+    return f"contains({col}, {_sql_text(word)})"
+
+
+def _any_sql(col: str, words) -> str:
+    return "(" + " OR ".join(_has(col, w) for w in words) + ")"
+
+
+def _name(text: Column | str) -> str:
+    if not isinstance(text, str):
+        raise TypeError("rule functions take the name of a lower-cased text column")
+    return f"`{text}`"
 
 
 def capitalize_word(word: str) -> str:
@@ -44,60 +55,73 @@ def capitalize_word(word: str) -> str:
     return word[:1].upper() + word[1:].lower()
 
 
-def category_of(text: Column, rules: RuleConfig = RULES) -> Column:
-    """Struct(category, subcategory, category_confidence) for lower-cased ``text``.
+def add_category(df: DataFrame, text: str, rules: RuleConfig = RULES, prefix: str = "") -> DataFrame:
+    """Add category, subcategory and category_confidence for the lower-cased column ``text``.
 
     The first category in list order with any keyword hit wins; its subcategory is its first
     keyword in list order that occurs; the confidence grows with the number of its keywords
-    that occur, capped.
+    that occur, capped. Every keyword is tested once, into a flag column, and the three
+    results are read from the flags; the rules are handed to Spark as SQL expressions, so the
+    plan is built in one call per column.
     """
-    category = F.lit(rules.fallback_category)
-    sub = F.lit(None).cast("string")
-    conf = F.lit(rules.no_keyword_confidence)
-    # Build from the last category backwards so the first one ends up outermost.
-    for name, words in reversed(CATEGORY_KEYWORDS):
-        hit = _any(text, words)
-        first = reduce(lambda acc, w: F.when(text.contains(w), F.lit(capitalize_word(w))).otherwise(acc),
-                       reversed(words), F.lit(None).cast("string"))
-        score = F.least(F.lit(rules.base_confidence) + F.lit(rules.confidence_per_hit) * _hits(text, words),
-                        F.lit(rules.max_confidence))
-        category = F.when(hit, F.lit(name)).otherwise(category)
-        sub = F.when(hit, first).otherwise(sub)
-        conf = F.when(hit, score).otherwise(conf)
-    return F.struct(category.alias("category"), sub.alias("subcategory"),
-                    conf.cast("double").alias("category_confidence"))
-
-
-def brand_of(text: Column) -> Column:
+    col = _name(text)
+    flags, groups = [], []
+    for ci, (_, words) in enumerate(CATEGORY_KEYWORDS):
+        names = [f"_kw{ci}_{wi}" for wi in range(len(words))]
+        groups.append(names)
+        flags += [f"{_has(col, w)} AS {n}" for n, w in zip(names, words)]
+    staged = df.selectExpr("*", *flags)
+    hit = ["(" + " OR ".join(g) + ")" for g in groups]
+    category = ("CASE " + " ".join(f"WHEN {h} THEN {_sql_text(name)}"
+                                   for h, (name, _) in zip(hit, CATEGORY_KEYWORDS))
+                + f" ELSE {_sql_text(rules.fallback_category)} END")
+    sub = "CASE " + " ".join(
+        f"WHEN {h} THEN CASE " + " ".join(f"WHEN {n} THEN {_sql_text(capitalize_word(w))}"
+                                          for n, w in zip(g, words)) + " END"
+        for h, g, (_, words) in zip(hit, groups, CATEGORY_KEYWORDS)) + " END"
+    conf = "CASE " + " ".join(
+        f"WHEN {h} THEN least({rules.base_confidence!r}D + {rules.confidence_per_hit!r}D * ("
+        + " + ".join(f"CAST({n} AS INT)" for n in g) + f"), {rules.max_confidence!r}D)"
+        for h, g in zip(hit, groups)) + f" ELSE {rules.no_keyword_confidence!r}D END"
+    keep = [f"`{c}`" for c in df.columns]
+    return staged.selectExpr(*keep, f"{category} AS {prefix}category", f"{sub} AS {prefix}subcategory",
+                             f"CAST({conf} AS DOUBLE) AS {prefix}category_confidence")
+
+
+def brand_of(text: str) -> Column:
     """The first known brand in list order occurring in ``text``, title-cased, else null."""
-    return reduce(lambda acc, b: F.when(text.contains(b), F.lit(b.title())).otherwise(acc),
-                  reversed(BRANDS), F.lit(None).cast("string"))
+    col = _name(text)
+    return F.expr("CASE " + " ".join(f"WHEN {_has(col, b)} THEN {_sql_text(b.title())}" for b in BRANDS)
+                  + " END")
 
 
-def defects_of(text: Column) -> Column:
+def defects_of(text: str) -> Column:
     """Labels of every defect stem occurring in ``text``, in fixed list order."""
-    return F.array_compact(F.array(*[F.when(text.contains(stem), F.lit(label))
-                                     for stem, label in DEFECTS]))
+    col = _name(text)
+    items = ", ".join(f"CASE WHEN {_has(col, stem)} THEN {_sql_text(label)} END" for stem, label in DEFECTS)
+    return F.expr(f"array_compact(array({items}))")
 
 
-def condition_of(text: Column, defects: Column) -> Column:
+def condition_of(text: str, defects: str) -> Column:
     """Struct(condition, condition_confidence) by the six-step priority rule."""
-    d = F.size(defects)
-    cond = (F.when(_any(text, NEW_WORDS), F.struct(F.lit("neu"), F.lit(0.85)))
-            .when(_any(text, LIKE_NEW_WORDS), F.struct(F.lit("wie_neu"), F.lit(0.80)))
-            .when(d >= 3, F.struct(F.lit("akzeptabel"), F.lit(0.70)))
-            .when(d >= 1, F.struct(F.lit("gut"), F.lit(0.70)))
-            .when(_any(text, WORKING_WORDS), F.struct(F.lit("gut"), F.lit(0.75)))
-            .otherwise(F.struct(F.lit("gut"), F.lit(0.60))))
-    return cond.cast("struct<condition:string,condition_confidence:double>")
+    col, d = _name(text), f"size({_name(defects)})"
+
+    def grade(code: str, conf: float) -> str:
+        return f"named_struct('condition', {_sql_text(code)}, 'condition_confidence', {conf!r}D)"
+
+    return F.expr(f"CASE WHEN {_any_sql(col, NEW_WORDS)} THEN {grade('neu', 0.85)} "
+                  f"WHEN {_any_sql(col, LIKE_NEW_WORDS)} THEN {grade('wie_neu', 0.80)} "
+                  f"WHEN {d} >= 3 THEN {grade('akzeptabel', 0.70)} "
+                  f"WHEN {d} >= 1 THEN {grade('gut', 0.70)} "
+                  f"WHEN {_any_sql(col, WORKING_WORDS)} THEN {grade('gut', 0.75)} "
+                  f"ELSE {grade('gut', 0.60)} END")
 
 
-def intent_of(text: Column) -> Column:
+def intent_of(text: str) -> Column:
     """Reply type of a lower-cased buyer message: the first intent with a keyword hit."""
-    out = F.lit("custom")
-    for name, words in reversed(INTENT_KEYWORDS):
-        out = F.when(_any(text, words), F.lit(name)).otherwise(out)
-    return out
+    col = _name(text)
+    return F.expr("CASE " + " ".join(f"WHEN {_any_sql(col, words)} THEN {_sql_text(name)}"
+                                     for name, words in INTENT_KEYWORDS) + " ELSE 'custom' END")
 
 
 def like_pattern(fragment: Column) -> Column:

@@ -152,8 +152,8 @@ def eco_share_by_district(listings: DataFrame) -> DataFrame:
 def brand_presence_by_category(listings: DataFrame) -> DataFrame:
     """Active listings per category and brand found in title and description by the brand rule."""
     cand = active_listings(listings, "category", "title", "description", "is_european_product")
-    branded = cand.select("category", brand_of(joined_text(F.col("title"), F.col("description")))
-                          .alias("brand"), "is_european_product")
+    branded = (cand.withColumn("_text", joined_text(F.col("title"), F.col("description")))
+               .select("category", brand_of("_text").alias("brand"), "is_european_product"))
     return (branded.groupBy("category", "brand")
             .agg(F.count("*").alias("listings"),
                  (F.count_if(F.col("is_european_product") == F.lit(True)) / F.count("*"))

@@ -6,30 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiezmarkt.config import RULES, RuleConfig
-from kiezmarkt.functions.text import (brand_of, category_of, condition_of, defects_of, lower_text)
+from kiezmarkt.functions.text import add_category, brand_of, condition_of, defects_of, lower_text
+
+
+def _with_text(df: DataFrame, text_col: str) -> DataFrame:
+    return df.withColumn("_text", lower_text(F.col(text_col)))
 
 
 def classify_category(df: DataFrame, text_col: str = "photo_description") -> DataFrame:
     """Adds category, subcategory and category_confidence from ordered keyword rules."""
-    cat = category_of(lower_text(F.col(text_col)))
-    return df.withColumn("_cat", cat).select("*", "_cat.*").drop("_cat")
+    return add_category(_with_text(df, text_col), "_text").drop("_text")
 
 
 def detect_brand(df: DataFrame, text_col: str = "photo_description") -> DataFrame:
     """Adds the first known brand found in the text, title-cased, else null."""
-    return df.withColumn("brand", brand_of(lower_text(F.col(text_col))))
+    return _with_text(df, text_col).withColumn("brand", brand_of("_text")).drop("_text")
 
 
 def detect_defects(df: DataFrame, text_col: str = "photo_description") -> DataFrame:
     """Adds the labels of every defect stem found in the text, in fixed order."""
-    return df.withColumn("defects", defects_of(lower_text(F.col(text_col))))
+    return _with_text(df, text_col).withColumn("defects", defects_of("_text")).drop("_text")
 
 
 def grade_condition(df: DataFrame, text_col: str = "photo_description") -> DataFrame:
     """Adds condition and condition_confidence by the six-step priority rule."""
-    text = lower_text(F.col(text_col))
-    return (df.withColumn("_grade", condition_of(text, defects_of(text)))
-            .select("*", "_grade.*").drop("_grade"))
+    staged = _with_text(df, text_col).withColumn("_defects", defects_of("_text"))
+    return (staged.withColumn("_grade", condition_of("_text", "_defects"))
+            .select("*", "_grade.*").drop("_grade", "_text", "_defects"))
 
 
 def analyze_descriptions(descriptions: DataFrame, rules: RuleConfig = RULES,
@@ -43,14 +46,12 @@ def analyze_descriptions(descriptions: DataFrame, rules: RuleConfig = RULES,
     quality = F.col("photo_quality")
     shown_quality = F.when(quality.isNotNull() & (quality != ""), quality) \
         .otherwise(F.lit(rules.default_photo_quality))
-    tips = F.when(shown_quality == "low", F.array(*[F.lit(t) for t in rules.low_quality_tips])) \
-        .otherwise(F.array().cast("array<string>"))
-    staged = descriptions.select(
-        "request_id", category_of(text, rules).alias("_cat"), brand_of(text).alias("brand"),
-        defects_of(text).alias("defects"), text.alias("_text"), shown_quality.alias("photo_quality"))
+    staged = descriptions.select("request_id", text.alias("_text"), shown_quality.alias("photo_quality"))
+    staged = staged.select("*", brand_of("_text").alias("brand"), defects_of("_text").alias("defects"))
+    staged = add_category(staged, "_text", rules)
     return staged.select(
-        "request_id", "_cat.category", "_cat.subcategory", "_cat.category_confidence", "brand",
-        "defects", condition_of(F.col("_text"), F.col("defects")).alias("_grade"), "photo_quality",
+        "request_id", "category", "subcategory", "category_confidence", "brand",
+        "defects", condition_of("_text", "defects").alias("_grade"), "photo_quality",
     ).select("request_id", "category", "subcategory", "category_confidence", "brand", "defects",
              "_grade.condition", "_grade.condition_confidence", "photo_quality",
              F.lit(rules.analysis_version).alias("analysis_version"),
@@ -70,9 +71,9 @@ def stored_analysis_drift(listings: DataFrame) -> DataFrame:
 
     rows = distinct_listings(listings.filter(F.col("auto_generated") == F.lit(True)),
                              "title", "description", "detected_brand", "detected_defects")
-    text = joined_text(F.col("title"), F.col("description"))
-    out = rows.select("id", "detected_brand", brand_of(text).alias("redetected_brand"),
-                      defects_of(text).alias("redetected_defects"),
+    rows = rows.withColumn("_text", joined_text(F.col("title"), F.col("description")))
+    out = rows.select("id", "detected_brand", brand_of("_text").alias("redetected_brand"),
+                      defects_of("_text").alias("redetected_defects"),
                       F.coalesce("detected_defects", F.array().cast("array<string>")).alias("_stored"))
     stored = F.array_sort(F.array_distinct(F.col("_stored")))
     fresh = F.array_sort(F.array_distinct(F.col("redetected_defects")))

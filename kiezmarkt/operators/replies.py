@@ -38,8 +38,8 @@ def message_context(messages: DataFrame, listings: DataFrame, sellers: DataFrame
 
 def classify_intent(messages: DataFrame) -> DataFrame:
     """Reply type of each distinct message by keyword priority."""
-    return distinct_requests(messages).select(
-        "request_id", intent_of(lower_text(F.col("buyer_message"))).alias("reply_type"))
+    return (distinct_requests(messages).withColumn("_text", lower_text(F.col("buyer_message")))
+            .select("request_id", intent_of("_text").alias("reply_type")))
 
 
 def offer_columns(rules: RuleConfig = RULES) -> list[Column]:
@@ -120,7 +120,8 @@ def draft_replies(messages: DataFrame, listings: DataFrame, sellers: DataFrame,
                   rules: RuleConfig = RULES) -> DataFrame:
     """A styled reply with type and confidence for every message about an active listing."""
     ctx = message_context(messages, listings, sellers).filter("found")
-    typed = ctx.withColumn("reply_type", intent_of(lower_text(F.col("buyer_message"))))
+    typed = (ctx.withColumn("_text", lower_text(F.col("buyer_message")))
+             .withColumn("reply_type", intent_of("_text")).drop("_text"))
     price_eur, negotiable, offer = offer_columns(rules)
     is_price = F.col("reply_type") == "price_negotiation"
     staged = typed.select("*", price_eur,

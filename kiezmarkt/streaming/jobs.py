@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiezmarkt.functions.text import (brand_of, category_of, condition_of, defects_of, intent_of,
+from kiezmarkt.functions.text import (add_category, brand_of, condition_of, defects_of, intent_of,
                                       joined_text, lower_text)
 from kiezmarkt.sources import schemas, store
 
@@ -43,13 +43,13 @@ def enrich_listings(listings: DataFrame) -> DataFrame:
     """Rule results for each listing from its title and description joined by a space."""
     text = joined_text(F.col("title"), F.col("description"))
     staged = listings.select("id", text.alias("_t"))
-    staged = staged.select("id", category_of(F.col("_t")).alias("_c"), brand_of(F.col("_t")).alias("rule_brand"),
-                           defects_of(F.col("_t")).alias("rule_defects"), "_t")
-    return staged.select("id", F.col("_c.category").alias("rule_category"),
-                         F.col("_c.subcategory").alias("rule_subcategory"),
-                         F.col("_c.category_confidence").alias("rule_confidence"), "rule_brand",
+    staged = staged.select("id", brand_of("_t").alias("rule_brand"),
+                           defects_of("_t").alias("rule_defects"), "_t")
+    staged = add_category(staged, "_t", prefix="rule_")
+    return staged.select("id", "rule_category", "rule_subcategory",
+                         F.col("rule_category_confidence").alias("rule_confidence"), "rule_brand",
                          "rule_defects",
-                         condition_of(F.col("_t"), F.col("rule_defects"))["condition"].alias("rule_condition"))
+                         condition_of("_t", "rule_defects")["condition"].alias("rule_condition"))
 
 
 def stream_listing_enrichment(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
@@ -107,7 +107,8 @@ def stream_message_intents_hourly(spark: SparkSession, source: str, sink: str, c
     """Distinct messages per hour and reply type, with messages up to ``lateness`` late counted."""
     stream = _event_time(read_stream(spark, source, schemas.MESSAGES), "sent_at", lateness)
     unique = stream.dropDuplicatesWithinWatermark(["request_id"])
-    typed = unique.withColumn("reply_type", intent_of(lower_text(F.col("buyer_message"))))
+    typed = (unique.withColumn("_text", lower_text(F.col("buyer_message")))
+             .withColumn("reply_type", intent_of("_text")).drop("_text"))
     counts = (typed.groupBy(F.date_trunc("hour", "sent_at").alias("window_start"), "reply_type")
               .agg(F.count("*").alias("messages")))
     _updates_sink(counts, sink, checkpoint)
