@@ -87,7 +87,8 @@ def store_listings(spark: SparkSession, drafts: DataFrame, base: str, append_roo
 
     Every draft of the batch is priced against the same snapshot. Ids continue after the
     current maximum in ascending request_id order. Drafts already stored by an earlier run
-    (of this or another batch) are left out, so a rerun after a stop stores nothing twice.
+    (of this or another batch) are left out, so a rerun after a stop stores nothing twice;
+    the result is the stored row of every draft of the batch, whichever run stored it.
     """
     table = listings_table(spark, base, append_root)
     done = store.read_appends(spark, append_root, schemas.LISTINGS)
@@ -105,8 +106,10 @@ def store_listings(spark: SparkSession, drafts: DataFrame, base: str, append_roo
                              "id", F.lit(now).cast("timestamp_ntz").alias("created_at"),
                              F.col("request_id").alias("source_request_id"))
         store.append_batch(stored.select(*schemas.LISTINGS.names, "source_request_id"), append_root, key)
-    written = spark.read.parquet(path)
-    return written.withColumnRenamed("source_request_id", "request_id").select(*LISTING_OUTPUT)
+    stored = store.read_appends(spark, append_root, schemas.LISTINGS)
+    mine = drafts.select(F.col("request_id").alias("source_request_id")).dropDuplicates()
+    return (stored.join(mine, "source_request_id", "left_semi")
+            .withColumnRenamed("source_request_id", "request_id").select(*LISTING_OUTPUT))
 
 
 REPLY_OUTPUT = ["request_id", "listing_id", "log_id", "reply_type", "confidence", "negotiable",
@@ -138,8 +141,10 @@ def answer_and_log(spark: SparkSession, messages: DataFrame, listings: DataFrame
                                F.lit(now).cast("timestamp_ntz").alias("created_at"),
                                "request_id", "negotiable", "offer_eur")
         store.append_batch(rows, append_root, key)
-    written = spark.read.parquet(path)
-    return written.withColumnRenamed("id", "log_id").select(*REPLY_OUTPUT)
+    stored = store.read_appends(spark, append_root, schemas.REPLY_LOG)
+    mine = messages.select("request_id").dropDuplicates()
+    return (stored.join(mine, "request_id", "left_semi")
+            .withColumnRenamed("id", "log_id").select(*REPLY_OUTPUT))
 
 
 # --- applying fixes --------------------------------------------------------------------------
