@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiezmarkt.config import RULES
-from kiezmarkt.operators.common import active_listings, distinct_listings
-from kiezmarkt.operators.pricing import peer_price_position
+from kiezmarkt.operators.common import active_listings, distinct_listings, join_small
+from kiezmarkt.operators.pricing import PEER_COLUMNS, peer_positions
 
 # Quantile sketch accuracy: rank error at most n / ACCURACY.
 ACCURACY = 10_000
@@ -66,16 +66,17 @@ def approx_peer_price_position(listings: DataFrame) -> DataFrame:
     middle by half a rank, far inside the sketch's bound). Small categories, where a rank
     error of 1% is under one position, take the exact leave-one-out median.
     """
-    active = active_listings(listings, "category", "price_cents").filter(F.col("category").isNotNull())
+    rows = distinct_listings(listings, *PEER_COLUMNS)
+    active = rows.filter((F.col("status") == "active") & F.col("category").isNotNull())
     info = (active.groupBy("category")
             .agg(F.count("*").alias("n"), F.count("price_cents").alias("m"),
-                 F.percentile_approx("price_cents", 0.5, ACCURACY).cast("double").alias("approx_median")))
+                 F.percentile_approx("price_cents", 0.5, ACCURACY).cast("double").alias("approx_median"))
+            .checkpoint())
     small = info.filter(F.col("m") < EXACT_PEERS_BELOW).select("category")
     large = info.filter(F.col("m") >= EXACT_PEERS_BELOW)
 
-    rows = distinct_listings(listings, "category", "price_cents", "status")
-    exact_part = peer_price_position(listings.join(small, on="category", how="left_semi"))
-    big_rows = rows.join(large, on="category", how="inner")
+    exact_part = peer_positions(join_small(rows, small, on="category", how="left_semi"))
+    big_rows = join_small(rows, large, on="category", how="inner")
     is_peer = F.coalesce(F.col("status") == "active", F.lit(False))
     x = F.col("price_cents")
     med = F.col("approx_median")
@@ -89,7 +90,7 @@ def approx_peer_price_position(listings: DataFrame) -> DataFrame:
         .when(F.col("deviation_pct") < RULES.under_pct, "under")
         .when(F.col("deviation_pct").isNotNull(), "in_range"))
     # Listings outside both (null category, or a category without active listings) have no peers.
-    rest = (rows.join(info.select("category"), on="category", how="left_anti")
+    rest = (join_small(rows, info.select("category"), on="category", how="left_anti")
             .select("id", "category", "price_cents", F.lit(0).cast("long").alias("peers"),
                     F.lit(None).cast("double").alias("median_cents"),
                     F.lit(None).cast("double").alias("deviation_pct"),

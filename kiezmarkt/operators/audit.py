@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kiezmarkt.config import AUDIT_CONDITION_LABELS, RULES, RuleConfig
 from kiezmarkt.functions.text import blank_to_null
 from kiezmarkt.operators.common import distinct_listings, with_existing_seller
-from kiezmarkt.operators.pricing import peer_price_position
+from kiezmarkt.operators.pricing import PEER_COLUMNS, peer_positions
 
 FINDING = "struct<ord:int,rule:string,boost:double,detail:string>"
 
@@ -98,13 +98,18 @@ def audited_listings(listings: DataFrame, sellers: DataFrame, ids: DataFrame | N
     With ``with_price`` the peer price position is joined in by id; the score-only path
     skips it, since price findings carry no boost.
     """
-    base = listings
-    if ids is not None:
+    if ids is None:
+        # One de-duplicated pass feeds both the audit rows and the peer prices.
+        everything = distinct_listings(listings, *AUDIT_COLUMNS, "price_cents", "status")
+        rows = with_existing_seller(everything, sellers)
+        peers = everything.select("id", *PEER_COLUMNS)
+    else:
         wanted = ids.select(F.col("listing_id").alias("id")).dropDuplicates(["id"])
-        base = base.join(wanted, on="id", how="left_semi")
-    rows = with_existing_seller(distinct_listings(base, *AUDIT_COLUMNS), sellers)
+        rows = with_existing_seller(
+            distinct_listings(listings.join(wanted, on="id", how="left_semi"), *AUDIT_COLUMNS), sellers)
+        peers = distinct_listings(listings, *PEER_COLUMNS)
     if with_price:
-        pos = peer_price_position(listings).select("id", "position", "deviation_pct")
+        pos = peer_positions(peers).select("id", "position", "deviation_pct")
         rows = rows.join(pos, on="id", how="left")
     return rows.withColumn("findings", findings_array(rules, with_price))
 

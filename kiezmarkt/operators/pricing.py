@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kiezmarkt.config import CONDITION_PRICE_FACTORS, CONDITIONS, RULES
 from kiezmarkt.functions.stats import interpolated, values_at_ranks
 from kiezmarkt.functions.text import blank_to_null, like_pattern
-from kiezmarkt.operators.common import active_listings, distinct_listings
+from kiezmarkt.operators.common import active_listings, distinct_listings, join_small
 
 
 def _listing_histogram(listings: DataFrame) -> DataFrame:
@@ -140,13 +140,14 @@ def suggest_prices(drafts: DataFrame, listings: DataFrame) -> DataFrame:
                          suggested.alias("suggested_price_cents"))
 
 
-def _category_order_stats(listings: DataFrame) -> DataFrame:
+def _category_order_stats(rows: DataFrame) -> DataFrame:
     """Per category: active count n, priced count m, and the few middle prices needed.
 
-    The median of a category without one listing of price x only needs the prices at the
-    ranks around the middle, so each category keeps a map from those ranks to prices.
+    ``rows`` are distinct listings (id, category, price_cents, status). The median of a
+    category without one listing of price x only needs the prices at the ranks around the
+    middle, so each category keeps a map from those ranks to prices.
     """
-    active = active_listings(listings, "category", "price_cents").filter(F.col("category").isNotNull())
+    active = rows.filter((F.col("status") == "active") & F.col("category").isNotNull())
     counts = active.groupBy("category").agg(F.count("*").alias("n"),
                                             F.count("price_cents").alias("m"))
     hist = (active.filter(F.col("price_cents").isNotNull())
@@ -163,15 +164,18 @@ def _category_order_stats(listings: DataFrame) -> DataFrame:
     return counts.join(at, on="category", how="left")
 
 
-def peer_price_position(listings: DataFrame) -> DataFrame:
-    """Each listing's price against the median of the other active listings of its category.
+PEER_COLUMNS = ("category", "price_cents", "status")
+
+
+def peer_positions(rows: DataFrame) -> DataFrame:
+    """Peer price positions of distinct listing rows (id, category, price_cents, status).
 
-    Leave-one-out medians come from rank arithmetic on a per-category table of middle prices,
-    so each listing joins one small row instead of comparing with all of its peers.
+    Leave-one-out medians come from rank arithmetic on a per-category table of middle prices;
+    that table has one row per category and is broadcast after a size check, so the listings
+    are never shuffled by category.
     """
-    rows = distinct_listings(listings, "category", "price_cents", "status")
-    info = _category_order_stats(listings)
-    j = rows.join(info, on="category", how="left")
+    info = _category_order_stats(rows)
+    j = join_small(rows, info, on="category", how="left")
     is_peer = F.coalesce(F.col("status") == "active", F.lit(False))
     x = F.col("price_cents")
     m = F.col("m")
@@ -206,6 +210,11 @@ def peer_price_position(listings: DataFrame) -> DataFrame:
                           .when(d.isNotNull(), "in_range"))
 
 
+def peer_price_position(listings: DataFrame) -> DataFrame:
+    """Each listing's price against the median of the other active listings of its category."""
+    return peer_positions(distinct_listings(listings, *PEER_COLUMNS))
+
+
 def category_price_percentiles(listings: DataFrame,
                                probs: tuple[float, ...] = (0.1, 0.25, 0.5, 0.75, 0.9)) -> DataFrame:
     """Exact interpolated price percentiles and mean per (category, condition)."""
@@ -223,9 +232,10 @@ def category_price_percentiles(listings: DataFrame,
 
 def seller_market_summary(listings: DataFrame, sellers: DataFrame) -> DataFrame:
     """Per seller: active listings, median and total price, categories and overpriced share."""
-    active = active_listings(listings, "seller_id", "category", "price_cents") \
-        .filter(F.col("seller_id").isNotNull())
-    position = peer_price_position(listings).filter(F.col("position") == "over").select("id")
+    rows = distinct_listings(listings, "seller_id", *PEER_COLUMNS)
+    active = rows.filter((F.col("status") == "active") & F.col("seller_id").isNotNull())
+    position = (peer_positions(rows.select("id", *PEER_COLUMNS))
+                .filter(F.col("position") == "over").select("id"))
     flagged = active.join(position.withColumn("_over", F.lit(1)), on="id", how="left")
     per_price = (flagged.groupBy("seller_id", "price_cents")
                  .agg(F.count("*").alias("cnt"), F.count("_over").alias("over")))
