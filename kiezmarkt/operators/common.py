@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 def distinct_listings(listings: DataFrame, *columns: str) -> DataFrame:
     """One row per listing id.
 
-    Repeated listing rows are exact copies, so keeping any one of them is exact. Projecting
-    first keeps the de-duplicating shuffle as narrow as the caller needs.
+    Rows that share an id are exact copies, so a distinct over the projected columns keeps
+    exactly one row per id. Grouping on every projected column plans as a hash aggregation
+    that drops copies map-side (a ``dropDuplicates(["id"])`` would keep the other columns with
+    ``first`` and fall back to a sort-based aggregation). Projecting first keeps the shuffle
+    as narrow as the caller needs.
     """
     if columns:
         cols = list(dict.fromkeys(("id",) + columns))
         listings = listings.select(*cols)
-    return listings.dropDuplicates(["id"])
+    return listings.dropDuplicates()
 
 
 def active_listings(listings: DataFrame, *columns: str) -> DataFrame:
@@ -25,8 +28,9 @@ def active_listings(listings: DataFrame, *columns: str) -> DataFrame:
 
 
 def distinct_requests(df: DataFrame, key: str = "request_id") -> DataFrame:
-    """One row per request; re-delivered requests are exact copies of the first delivery."""
-    return df.dropDuplicates([key])
+    """One row per request; re-delivered requests are exact copies of the first delivery,
+    so a distinct over all columns keeps one row per ``key`` as a hash aggregation."""
+    return df.dropDuplicates()
 
 
 def seller_keys(sellers: DataFrame) -> DataFrame:

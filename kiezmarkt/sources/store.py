@@ -70,15 +70,17 @@ def checked_read(df: DataFrame, schema: StructType) -> tuple[DataFrame, DataFram
 def collapse_copies(good: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
     """Exact copies of a row become one; differing rows that share a key are quarantined.
 
-    Copies are removed by a distinct over all columns; the number of remaining versions per
-    key is then counted with a partial aggregation, so a key with many copies is reduced
-    before any shuffle.
+    One aggregation per key keeps the smallest and largest whole row: when they are equal,
+    every row of that key is a copy. The buffers are two rows per key, merged map-side, so
+    a key with many copies costs no more than one with two. Only keys with differing
+    versions (rare) are looked up again to quarantine their rows.
     """
-    unique = good.dropDuplicates()
-    versions = unique.groupBy(key).agg(F.count("*").alias("_versions"))
-    tagged = unique.join(versions, on=key)
-    keep = tagged.filter(F.col("_versions") == 1).drop("_versions").select(*good.columns)
-    conflict = tagged.filter(F.col("_versions") > 1).select(
+    row = F.struct(*[F.col(c) for c in good.columns])
+    versions = good.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    same = F.col("_lo").eqNullSafe(F.col("_hi"))
+    keep = versions.filter(same).select("_lo.*")
+    conflict_keys = versions.filter(~same).select(key)
+    conflict = good.join(conflict_keys, on=key, how="left_semi").select(
         F.lit(f"conflicting_{key}").alias("reason"),
         F.to_json(F.struct(*[F.col(c) for c in good.columns])).alias("row"))
     return keep, conflict

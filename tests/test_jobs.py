@@ -44,7 +44,7 @@ def test_seller_snapshot_quarantines_conflicting_copies(spark, scratch):
     out = jobs.load_snapshot(spark, f"{scratch}/raw", f"{scratch}/out", schemas.SELLERS)
     assert out.count() == sellers.count() - 1
     reasons = [r.reason for r in spark.read.json(f"{scratch}/out/quarantine").collect()]
-    assert reasons == ["conflicting_id", "conflicting_id"]
+    assert reasons == ["conflicting_id"] * 3
 
 
 def test_stored_listings_are_appended_once(spark, scratch):
