@@ -98,8 +98,12 @@ def audited_listings(listings: DataFrame, sellers: DataFrame, ids: DataFrame | N
     With ``with_price`` the peer price position is joined in by id; the score-only path
     skips it, since price findings carry no boost.
     """
-    if ids is None:
-        # One de-duplicated pass feeds both the audit rows and the peer prices.
+    if ids is None and with_price:
+        # One de-duplicated pass, checkpointed, feeds both the audit rows and the peer prices.
+        everything = distinct_listings(listings, *AUDIT_COLUMNS, "price_cents", "status").checkpoint()
+        rows = with_existing_seller(everything, sellers)
+        peers = everything.select("id", *PEER_COLUMNS)
+    elif ids is None:
         everything = distinct_listings(listings, *AUDIT_COLUMNS, "price_cents", "status")
         rows = with_existing_seller(everything, sellers)
         peers = everything.select("id", *PEER_COLUMNS)

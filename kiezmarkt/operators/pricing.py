@@ -172,8 +172,10 @@ def peer_positions(rows: DataFrame) -> DataFrame:
 
     Leave-one-out medians come from rank arithmetic on a per-category table of middle prices;
     that table has one row per category and is broadcast after a size check, so the listings
-    are never shuffled by category.
+    are never shuffled by category. The narrow distinct rows are checkpointed once, so the
+    statistics and the join read them without de-duplicating the listings twice.
     """
+    rows = rows.select("id", *PEER_COLUMNS).checkpoint()
     info = _category_order_stats(rows)
     j = join_small(rows, info, on="category", how="left")
     is_peer = F.coalesce(F.col("status") == "active", F.lit(False))
