@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from kiezmarkt.plans import market, sql
+from kiezmarkt.plans import jobs, market, sql
 from kiezmarkt.streaming import jobs as streams
 from tests.conftest import assert_same_rows, data_dir
 
@@ -22,6 +22,12 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 QUERIES = {
+    "load_reply_log": jobs.load_reply_log_job,
+    "reply_log_daily_summary": jobs.reply_log_daily_summary_job,
+    "validate_requests": jobs.validate_requests_job,
+    "load_listings_snapshot": jobs.load_listings_snapshot,
+    "load_sellers_snapshot": jobs.load_sellers_snapshot,
+    "listing_data_profile": jobs.listing_data_profile_job,
     "stream_new_listings_daily": streams.new_listings_daily_job,
     "stream_message_intents_hourly": streams.message_intents_hourly_job,
     "stream_marketplace_totals": streams.marketplace_totals_job,
