@@ -31,6 +31,16 @@ def _digest(none_label: str):
     return F.array_join(text, ", ")
 
 
+def category_summary(listings: DataFrame) -> DataFrame:
+    """Per category: active count, mean price and distinct non-null subcategories."""
+    return category_overview(listings).drop("digest")
+
+
+def subcategory_digest(listings: DataFrame, none_label: str = RULES.null_subcategory_label) -> DataFrame:
+    """Per category: ``name (count)`` items of its subcategories, largest first."""
+    return category_overview(listings, none_label).select("category", "digest")
+
+
 def category_overview(listings: DataFrame,
                       none_label: str = RULES.null_subcategory_label) -> DataFrame:
     """Per category: active count, mean price, distinct subcategories and a subcategory digest.

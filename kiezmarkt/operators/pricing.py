@@ -84,6 +84,24 @@ def verdict(deviation: F.Column) -> F.Column:
             .when(deviation.isNotNull(), "well_above"))
 
 
+def price_stats(probes: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per valid probe: count, mean, min, max and interpolated median price (cents) of its
+    comparables; invalid probes get count 0 and null statistics."""
+    req = _probe_keys(probes)
+    stats = comparable_stats(req.filter("valid").select("category", "fragment", "condition"), listings)
+    joined = _attach(req, stats, ["category", "fragment", "condition"])
+    ok = F.col("valid")
+    return joined.select("request_id", "valid",
+                         F.when(ok, F.col("comparables")).otherwise(F.lit(0)).cast("long").alias("comparables"),
+                         *[F.when(ok, F.col(c)).alias(c) for c in ("avg_cents", "min_cents", "max_cents",
+                                                                   "median_cents")])
+
+
+def check_prices(probes: DataFrame, listings: DataFrame) -> DataFrame:
+    """Price statistics in EUR with the asking price's deviation from the mean and a verdict."""
+    return price_check_report(probes, listings)
+
+
 def price_check_report(probes: DataFrame, listings: DataFrame) -> DataFrame:
     """Per probe: comparables, mean/min/max/median in EUR, deviation from the mean and verdict."""
     req = _probe_keys(probes)

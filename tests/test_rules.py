@@ -141,3 +141,24 @@ def test_price_factor_and_verdict_bands(spark):
     d = spark.createDataFrame([(-15.0,), (-15.1,), (4.9,), (5.0,), (19.9,), (20.0,), (None,)], "d double")
     assert [r[0] for r in d.select(verdict(F.col("d"))).collect()] == [
         "fair", "bargain", "fair", "slightly_above", "slightly_above", "well_above", None]
+
+
+def test_price_stats_median_interpolates(spark):
+    from kiezmarkt.operators.pricing import price_stats
+    from kiezmarkt.sources.schemas import LISTINGS
+    from kiezmarkt.sources.tables import conform
+
+    rows = [(i, "Sport", "Helm", p, "gut", "active") for i, p in enumerate([100, 200, 300, 1000], start=1)]
+    rows.append((9, "Sport", "Ski", None, "gut", "active"))
+    listings = conform(spark.createDataFrame(
+        rows, "id long, category string, subcategory string, price_cents long, condition string, status string"),
+        LISTINGS)
+    probes = spark.createDataFrame([(1, "Sport", "hel", None, None), (2, "Sport", None, "gut", 3.0),
+                                    (3, "Sport", None, "", None), (4, "Sport", None, None, -1.0)],
+                                   "request_id long, category string, subcategory string, condition string, "
+                                   "your_price_eur double")
+    got = {r.request_id: r for r in price_stats(probes, listings).collect()}
+    assert (got[1].comparables, got[1].median_cents, got[1].avg_cents) == (4, 250.0, 400.0)
+    assert (got[2].comparables, got[2].min_cents, got[2].max_cents) == (5, 100, 1000)
+    assert (got[3].valid, got[3].comparables, got[3].median_cents) == (False, 0, None)
+    assert got[4].valid is False
