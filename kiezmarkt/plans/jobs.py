@@ -354,3 +354,31 @@ def validate_requests_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_data_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return listing_data_profile(read_table(spark, folder, "listings"))
+
+
+# --- reports with a side result from the same snapshot ------------------------------------------
+
+def search_page_with_info(spark: SparkSession, folder: str) -> DataFrame:
+    """One search page, with its page envelope written beside it from the same table reads.
+
+    Both results come from the same two DataFrames, so they see one listing of files;
+    the envelope is stored as one JSON record in a new job folder.
+    """
+    from kiezmarkt.plans.market import FLAGSHIP_LIMIT, FLAGSHIP_SEARCH, FLAGSHIP_SORT
+
+    listings, sellers = read_table(spark, folder, "listings"), read_table(spark, folder, "sellers")
+    page = search.search_listings(listings, sellers, FLAGSHIP_SEARCH, FLAGSHIP_SORT, FLAGSHIP_LIMIT)
+    info = search.search_page_info(listings, sellers, FLAGSHIP_SEARCH, FLAGSHIP_LIMIT)
+    info.coalesce(1).write.mode("errorifexists").json(new_job_folder(spark, "page-info"))
+    return page
+
+
+def trending_report_with_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The trend report, with the market totals written beside it from the same table reads."""
+    from kiezmarkt.operators import catalog
+
+    listings, sellers = read_table(spark, folder, "listings"), read_table(spark, folder, "sellers")
+    report = catalog.trending_report(listings, sellers)
+    catalog.marketplace_totals(listings).coalesce(1).write.mode("errorifexists").json(
+        new_job_folder(spark, "market-totals"))
+    return report
