@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kiezmarkt.config import RULES
 from kiezmarkt.operators.common import active_listings, distinct_listings, join_small
 from kiezmarkt.operators.pricing import PEER_COLUMNS, peer_positions
+from kiezmarkt.session import checkpointed
 
 # Quantile sketch accuracy: rank error at most n / ACCURACY.
 ACCURACY = 10_000
@@ -68,10 +69,10 @@ def approx_peer_price_position(listings: DataFrame) -> DataFrame:
     """
     rows = distinct_listings(listings, *PEER_COLUMNS)
     active = rows.filter((F.col("status") == "active") & F.col("category").isNotNull())
-    info = (active.groupBy("category")
-            .agg(F.count("*").alias("n"), F.count("price_cents").alias("m"),
-                 F.percentile_approx("price_cents", 0.5, ACCURACY).cast("double").alias("approx_median"))
-            .checkpoint())
+    info = checkpointed(active.groupBy("category")
+                        .agg(F.count("*").alias("n"), F.count("price_cents").alias("m"),
+                             F.percentile_approx("price_cents", 0.5, ACCURACY).cast("double")
+                             .alias("approx_median")))
     small = info.filter(F.col("m") < EXACT_PEERS_BELOW).select("category")
     large = info.filter(F.col("m") >= EXACT_PEERS_BELOW)
 

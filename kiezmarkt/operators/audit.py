@@ -9,6 +9,7 @@ from kiezmarkt.config import AUDIT_CONDITION_LABELS, RULES, RuleConfig
 from kiezmarkt.functions.text import blank_to_null
 from kiezmarkt.operators.common import distinct_listings, with_existing_seller
 from kiezmarkt.operators.pricing import PEER_COLUMNS, peer_positions
+from kiezmarkt.session import checkpointed
 
 FINDING = "struct<ord:int,rule:string,boost:double,detail:string>"
 
@@ -100,7 +101,7 @@ def audited_listings(listings: DataFrame, sellers: DataFrame, ids: DataFrame | N
     """
     if ids is None and with_price:
         # One de-duplicated pass, checkpointed, feeds both the audit rows and the peer prices.
-        everything = distinct_listings(listings, *AUDIT_COLUMNS, "price_cents", "status").checkpoint()
+        everything = checkpointed(distinct_listings(listings, *AUDIT_COLUMNS, "price_cents", "status"))
         rows = with_existing_seller(everything, sellers)
         peers = everything.select("id", *PEER_COLUMNS)
     elif ids is None:

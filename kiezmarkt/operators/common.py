@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiezmarkt.session import checkpointed
+
 
 def distinct_listings(listings: DataFrame, *columns: str) -> DataFrame:
     """One row per listing id.
@@ -77,7 +79,7 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     Beyond that bound the join stays a shuffle join, where adaptive execution splits skewed
     keys. This keeps a few hot join keys from funnelling the large side into a few tasks.
     """
-    fixed = small.checkpoint()
+    fixed = checkpointed(small)
     if fixed.count() <= max_rows:
         fixed = F.broadcast(fixed)
     return big.join(fixed, on=on, how=how)

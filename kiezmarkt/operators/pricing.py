@@ -15,6 +15,7 @@ from kiezmarkt.config import CONDITION_PRICE_FACTORS, CONDITIONS, RULES
 from kiezmarkt.functions.stats import interpolated, values_at_ranks
 from kiezmarkt.functions.text import blank_to_null, like_pattern
 from kiezmarkt.operators.common import active_listings, distinct_listings, join_small
+from kiezmarkt.session import checkpointed
 
 
 def _listing_histogram(listings: DataFrame) -> DataFrame:
@@ -193,7 +194,7 @@ def peer_positions(rows: DataFrame) -> DataFrame:
     are never shuffled by category. The narrow distinct rows are checkpointed once, so the
     statistics and the join read them without de-duplicating the listings twice.
     """
-    rows = rows.select("id", *PEER_COLUMNS).checkpoint()
+    rows = checkpointed(rows.select("id", *PEER_COLUMNS))
     info = _category_order_stats(rows)
     j = join_small(rows, info, on="category", how="left")
     is_peer = F.coalesce(F.col("status") == "active", F.lit(False))

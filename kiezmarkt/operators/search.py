@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kiezmarkt.config import CONDITIONS, RULES, SORT_ORDERS
 from kiezmarkt.functions.text import like_pattern
 from kiezmarkt.operators.common import active_listings
+from kiezmarkt.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -171,8 +172,8 @@ def all_pages(listings: DataFrame, sellers: DataFrame, args: SearchArgs = Search
                    .withColumn("_part", F.spark_partition_id())
                    .withColumn("_row", F.monotonically_increasing_id()))
     # monotonically_increasing_id puts the partition index in the upper 31 bits.
-    sorted_cand = sorted_cand.withColumn(
-        "_local", F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)).checkpoint()
+    sorted_cand = checkpointed(sorted_cand.withColumn(
+        "_local", F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)))
     counts = sorted_cand.groupBy("_part").agg(F.count("*").alias("_n"))
     starts = counts.withColumn(
         "_start", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))

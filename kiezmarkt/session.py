@@ -52,3 +52,12 @@ def shared_folder(spark: SparkSession) -> str:
 def new_job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder and read back, cutting its lineage.
+
+    Unlike a local checkpoint, the files survive the loss of the executors that wrote them.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)

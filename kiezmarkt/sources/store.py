@@ -111,11 +111,12 @@ def sequential_ids(df: DataFrame, order_col: str, start: int, id_col: str = "id"
     The rows are range-partitioned by the order column; each partition numbers its rows
     locally and a table of per-partition counts (one row per partition) supplies offsets.
     """
-    ordered = (df.orderBy(order_col)
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_local", F.monotonically_increasing_id()
-                           - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-               .checkpoint())
+    from kiezmarkt.session import checkpointed
+
+    ordered = checkpointed(df.orderBy(order_col)
+                           .withColumn("_part", F.spark_partition_id())
+                           .withColumn("_local", F.monotonically_increasing_id()
+                                       - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
     counts = ordered.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
