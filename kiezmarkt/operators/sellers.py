@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiezmarkt.functions.text import like_exact
-from kiezmarkt.operators.common import active_listings, distinct_listings, top_k_per_group
+from kiezmarkt.operators.common import active_listings, distinct_listings, join_small, top_k_per_group
 
 _GRAM = 3  # longest n-gram used to narrow wildcard username patterns to candidate sellers
 
@@ -42,6 +42,9 @@ def _username_matches(patterns: DataFrame, sellers: DataFrame) -> DataFrame:
     keyed = wild_pats.filter(F.length("_key") > 0)
     grams = names.select("id", "_name", F.explode(F.array_distinct(F.flatten(F.array(
         *[_grams(F.col("_name"), n) for n in range(1, _GRAM + 1)])))).alias("_key"))
+    # Drop every n-gram no pattern asks for before anything is shuffled; the key set is
+    # broadcast only after its size is checked.
+    grams = join_small(grams, keyed.select("_key").distinct(), on="_key", how="left_semi")
     by_gram = (keyed.join(grams, on="_key")
                .filter(F.like(F.col("_name"), like_exact(F.col("_pat"))))
                .select("request_id", "id"))
@@ -87,7 +90,9 @@ def seller_profile_lookup(lookups: DataFrame, sellers: DataFrame, listings: Data
     """
     found = find_sellers(lookups, sellers)
     matched = found.filter("found").select("seller_id").dropDuplicates(["seller_id"])
-    own = active_listings(listings, "seller_id", "created_at").join(matched, "seller_id", "left_semi")
+    # Narrow the listings to matched sellers before de-duplicating them.
+    narrowed = listings.filter(F.col("status") == "active").join(matched, "seller_id", "left_semi")
+    own = active_listings(narrowed, "seller_id", "created_at")
     counts = own.groupBy("seller_id").agg(F.count("*").alias("active_listings"))
     recent = (top_k_per_group(own, "seller_id",
                               [F.col("created_at").desc_nulls_first(), F.col("id").asc()], k)
