@@ -60,9 +60,11 @@ def search_predicate(args: SearchArgs) -> Column:
         preds.append(F.col("is_european_product") == F.lit(True))
     if args.sustainable_only:
         preds.append(F.col("is_sustainable") == F.lit(True))
+    # Plain conjuncts (a filter drops null results anyway) so equality and range tests reach
+    # the Parquet scan as pushed filters.
     out = F.lit(True)
     for p in preds:
-        out = out & F.coalesce(p, F.lit(False))
+        out = out & p
     return out
 
 
@@ -141,16 +143,17 @@ def search_page_info(listings: DataFrame, sellers: DataFrame, args: SearchArgs =
     """One row: total (before the seller join), page size, offset, has_more, next_offset.
 
     The page size follows from the candidate count alone: ``min(limit, max(0, n - offset))``,
-    so no page is materialised.
+    so no page is materialised; both counts come from one aggregation over the matches,
+    each flagged with whether its seller exists.
     """
     _check_page(limit, offset)
-    total = filter_listings(listings, args, ["id"]).agg(F.count("*").alias("total"))
-    with_seller = (search_candidates(listings, sellers, args)
-                   .agg(F.count("*").alias("candidates")))
+    found = filter_listings(listings, args, ["id", "seller_id"])
+    known = sellers.select(F.col("id").alias("seller_id"), F.lit(True).alias("_seller"))
+    counts = (found.join(known, on="seller_id", how="left")
+              .agg(F.count("*").alias("total"), F.count("_seller").alias("candidates")))
     count = F.least(F.lit(limit).cast("long"),
                     F.greatest(F.lit(0).cast("long"), F.col("candidates") - F.lit(offset)))
-    out = (total.crossJoin(with_seller)
-           .select("total", count.alias("count"), F.lit(offset).cast("long").alias("offset")))
+    out = counts.select("total", count.alias("count"), F.lit(offset).cast("long").alias("offset"))
     has_more = F.col("total") > F.col("offset") + F.col("count")
     return out.select("total", "count", "offset", has_more.alias("has_more"),
                       F.when(has_more, F.col("offset") + F.col("count")).alias("next_offset"))

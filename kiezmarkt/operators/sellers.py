@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiezmarkt.functions.text import like_exact
@@ -49,15 +49,21 @@ def _username_matches(patterns: DataFrame, sellers: DataFrame) -> DataFrame:
                .filter(F.like(F.col("_name"), like_exact(F.col("_pat"))))
                .select("request_id", "id"))
 
-    # Only wildcards: '%' anywhere means length >= number of '_', else length == it.
+    # Only wildcards: '%' anywhere means length >= number of '_', else length == it. Both are
+    # answered by equi-joins on the length with two tables of one row per name length: the
+    # lowest id of each exact length, and the lowest id of each length or longer.
     bare = (wild_pats.filter(F.length("_key") == 0)
             .select("request_id",
-                    (F.length("_pat") - F.length(F.replace("_pat", F.lit("_"), F.lit("")))).alias("_n"),
+                    (F.length("_pat") - F.length(F.replace("_pat", F.lit("_"), F.lit("")))).alias("_len"),
                     F.col("_pat").contains("%").alias("_open")))
-    shortest = names.groupBy(F.length("_name").alias("_len")).agg(F.min("id").alias("id"))
-    by_length = (bare.join(shortest, (F.col("_len") == F.col("_n"))
-                           | (F.col("_open") & (F.col("_len") > F.col("_n"))))
-                 .select("request_id", "id"))
+    exact = names.groupBy(F.length("_name").alias("_len")).agg(F.min("id").alias("id"))
+    lengths = exact.agg(F.explode(F.sequence(F.lit(0), F.max("_len"))).alias("_len"))
+    at_least = (lengths.join(exact, on="_len", how="left")
+                .withColumn("id", F.min("id").over(
+                    Window.orderBy(F.col("_len").desc()).rowsBetween(Window.unboundedPreceding, 0))))
+    by_length = (bare.filter(~F.col("_open")).join(exact, on="_len").select("request_id", "id")
+                 .unionByName(bare.filter(F.col("_open")).join(at_least, on="_len").select("request_id", "id"))
+                 .filter(F.col("id").isNotNull()))
     return plain.unionByName(by_gram).unionByName(by_length)
 
 

@@ -235,14 +235,14 @@ def validate_requests(tables: dict[str, DataFrame]) -> DataFrame:
 def listing_data_profile(listings: DataFrame) -> DataFrame:
     """Per listing column: rows, distinct rows, nulls, empty values and off-domain values.
 
-    All counts come from one pass over the table with conditional counts, plus one pass over
-    distinct ids; the per-column rows are then unpivoted from that single summary row.
+    All counts, the distinct ids included, come from one aggregation over the table; the
+    per-column rows are then unpivoted from that single summary row.
     """
     from kiezmarkt.config import CATEGORIES, CONDITIONS, PHOTO_QUALITIES, STATUSES
 
     domains = {"category": CATEGORIES, "condition": CONDITIONS, "status": STATUSES,
                "original_photo_quality": PHOTO_QUALITIES}
-    aggs = [F.count("*").alias("_rows")]
+    aggs = [F.count("*").alias("_rows"), F.count_distinct("id").alias("_distinct")]
     for fld in schemas.LISTINGS.fields:
         c = F.col(fld.name)
         aggs.append(F.count_if(c.isNull()).alias(f"{fld.name}__nulls"))
@@ -263,9 +263,7 @@ def listing_data_profile(listings: DataFrame) -> DataFrame:
         else:
             off = F.lit(False)
         aggs.append(F.count_if(off).alias(f"{fld.name}__off"))
-    summary = listings.agg(*aggs)
-    distinct_rows = distinct_listings(listings, "id").agg(F.count("*").alias("_distinct"))
-    row = summary.crossJoin(distinct_rows)
+    row = listings.agg(*aggs)
     stack = ", ".join(f"'{f.name}', `{f.name}__nulls`, `{f.name}__empty`, `{f.name}__off`"
                       for f in schemas.LISTINGS.fields)
     long = row.selectExpr("_rows", "_distinct",

@@ -151,13 +151,16 @@ def totals_from_sink(spark: SparkSession, sink: str) -> DataFrame:
     """
     if not store.exists(spark, f"{sink}/sums"):
         return spark.createDataFrame([(0, None, 0, 0)], "total long, avg_price_cents double, sellers long, categories long")
-    sums = spark.read.parquet(f"{sink}/sums").dropDuplicates(["epoch"])
-    distinct = spark.read.parquet(f"{sink}/distinct").select("kind", "value").dropDuplicates()
-    s = sums.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total"),
-                 F.try_divide(F.sum("s"), F.sum("c")).alias("avg_price_cents"))
-    d = distinct.agg(F.count_if(F.col("kind") == "seller").alias("sellers"),
-                     F.count_if(F.col("kind") == "category").alias("categories"))
-    return s.crossJoin(d)
+    sums = (spark.read.parquet(f"{sink}/sums").dropDuplicates(["epoch"])
+            .select(F.lit("sum").alias("kind"), F.lit(None).cast("string").alias("value"), "n", "s", "c"))
+    distinct = (spark.read.parquet(f"{sink}/distinct").select("kind", "value").dropDuplicates()
+                .select("kind", "value", *[F.lit(None).cast(t).alias(c)
+                                           for c, t in (("n", "long"), ("s", "double"), ("c", "long"))]))
+    both = sums.unionByName(distinct)
+    return both.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total"),
+                    F.try_divide(F.sum("s"), F.sum("c")).alias("avg_price_cents"),
+                    F.count_if(F.col("kind") == "seller").alias("sellers"),
+                    F.count_if(F.col("kind") == "category").alias("categories"))
 
 
 def stream_auto_reply(spark: SparkSession, source: str, listings: DataFrame, sellers: DataFrame,
