@@ -168,3 +168,24 @@ def brand_presence_by_category(listings: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("listings"),
                  (F.count_if(F.col("is_european_product") == F.lit(True)) / F.count("*"))
                  .alias("european_share")))
+
+
+def monthly_price_trend(listings: DataFrame) -> DataFrame:
+    """Per month of creation and category: listings created, priced ones, mean and exact median price.
+
+    Over distinct listings of any status, so the trend shows what was offered each month.
+    Prices are reduced to a (month, category, price) histogram before the percentile, so a
+    month or category holding a large share of listings costs one row per distinct price.
+    """
+    from kiezmarkt.functions.stats import interpolated
+
+    rows = distinct_listings(listings, "created_at", "category", "price_cents")
+    hist = (rows.groupBy(F.trunc(F.to_date("created_at"), "month").alias("month"), "category", "price_cents")
+            .agg(F.count("*").alias("cnt")))
+    priced = F.when(F.col("price_cents").isNotNull(), F.col("cnt")).otherwise(F.lit(0))
+    return (hist.groupBy("month", "category")
+            .agg(F.sum("cnt").cast("long").alias("listings"),
+                 F.sum(priced).cast("long").alias("priced"),
+                 F.try_divide(F.sum(F.col("price_cents").cast("double") * F.col("cnt")), F.sum(priced))
+                 .alias("mean_price_cents"),
+                 interpolated("price_cents", 0.5).alias("median_price_cents")))

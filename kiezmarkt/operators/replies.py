@@ -177,3 +177,31 @@ def listing_message_load(messages: DataFrame, listings: DataFrame, k: int = 20)
     return (top.join(status, on="listing_id", how="left")
             .select(F.col("rank").cast("int").alias("rank"), "listing_id", "messages", "active_days",
                     "status"))
+
+
+def seller_reply_profile(reply_log: DataFrame, listings: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller: replies sent about their listings, listings with replies, mean confidence and
+    the share of price negotiations.
+
+    A reply logged again by a retried batch (same listing, message, reply, type and
+    confidence under a later id) counts once. Replies are counted per listing first, so a
+    listing drawing a large share of the log is one row before the join to its seller.
+    """
+    first = (reply_log.groupBy("listing_id", "buyer_message", "reply", "reply_type", "confidence")
+             .agg(F.min("id").alias("id")))
+    per_listing = (first.groupBy("listing_id")
+                   .agg(F.count("*").alias("replies"),
+                        F.sum("confidence").alias("_conf"),
+                        F.count_if(F.col("reply_type") == "price_negotiation").alias("_price")))
+    owners = distinct_listings(listings, "seller_id").select(F.col("id").alias("listing_id"), "seller_id")
+    names = sellers.select(F.col("id").alias("seller_id"), "username")
+    per_seller = (per_listing.join(owners, on="listing_id")
+                  .filter(F.col("seller_id").isNotNull())
+                  .groupBy("seller_id")
+                  .agg(F.sum("replies").cast("long").alias("replies"),
+                       F.count("*").alias("listings_with_replies"),
+                       (F.sum("_conf") / F.sum("replies")).alias("mean_confidence"),
+                       (F.sum("_price") / F.sum("replies")).alias("price_negotiation_share")))
+    return per_seller.join(names, on="seller_id", how="left").select(
+        "seller_id", "username", "replies", "listings_with_replies", "mean_confidence",
+        "price_negotiation_share")

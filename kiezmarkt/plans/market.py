@@ -227,3 +227,11 @@ def approx_distinct_sellers(spark: SparkSession, folder: str) -> DataFrame:
 def approx_peer_price_position(spark: SparkSession, folder: str) -> DataFrame:
     from kiezmarkt.operators import approx
     return approx.approx_peer_price_position(*_t(spark, folder, "listings"))
+
+
+def monthly_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.monthly_price_trend(*_t(spark, folder, "listings"))
+
+
+def seller_reply_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.seller_reply_profile(*_t(spark, folder, "reply_log", "listings", "sellers"))
