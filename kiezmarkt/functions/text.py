@@ -7,8 +7,6 @@ they run inside whole-stage code generation without any Python on the executors.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +42,8 @@ def _any_sql(col: str, words) -> str:
     return "(" + " OR ".join(_has(col, w) for w in words) + ")"
 
 
-def _name(text: Column | str) -> str:
+def _name(text: str) -> str:
+    """Quoted name of a lower-cased text column (the rules take column names)."""
     if not isinstance(text, str):
         raise TypeError("rule functions take the name of a lower-cased text column")
     return f"`{text}`"

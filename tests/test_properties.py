@@ -7,7 +7,6 @@ import re
 import statistics
 
 import pytest
-from pyspark.sql import functions as F
 
 from kiezmarkt.operators import pricing, search, sellers
 from kiezmarkt.sources.schemas import LISTINGS, LOOKUPS, SELLERS
