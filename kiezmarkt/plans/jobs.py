@@ -26,16 +26,17 @@ PHOTO_SELLER_ID = 1
 
 # --- loading with a declared schema -------------------------------------------------------
 
-def load_snapshot(spark: SparkSession, source: str, out_folder: str, schema, key: str = "id") -> DataFrame:
+def load_snapshot(spark: SparkSession, source: str, out_folder: str, schema, key: str = "id",
+                  partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Read raw files with a declared schema, quarantine bad rows, collapse copies, write.
 
-    Returns the written snapshot read back.
+    Returns the written snapshot read back, in the declared column order and types.
     """
     raw = spark.read.parquet(source)
     good, bad = store.checked_read(raw, schema)
     keep, conflict = store.collapse_copies(good, key)
-    path = store.write_snapshot(keep, out_folder, bad.unionByName(conflict))
-    return conform(spark.read.parquet(path), schema)
+    path = store.write_snapshot(keep, out_folder, bad.unionByName(conflict), partition_by)
+    return conform(spark.read.parquet(path), schema).select(*schema.names)
 
 
 def load_reply_log(spark: SparkSession, source: str, out_folder: str) -> DataFrame:
@@ -276,7 +277,8 @@ def listing_data_profile(listings: DataFrame) -> DataFrame:
 
 def load_listings_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     out = new_job_folder(spark, "listings-snapshot")
-    return load_snapshot(spark, table_path(folder, "listings"), out, schemas.LISTINGS)
+    return load_snapshot(spark, table_path(folder, "listings"), out, schemas.LISTINGS,
+                         partition_by=("status",))
 
 
 def load_sellers_snapshot(spark: SparkSession, folder: str) -> DataFrame:

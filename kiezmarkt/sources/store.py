@@ -86,10 +86,18 @@ def collapse_copies(good: DataFrame, key: str = "id") -> tuple[DataFrame, DataFr
     return keep, conflict
 
 
-def write_snapshot(df: DataFrame, folder: str, quarantine: DataFrame | None = None) -> str:
-    """Write ``df`` as a new snapshot below ``folder`` (and its quarantine beside it)."""
+def write_snapshot(df: DataFrame, folder: str, quarantine: DataFrame | None = None,
+                   partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a new snapshot below ``folder`` (and its quarantine beside it).
+
+    With ``partition_by`` (for listings: ``status``), readers that filter on those columns
+    skip the other folders entirely.
+    """
     snapshot = f"{folder.rstrip('/')}/snapshot"
-    df.write.mode("errorifexists").parquet(snapshot)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(snapshot)
     if quarantine is not None:
         quarantine.write.mode("errorifexists").json(f"{folder.rstrip('/')}/quarantine")
     return snapshot

@@ -32,8 +32,13 @@ def test_listing_snapshot_quarantines_and_collapses(spark, scratch):
         [f.dataType for f in schemas.LISTINGS]
     reasons = sorted(r.reason for r in spark.read.json(f"{scratch}/out/quarantine").collect())
     assert reasons == ["null_id", "unreadable:price_cents"]
-    back = spark.read.parquet(f"{scratch}/out/snapshot")
+    back = spark.read.parquet(f"{scratch}/out/snapshot").select(*schemas.LISTINGS.names)
     assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in out.collect()])
+    by_status = jobs.load_snapshot(spark, f"{scratch}/raw", f"{scratch}/parts", schemas.LISTINGS,
+                                   partition_by=("status",))
+    assert_same_rows([tuple(r) for r in by_status.collect()], [tuple(r) for r in out.collect()])
+    plan = by_status.filter("status = 'active'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(status" in plan
 
 
 def test_seller_snapshot_quarantines_conflicting_copies(spark, scratch):
