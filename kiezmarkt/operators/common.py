@@ -83,3 +83,29 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if fixed.count() <= max_rows:
         fixed = F.broadcast(fixed)
     return big.join(fixed, on=on, how=how)
+
+
+# A join key holding more than this share of one side's rows is joined apart from the others.
+HOT_KEY_SHARE = 0.01
+
+
+def split_hot_key_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                       share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Join ``big`` to ``small`` (at most one row per key) with hot keys split off.
+
+    Keys holding more than ``share`` of ``big``'s rows are found by a partial aggregation;
+    there are at most ``1 / share`` of them, so they and their (at most one each) rows of
+    ``small`` are broadcast, and ``big``'s hot rows join them where they lie, without a
+    shuffle. The remaining rows take an ordinary shuffle join. A key holding a third of all
+    rows therefore never lands in one task.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("split_hot_key_join supports inner and left joins")
+    counts = checkpointed(big.groupBy(key).agg(F.count("*").alias("_n")))
+    total = counts.agg(F.sum("_n")).collect()[0][0] or 0
+    hot = checkpointed(counts.filter(F.col("_n") > F.lit(share * total)).select(key))
+    hot_small = small.join(F.broadcast(hot), on=key, how="left_semi")
+    hot_part = (big.join(F.broadcast(hot), on=key, how="left_semi")
+                .join(F.broadcast(hot_small), on=key, how=how))
+    cold_part = big.join(F.broadcast(hot), on=key, how="left_anti").join(small, on=key, how=how)
+    return cold_part.unionByName(hot_part)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from kiezmarkt.config import INTENT_CONFIDENCE, RULES, RuleConfig
 from kiezmarkt.functions.text import intent_of, lower_text
-from kiezmarkt.operators.common import active_listings, distinct_listings, distinct_requests
+from kiezmarkt.operators.common import (active_listings, distinct_listings, distinct_requests,
+                                        split_hot_key_join)
 
 CONTEXT_COLUMNS = ["title", "price_cents", "condition", "city", "description", "category",
                    "detected_brand", "tags"]
@@ -24,13 +25,13 @@ def _answerable(listings: DataFrame, sellers: DataFrame) -> DataFrame:
 def message_context(messages: DataFrame, listings: DataFrame, sellers: DataFrame) -> DataFrame:
     """Each distinct message with its active listing and seller name, or found = false.
 
-    One listing may draw a large share of all messages; the join keeps the message side
-    streaming and lets adaptive execution split that hot key.
+    One listing may draw a large share of all messages; such hot listings are split off and
+    joined by broadcasting their few context rows, the rest by an ordinary shuffle join.
     """
     msgs = distinct_requests(messages).select("request_id", "listing_id", "buyer_message",
                                               "seller_style", "min_price_eur")
     ctx = _answerable(listings, sellers).withColumn("found", F.lit(True))
-    out = msgs.join(ctx, on="listing_id", how="left")
+    out = split_hot_key_join(msgs, ctx, "listing_id", how="left")
     return out.select("request_id", "listing_id", "buyer_message", "seller_style", "min_price_eur",
                       F.coalesce("found", F.lit(False)).alias("found"), *CONTEXT_COLUMNS,
                       "seller_name")

@@ -108,3 +108,16 @@ def test_username_patterns_match_brute_force(spark):
         else:
             want = (False, None, None)
         assert got[rid] == want, (rid, user)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_key_split_join_equals_plain_join(spark, how):
+    from kiezmarkt.operators.common import split_hot_key_join
+
+    # Key 1 holds a third of the rows; key 99 has no partner; key 7 is mildly repeated.
+    keys = [1] * 300 + [7] * 20 + list(range(100, 680)) + [99] * 5
+    big = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "rid long, k long").repartition(5)
+    small = spark.createDataFrame([(k, f"v{k}") for k in [1, 7] + list(range(100, 700, 2))], "k long, v string")
+    got = sorted(tuple(r) for r in split_hot_key_join(big, small, "k", how).select("rid", "k", "v").collect())
+    want = sorted(tuple(r) for r in big.join(small, "k", how).select("rid", "k", "v").collect())
+    assert got == want
