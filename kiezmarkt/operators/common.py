@@ -41,8 +41,11 @@ def seller_keys(sellers: DataFrame) -> DataFrame:
 
 
 def with_existing_seller(listings: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Listings whose seller_id names an existing seller (left semi-join, no seller columns)."""
-    return listings.join(seller_keys(sellers), on="seller_id", how="left_semi")
+    """Listings whose seller_id names an existing seller (semi-join, no seller columns).
+
+    One seller may hold a large share of all listings, so hot sellers are split off.
+    """
+    return split_hot_key_join(listings, seller_keys(sellers), "seller_id", how="left_semi")
 
 
 def rank_rows(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
@@ -99,8 +102,8 @@ def split_hot_key_join(big: DataFrame, small: DataFrame, key: str, how: str = "i
     shuffle. The remaining rows take an ordinary shuffle join. A key holding a third of all
     rows therefore never lands in one task.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("split_hot_key_join supports inner and left joins")
+    if how not in ("inner", "left", "left_semi"):
+        raise ValueError("split_hot_key_join supports inner, left and left_semi joins")
     counts = checkpointed(big.groupBy(key).agg(F.count("*").alias("_n")))
     total = counts.agg(F.sum("_n")).collect()[0][0] or 0
     hot = checkpointed(counts.filter(F.col("_n") > F.lit(share * total)).select(key))

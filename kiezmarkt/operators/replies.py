@@ -17,8 +17,8 @@ CONTEXT_COLUMNS = ["title", "price_cents", "condition", "city", "description", "
 def _answerable(listings: DataFrame, sellers: DataFrame) -> DataFrame:
     """Active listings whose seller exists, with the seller's name."""
     names = sellers.select(F.col("id").alias("seller_id"), F.col("username").alias("seller_name"))
-    return (active_listings(listings, "seller_id", *CONTEXT_COLUMNS)
-            .join(names, on="seller_id", how="inner")
+    return (split_hot_key_join(active_listings(listings, "seller_id", *CONTEXT_COLUMNS), names,
+                               "seller_id", how="inner")
             .drop("seller_id").withColumnRenamed("id", "listing_id"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kiezmarkt.config import CONDITIONS, RULES, SORT_ORDERS
 from kiezmarkt.functions.text import like_pattern
-from kiezmarkt.operators.common import active_listings
+from kiezmarkt.operators.common import active_listings, split_hot_key_join
 from kiezmarkt.session import checkpointed
 
 
@@ -117,7 +117,7 @@ def search_candidates(listings: DataFrame, sellers: DataFrame,
     found = filter_listings(listings, args, cols)
     seller = sellers.select(F.col("id").alias("seller_id"), F.col("username").alias("seller_name"),
                             F.col("trust_score").alias("seller_trust"))
-    return (found.join(seller, on="seller_id", how="inner")
+    return (split_hot_key_join(found, seller, "seller_id", how="inner")
             .withColumn("price_eur", F.col("price_cents") / F.lit(100.0)))
 
 
