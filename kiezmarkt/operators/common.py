@@ -90,20 +90,31 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
 
 # A join key holding more than this share of one side's rows is joined apart from the others.
 HOT_KEY_SHARE = 0.01
+# Below this estimated size of the large side no key can overload one task, so the split is
+# skipped (the same size at which adaptive execution starts treating a partition as skewed).
+HOT_SPLIT_MIN_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan, from file sizes and projections; runs no job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def split_hot_key_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                       share: float = HOT_KEY_SHARE) -> DataFrame:
+                       share: float = HOT_KEY_SHARE, min_bytes: int = HOT_SPLIT_MIN_BYTES) -> DataFrame:
     """Join ``big`` to ``small`` (at most one row per key) with hot keys split off.
 
     Keys holding more than ``share`` of ``big``'s rows are found by a partial aggregation;
     there are at most ``1 / share`` of them, so they and their (at most one each) rows of
     ``small`` are broadcast, and ``big``'s hot rows join them where they lie, without a
     shuffle. The remaining rows take an ordinary shuffle join. A key holding a third of all
-    rows therefore never lands in one task.
+    rows therefore never lands in one task. When ``big`` is estimated below ``min_bytes``
+    the plain join is used.
     """
     if how not in ("inner", "left", "left_semi"):
         raise ValueError("split_hot_key_join supports inner, left and left_semi joins")
+    if estimated_bytes(big) < min_bytes:
+        return big.join(small, on=key, how=how)
     counts = checkpointed(big.groupBy(key).agg(F.count("*").alias("_n")))
     total = counts.agg(F.sum("_n")).collect()[0][0] or 0
     hot = checkpointed(counts.filter(F.col("_n") > F.lit(share * total)).select(key))
