@@ -24,6 +24,11 @@ BATCH_NOW = datetime(2027, 1, 1, 12, 0, 0)
 PHOTO_SELLER_ID = 1
 
 
+def _wall_clock(now: datetime):
+    """A zone-less timestamp literal: parsed from text, so no session time zone shifts it."""
+    return F.lit(now.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 # --- loading with a declared schema -------------------------------------------------------
 
 def load_snapshot(spark: SparkSession, source: str, out_folder: str, schema, key: str = "id",
@@ -104,7 +109,7 @@ def store_listings(spark: SparkSession, drafts: DataFrame, base: str, append_roo
         rows = generate.generate_listings(todo, table)
         rows = store.sequential_ids(rows, "request_id", int(top))
         stored = rows.select(*[F.col(c) for c in schemas.LISTINGS.names if c not in ("id", "created_at")],
-                             "id", F.lit(now).cast("timestamp_ntz").alias("created_at"),
+                             "id", _wall_clock(now).alias("created_at"),
                              F.col("request_id").alias("source_request_id"))
         store.append_batch(stored.select(*schemas.LISTINGS.names, "source_request_id"), append_root, key)
     stored = store.read_appends(spark, append_root, schemas.LISTINGS)
@@ -139,7 +144,7 @@ def answer_and_log(spark: SparkSession, messages: DataFrame, listings: DataFrame
         numbered = store.sequential_ids(drafted, "request_id", int(top), "log_id")
         rows = numbered.select(F.col("log_id").alias("id"), "listing_id", "buyer_message", "reply",
                                "reply_type", "confidence",
-                               F.lit(now).cast("timestamp_ntz").alias("created_at"),
+                               _wall_clock(now).alias("created_at"),
                                "request_id", "negotiable", "offer_eur")
         store.append_batch(rows, append_root, key)
     stored = store.read_appends(spark, append_root, schemas.REPLY_LOG)
