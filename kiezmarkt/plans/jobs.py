@@ -178,11 +178,16 @@ def fixes_until_stable(spark: SparkSession, listings: DataFrame, sellers: DataFr
                        max_rounds: int = 20) -> DataFrame:
     """Repeat audit-and-fix rounds until a round changes nothing; report changed listings.
 
-    Each round reads the snapshot the round before wrote, so lineage never grows; the
-    changes of a round are found by comparing its fixes with the values they replace.
+    A listing's fix depends only on its own values, so a listing that a round leaves
+    unchanged stays unchanged in every later round. Round 1 audits every listing; each later
+    round audits only the listings the round before changed. Every round writes just its
+    changed rows (read back, so lineage stays short), and the full snapshot is written once,
+    at the end, with the latest values of every changed listing.
     """
-    current = distinct_listings(listings)
-    changes = None
+    folder = out_folder.rstrip("/")
+    base = distinct_listings(listings)
+    current = base
+    rounds: list[DataFrame] = []
     for r in range(1, max_rounds + 1):
         fixes = audit.fixes_for_score(current, sellers)
         before = current.select("id", F.col("title").alias("_t"), F.col("tags").alias("_g"),
@@ -190,22 +195,27 @@ def fixes_until_stable(spark: SparkSession, listings: DataFrame, sellers: DataFr
         changed = (fixes.join(before, on="id")
                    .filter(~(F.col("title").eqNullSafe(F.col("_t")) & F.col("tags").eqNullSafe(F.col("_g"))
                              & F.col("listing_quality_score").eqNullSafe(F.col("_s"))))
-                   .select("id", F.lit(r).alias("round")))
-        folder = f"{out_folder.rstrip('/')}/round={r}"
-        changed.write.mode("errorifexists").parquet(f"{folder}/changed")
-        changed = spark.read.parquet(f"{folder}/changed")
+                   .select("id", "title", "tags", "listing_quality_score", F.lit(r).alias("round")))
+        changed.write.mode("errorifexists").parquet(f"{folder}/round={r}")
+        changed = spark.read.parquet(f"{folder}/round={r}")
         if changed.limit(1).count() == 0:
             break
-        path = store.write_snapshot(apply_fixes(current, fixes), folder)
-        current = conform(spark.read.parquet(path), schemas.LISTINGS)
-        changes = changed if changes is None else changes.unionByName(changed)
-    final_path = store.write_snapshot(current, f"{out_folder.rstrip('/')}/final")
-    final = spark.read.parquet(final_path)
-    if changes is None:
-        return final.limit(0).select("id", "title", "tags", "listing_quality_score",
-                                     F.lit(0).alias("rounds"))
-    counts = changes.groupBy("id").agg(F.count("*").cast("int").alias("rounds"))
-    return counts.join(final, on="id").select("id", "title", "tags", "listing_quality_score", "rounds")
+        rounds.append(changed)
+        # The next round sees only the listings this round changed, with their new values.
+        current = apply_fixes(base.join(changed.select("id"), "id", "left_semi"), changed)
+    if not rounds:
+        latest = spark.createDataFrame([], "id long, title string, tags array<string>, "
+                                           "listing_quality_score int, rounds int")
+    else:
+        every = rounds[0]
+        for extra in rounds[1:]:
+            every = every.unionByName(extra)
+        latest = (every.groupBy("id")
+                  .agg(F.max_by(F.struct("title", "tags", "listing_quality_score"), "round").alias("v"),
+                       F.count("*").cast("int").alias("rounds"))
+                  .select("id", "v.title", "v.tags", "v.listing_quality_score", "rounds"))
+    store.write_snapshot(apply_fixes(base, latest), f"{folder}/final")
+    return latest
 
 
 # --- validation and profiling ----------------------------------------------------------------

@@ -137,3 +137,27 @@ def test_sequential_ids_survive_repartitioning(spark):
     out = store.sequential_ids(df, "request_id", 100).collect()
     pairs = sorted((r.request_id, r.id) for r in out)
     assert [p[1] for p in pairs] == list(range(101, 5101))
+
+
+def test_fix_rounds_equal_full_table_rounds(spark, scratch):
+    folder = data_dir("sf0.001")
+    listings, sellers = read_table(spark, folder, "listings"), read_table(spark, folder, "sellers")
+    got = {r.id: (r.title, tuple(r.tags or []), r.listing_quality_score, r.rounds)
+           for r in jobs.fixes_until_stable(spark, listings, sellers, f"{scratch}/fast").collect()}
+    # Plain method: every round re-audits the whole table and applies all fixes.
+    current = listings.dropDuplicates(["id"])
+    state: dict = {}
+    for r in range(1, 21):
+        fixes = {f.id: (f.title, tuple(f.tags or []), f.listing_quality_score)
+                 for f in audit.fixes_for_score(current, sellers).collect()}
+        old = {row.id: (row.title, tuple(row.tags or []), row.listing_quality_score)
+               for row in current.select("id", "title", "tags", "listing_quality_score").collect()}
+        moved = {k: v for k, v in fixes.items() if v != old[k]}
+        if not moved:
+            break
+        for k, v in moved.items():
+            state[k] = (*v, state.get(k, (None, None, None, 0))[3] + 1)
+        # Small test input: materialise each round's table from its rows.
+        current = spark.createDataFrame(
+            jobs.apply_fixes(current, audit.fixes_for_score(current, sellers)).collect(), current.schema)
+    assert got == state
