@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiezmarkt.config import RULES, RuleConfig
-from kiezmarkt.functions.text import add_category, brand_of, condition_of, defects_of, lower_text
+from kiezmarkt.functions.text import (add_category, brand_of, condition_of, defects_of, joined_text,
+                                      lower_text)
+from kiezmarkt.operators.common import distinct_listings
 
 
 def _with_text(df: DataFrame, text_col: str) -> DataFrame:
@@ -66,9 +68,6 @@ def stored_analysis_drift(listings: DataFrame) -> DataFrame:
     The text is title and description joined by a space. Brands match ignoring case (two
     nulls match); defects match as sets, null stored defects reading as empty.
     """
-    from kiezmarkt.functions.text import joined_text
-    from kiezmarkt.operators.common import distinct_listings
-
     rows = distinct_listings(listings.filter(F.col("auto_generated") == F.lit(True)),
                              "title", "description", "detected_brand", "detected_defects")
     rows = rows.withColumn("_text", joined_text(F.col("title"), F.col("description")))
