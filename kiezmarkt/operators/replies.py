@@ -206,3 +206,32 @@ def seller_reply_profile(reply_log: DataFrame, listings: DataFrame, sellers: Dat
     return per_seller.join(names, on="seller_id", how="left").select(
         "seller_id", "username", "replies", "listings_with_replies", "mean_confidence",
         "price_negotiation_share")
+
+
+def stale_active_listings(listings: DataFrame, messages: DataFrame, sellers: DataFrame,
+                          age_days: int = 90) -> DataFrame:
+    """Per seller: active listings that no buyer message names and that were created more than
+    ``age_days`` days before the newest listing's day, for relisting reminders.
+
+    The cut-off is one value taken from the data (a single aggregate row), so reruns on the
+    same tables agree and the age test is a plain filter that reaches the scan. Messages are
+    reduced to their distinct listing ids before the anti-join.
+    """
+    import datetime as dt
+
+    newest = listings.agg(F.max("created_at")).collect()[0][0]
+    names = sellers.select(F.col("id").alias("seller_id"), "username")
+    if newest is None:
+        empty = listings.limit(0).select(F.col("seller_id"))
+        return empty.join(names, "seller_id", "left").select(
+            "seller_id", "username", F.lit(0).cast("long").alias("stale_listings"),
+            F.lit(None).cast("timestamp_ntz").alias("oldest_created_at"))
+    cutoff = dt.datetime.combine(newest.date() - dt.timedelta(days=age_days), dt.time())
+    old = listings.filter(F.col("created_at") < F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz"))
+    active = active_listings(old, "seller_id", "created_at").filter(F.col("seller_id").isNotNull())
+    asked = messages.select(F.col("listing_id").alias("id")).dropDuplicates()
+    stale = active.join(asked, on="id", how="left_anti")
+    return (stale.groupBy("seller_id")
+            .agg(F.count("*").alias("stale_listings"), F.min("created_at").alias("oldest_created_at"))
+            .join(names, on="seller_id", how="left")
+            .select("seller_id", "username", "stale_listings", "oldest_created_at"))

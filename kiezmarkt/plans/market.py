@@ -235,3 +235,7 @@ def monthly_price_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def seller_reply_profile(spark: SparkSession, folder: str) -> DataFrame:
     return replies.seller_reply_profile(*_t(spark, folder, "reply_log", "listings", "sellers"))
+
+
+def stale_active_listings(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.stale_active_listings(*_t(spark, folder, "listings", "messages", "sellers"))
