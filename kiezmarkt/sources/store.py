@@ -141,12 +141,31 @@ def append_batch(df: DataFrame, append_root: str, key: str) -> str:
     return path
 
 
+def committed_batches(spark: SparkSession, append_root: str) -> list[str]:
+    """Paths of the batch folders below an append root whose write finished.
+
+    A write that was stopped leaves only Spark's temporary files in its folder; such a
+    folder is ignored until a rerun commits it.
+    """
+    if not exists(spark, append_root):
+        return []
+    root, fs = _fs_path(spark, append_root)
+    paths = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            path = f"{append_root.rstrip('/')}/{name}"
+            if committed(spark, path):
+                paths.append(path)
+    return sorted(paths)
+
+
 def read_appends(spark: SparkSession, append_root: str, schema: StructType) -> DataFrame | None:
     """Every committed batch below an append root, or None when nothing was appended yet."""
-    if not exists(spark, append_root):
+    paths = committed_batches(spark, append_root)
+    if not paths:
         return None
-    return spark.read.option("basePath", append_root).parquet(f"{append_root.rstrip('/')}/batch=*") \
-        .drop("batch")
+    return spark.read.option("basePath", append_root).parquet(*paths).drop("batch")
 
 
 def export_json(df: DataFrame, folder: str) -> str:

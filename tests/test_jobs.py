@@ -161,3 +161,15 @@ def test_fix_rounds_equal_full_table_rounds(spark, scratch):
         current = spark.createDataFrame(
             jobs.apply_fixes(current, audit.fixes_for_score(current, sellers)).collect(), current.schema)
     assert got == state
+
+
+def test_unfinished_batches_are_ignored(spark, scratch):
+    import os
+
+    from kiezmarkt.sources.store import committed_batches, read_appends
+
+    root = f"{scratch}/appends"
+    spark.range(3).write.parquet(f"{root}/batch=done")
+    os.makedirs(f"{root}/batch=stopped/_temporary/0")  # what a stopped write leaves behind
+    assert committed_batches(spark, root) == [f"{root}/batch=done"]
+    assert read_appends(spark, root, None).count() == 3
