@@ -103,8 +103,7 @@ def store_listings(spark: SparkSession, drafts: DataFrame, base: str, append_roo
         todo = drafts.join(done.select(F.col("source_request_id").alias("request_id")), "request_id",
                            "left_anti")
     key = store.batch_key(drafts)
-    path = f"{append_root.rstrip('/')}/batch={key}"
-    if not store.committed(spark, path):
+    if store.committed_attempt(spark, append_root, key) is None:
         top = table.agg(F.max("id")).collect()[0][0] or 0
         rows = generate.generate_listings(todo, table)
         rows = store.sequential_ids(rows, "request_id", int(top))
@@ -137,8 +136,7 @@ def answer_and_log(spark: SparkSession, messages: DataFrame, listings: DataFrame
         msgs = msgs.join(done.select("request_id"), "request_id", "left_anti")
         log = log.select(*schemas.REPLY_LOG.names).unionByName(done.select(*schemas.REPLY_LOG.names))
     key = store.batch_key(messages)
-    path = f"{append_root.rstrip('/')}/batch={key}"
-    if not store.committed(spark, path):
+    if store.committed_attempt(spark, append_root, key) is None:
         top = log.agg(F.max("id")).collect()[0][0] or 0
         drafted = replies.draft_replies(msgs, listings, sellers)
         numbered = store.sequential_ids(drafted, "request_id", int(top), "log_id")

@@ -4,9 +4,12 @@ Parquet folders have no transactions, so every write goes to a folder of its own
 
 * a snapshot is written once to a new folder and never over the folder it was read from;
 * an append is a batch folder ``batch=<key>`` below the table's append root, where the key is
-  derived from the batch's own request ids; a rerun of a batch that already committed finds its
-  ``_SUCCESS`` marker and writes nothing, so no request is ever stored twice;
-* nothing is deleted: a stopped write leaves only Spark's hidden temporary files behind.
+  derived from the batch's own request ids; each write attempt gets its own
+  ``attempt=<id>`` folder, a rerun of a batch that already committed finds the attempt's
+  ``_SUCCESS`` marker and writes nothing, and readers take one finished attempt per batch, so
+  no request is ever stored twice;
+* nothing is deleted: a stopped write leaves only Spark's hidden temporary files behind, in an
+  attempt folder that readers ignore.
 """
 
 from __future__ import annotations
@@ -133,31 +136,51 @@ def sequential_ids(df: DataFrame, order_col: str, start: int, id_col: str = "id"
             .drop("_part", "_local", "_off"))
 
 
+def _subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    if not exists(spark, path):
+        return []
+    root, fs = _fs_path(spark, path)
+    return sorted(f"{path.rstrip('/')}/{st.getPath().getName()}" for st in fs.listStatus(root)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
+def committed_attempt(spark: SparkSession, append_root: str, key: str) -> str | None:
+    """The first finished write attempt of one batch, or None if no attempt finished."""
+    batch = f"{append_root.rstrip('/')}/batch={key}"
+    done = [p for p in _subfolders(spark, batch, "attempt=") if committed(spark, p)]
+    return done[0] if done else None
+
+
 def append_batch(df: DataFrame, append_root: str, key: str) -> str:
-    """Append one batch to a table's append root unless that batch already committed."""
-    path = f"{append_root.rstrip('/')}/batch={key}"
-    if not committed(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
+    """Append one batch to a table's append root unless that batch already committed.
+
+    Every attempt writes to a folder of its own, so files left by a stopped attempt can
+    never be merged into a later one; readers take exactly one finished attempt per batch.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    done = committed_attempt(spark, append_root, key)
+    if done is not None:
+        return done
+    path = f"{append_root.rstrip('/')}/batch={key}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def committed_batches(spark: SparkSession, append_root: str) -> list[str]:
-    """Paths of the batch folders below an append root whose write finished.
+    """One finished attempt folder per batch below an append root.
 
-    A write that was stopped leaves only Spark's temporary files in its folder; such a
-    folder is ignored until a rerun commits it.
+    A write that was stopped leaves only Spark's temporary files in its attempt folder; such
+    folders are ignored, and a rerun writes a new attempt.
     """
-    if not exists(spark, append_root):
-        return []
-    root, fs = _fs_path(spark, append_root)
     paths = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            path = f"{append_root.rstrip('/')}/{name}"
-            if committed(spark, path):
-                paths.append(path)
-    return sorted(paths)
+    for batch in _subfolders(spark, append_root, "batch="):
+        key = batch.rsplit("batch=", 1)[1]
+        done = committed_attempt(spark, append_root, key)
+        if done is not None:
+            paths.append(done)
+    return paths
 
 
 def read_appends(spark: SparkSession, append_root: str, schema: StructType) -> DataFrame | None:
@@ -165,7 +188,7 @@ def read_appends(spark: SparkSession, append_root: str, schema: StructType) -> D
     paths = committed_batches(spark, append_root)
     if not paths:
         return None
-    return spark.read.option("basePath", append_root).parquet(*paths).drop("batch")
+    return spark.read.option("basePath", append_root).parquet(*paths).drop("batch", "attempt")
 
 
 def export_json(df: DataFrame, folder: str) -> str:

@@ -166,10 +166,14 @@ def test_fix_rounds_equal_full_table_rounds(spark, scratch):
 def test_unfinished_batches_are_ignored(spark, scratch):
     import os
 
-    from kiezmarkt.sources.store import committed_batches, read_appends
+    from kiezmarkt.sources.store import append_batch, committed_batches, read_appends
 
     root = f"{scratch}/appends"
-    spark.range(3).write.parquet(f"{root}/batch=done")
-    os.makedirs(f"{root}/batch=stopped/_temporary/0")  # what a stopped write leaves behind
-    assert committed_batches(spark, root) == [f"{root}/batch=done"]
+    # What a stopped write leaves behind: an attempt folder with only temporary files.
+    os.makedirs(f"{root}/batch=k1/attempt=stopped/_temporary/0/task_0")
+    open(f"{root}/batch=k1/attempt=stopped/_temporary/0/task_0/part-0.parquet", "w").close()
+    assert committed_batches(spark, root) == []
+    first = append_batch(spark.range(3), root, "k1")
+    assert committed_batches(spark, root) == [first]
+    assert append_batch(spark.range(5), root, "k1") == first  # a rerun writes nothing
     assert read_appends(spark, root, None).count() == 3
