@@ -123,3 +123,20 @@ def test_hot_key_split_join_equals_plain_join(spark, how):
     assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
     want = sorted(tuple(r) for r in big.join(small, "k", how).select("rid", "k", "v").collect())
     assert got == want
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from kiezmarkt.operators import catalog, pricing, replies
+    from tests.conftest import assert_same_rows
+
+    folder = data_dir("sf0.001")
+    listings, sellers_, probes, messages = (read_table(spark, folder, n)
+                                            for n in ("listings", "sellers", "probes", "messages"))
+    shuffled = listings.repartition(11, "price_cents")
+    for make in (lambda l: catalog.category_overview(l),
+                 lambda l: pricing.peer_price_position(l),
+                 lambda l: pricing.price_check_report(probes, l),
+                 lambda l: replies.draft_replies(messages.repartition(3), l, sellers_),
+                 lambda l: catalog.seller_recent_listings(l)):
+        assert_same_rows([tuple(r) for r in make(shuffled).collect()],
+                         [tuple(r) for r in make(listings).collect()])
