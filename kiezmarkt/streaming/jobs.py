@@ -52,14 +52,23 @@ def enrich_listings(listings: DataFrame) -> DataFrame:
                          condition_of("_t", "rule_defects")["condition"].alias("rule_condition"))
 
 
-def stream_listing_enrichment(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
+def _unique_listings(stream: DataFrame, lateness: str | None) -> DataFrame:
+    """Each listing id once. Without ``lateness`` every id seen stays in state (exact for any
+    arrival order); with it, ids leave the state once their created_at is that far behind
+    the newest one, which bounds the state when repeats are known to arrive within it."""
+    if lateness is None:
+        return stream.dropDuplicates(["id"])
+    return _event_time(stream, "created_at", lateness).dropDuplicatesWithinWatermark(["id"])
+
+
+def stream_listing_enrichment(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                              lateness: str | None = None) -> DataFrame:
     """Enrich listings as they arrive and append them to a sink table, each id once.
 
-    De-duplication state keeps every id seen; the stream runs until the available files are
-    processed, and the sink is read back.
+    The stream runs until the available files are processed, and the sink is read back.
     """
     stream = read_stream(spark, source, schemas.LISTINGS)
-    unique = stream.dropDuplicates(["id"])
+    unique = _unique_listings(stream, lateness)
     q = (enrich_listings(unique).writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .outputMode("append").trigger(availableNow=True).start(sink))
     _run(q)
@@ -115,7 +124,8 @@ def stream_message_intents_hourly(spark: SparkSession, source: str, sink: str, c
     return latest_rows(spark, sink, ["window_start", "reply_type"])
 
 
-def stream_marketplace_totals(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
+def stream_marketplace_totals(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                              lateness: str | None = None) -> DataFrame:
     """Market totals kept current while listings stream in.
 
     The stream maintains per-id rows once (de-duplication state) and, per micro-batch, merges
@@ -123,7 +133,7 @@ def stream_marketplace_totals(spark: SparkSession, source: str, sink: str, check
     sets stay bounded by distinct sellers and categories. The running state is a small table
     rewritten per batch under the checkpoint folder.
     """
-    stream = read_stream(spark, source, schemas.LISTINGS).dropDuplicates(["id"])
+    stream = _unique_listings(read_stream(spark, source, schemas.LISTINGS), lateness)
     active = stream.filter(F.col("status") == "active").select("id", "seller_id", "category", "price_cents")
 
     def merge(batch: DataFrame, epoch: int) -> None:

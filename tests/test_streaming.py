@@ -88,3 +88,12 @@ def test_stream_totals_equal_batch_totals(spark, scratch):
     copy_files(spark, parts[1:] + parts[:1], f"{scratch}/stream")
     out = streams.stream_marketplace_totals(spark, f"{scratch}/stream", sink, ckpt)
     assert_same_rows([tuple(r) for r in out.collect()], [tuple(r) for r in marketplace_totals(listings).collect()])
+
+
+def test_enrichment_with_bounded_state_keeps_each_id_once(spark, scratch):
+    listings = read_table(spark, data_dir("sf0.001"), "listings")
+    parts = split_into_files(listings, f"{scratch}/parts", 2, "id")
+    copy_files(spark, parts + parts[:1], f"{scratch}/stream")
+    out = streams.stream_listing_enrichment(spark, f"{scratch}/stream", f"{scratch}/sink", f"{scratch}/ckpt",
+                                            lateness="3650 days")
+    assert out.count() == listings.select("id").distinct().count() == out.select("id").distinct().count()
