@@ -289,31 +289,37 @@ def listing_data_profile(listings: DataFrame) -> DataFrame:
 # --- (spark, folder) wrappers ------------------------------------------------------------------
 
 def load_listings_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean listings snapshot (partitioned by status) with a quarantine of unreadable rows."""
     out = new_job_folder(spark, "listings-snapshot")
     return load_snapshot(spark, table_path(folder, "listings"), out, schemas.LISTINGS,
                          partition_by=("status",))
 
 
 def load_sellers_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sellers snapshot with a quarantine of unreadable or conflicting rows."""
     out = new_job_folder(spark, "sellers-snapshot")
     return load_snapshot(spark, table_path(folder, "sellers"), out, schemas.SELLERS)
 
 
 def load_reply_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable reply-log rows with the id of the reply each retried one repeats."""
     return load_reply_log(spark, table_path(folder, "reply_log"), new_job_folder(spark, "reply-log"))
 
 
 def reply_log_daily_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Replies per day and reply type, retried duplicates counted once."""
     return reply_log_daily_summary(load_reply_log_job(spark, folder))
 
 
 def generate_and_store_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate listings for the drafts and append them once, with new ids."""
     drafts = read_table(spark, folder, "drafts")
     return store_listings(spark, drafts, table_path(folder, "listings"),
                           new_job_folder(spark, "listing-appends"), BATCH_NOW)
 
 
 def photo_to_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Analyse photo descriptions into drafts for one shop seller, then store them as listings."""
     analysis = classify.analyze_descriptions(read_table(spark, folder, "descriptions"))
     drafts = generate.drafts_from_analysis(analysis, PHOTO_SELLER_ID)
     return store_listings(spark, drafts, table_path(folder, "listings"),
@@ -321,12 +327,14 @@ def photo_to_listing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def auto_reply_and_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every message about an active listing and log each reply once."""
     messages, listings, sellers = (read_table(spark, folder, n) for n in ("messages", "listings", "sellers"))
     return answer_and_log(spark, messages, listings, sellers, table_path(folder, "reply_log"),
                           new_job_folder(spark, "reply-appends"), BATCH_NOW)
 
 
 def audit_listings_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the quality findings of every listing that has a seller."""
     listings, sellers = read_table(spark, folder, "listings"), read_table(spark, folder, "sellers")
     out = new_job_folder(spark, "audit-findings")
     audit.audit_listings(listings, sellers).write.mode("errorifexists").parquet(out)
@@ -334,17 +342,20 @@ def audit_listings_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def optimize_and_apply_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a new listings snapshot with the proposed fixes applied; return the fixes."""
     listings, sellers = read_table(spark, folder, "listings"), read_table(spark, folder, "sellers")
     fixes, _ = optimize_and_apply(listings, sellers, new_job_folder(spark, "fixed-listings"))
     return fixes
 
 
 def apply_fixes_until_stable(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeat fix rounds until nothing changes; return each changed listing's final state."""
     listings, sellers = read_table(spark, folder, "listings"), read_table(spark, folder, "sellers")
     return fixes_until_stable(spark, listings, sellers, new_job_folder(spark, "fix-rounds"))
 
 
 def export_search_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a search page as JSON lines and read it back."""
     from kiezmarkt.plans.market import TEXT_SEARCH, TEXT_SORT, TEXT_LIMIT
 
     listings, sellers = read_table(spark, folder, "listings"), read_table(spark, folder, "sellers")
@@ -358,6 +369,7 @@ def export_search_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_requests_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the request rows their models would reject, per table, with the reason."""
     names = ("probes", "descriptions", "drafts", "messages", "lookups", "ids")
     rejected = validate_requests({n: read_table(spark, folder, n) for n in names})
     out = new_job_folder(spark, "rejected-requests")
@@ -366,6 +378,7 @@ def validate_requests_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def listing_data_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, empty values and off-domain values per listing column."""
     return listing_data_profile(read_table(spark, folder, "listings"))
 
 

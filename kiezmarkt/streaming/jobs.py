@@ -213,6 +213,7 @@ def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def listing_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the listings through the keyword rules into a sink table."""
     from kiezmarkt.sources.tables import table_path
 
     sink, ckpt = _folders(spark, "stream-enrichment")
@@ -220,6 +221,7 @@ def listing_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_listings_daily_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream daily new-listing counts per category, accepting late rows."""
     from kiezmarkt.sources.tables import table_path
 
     sink, ckpt = _folders(spark, "stream-daily")
@@ -227,6 +229,7 @@ def new_listings_daily_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_intents_hourly_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream hourly message counts per reply type, accepting late rows."""
     from kiezmarkt.sources.tables import table_path
 
     sink, ckpt = _folders(spark, "stream-intents")
@@ -234,6 +237,7 @@ def message_intents_hourly_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def marketplace_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream running market totals over the listings."""
     from kiezmarkt.sources.tables import table_path
 
     sink, ckpt = _folders(spark, "stream-totals")
@@ -241,6 +245,7 @@ def marketplace_totals_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def auto_reply_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream auto-replies to buyer messages, logging each reply once."""
     from kiezmarkt.plans.jobs import BATCH_NOW
     from kiezmarkt.sources.tables import read_table, table_path
 
