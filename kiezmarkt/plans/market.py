@@ -38,6 +38,12 @@ def search_listings_page(spark: SparkSession, folder: str) -> DataFrame:
     return search.search_listings(listings, sellers_, FLAGSHIP_SEARCH, FLAGSHIP_SORT, FLAGSHIP_LIMIT)
 
 
+def newest_search_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The default search page: the twenty newest active listings that have a seller."""
+    listings, sellers_ = _t(spark, folder, "listings", "sellers")
+    return search.search_listings(listings, sellers_)
+
+
 def search_page_info(spark: SparkSession, folder: str) -> DataFrame:
     """Page envelope of the flagship search: total, page size, offset, has_more, next_offset."""
     listings, sellers_ = _t(spark, folder, "listings", "sellers")
