@@ -29,9 +29,9 @@ def active_listings(listings: DataFrame, *columns: str) -> DataFrame:
     return distinct_listings(active, *columns)
 
 
-def distinct_requests(df: DataFrame, key: str = "request_id") -> DataFrame:
+def distinct_requests(df: DataFrame) -> DataFrame:
     """One row per request; re-delivered requests are exact copies of the first delivery,
-    so a distinct over all columns keeps one row per ``key`` as a hash aggregation."""
+    so a distinct over all columns keeps one row per request id as a hash aggregation."""
     return df.dropDuplicates()
 
 
