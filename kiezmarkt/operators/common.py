@@ -88,38 +88,47 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return big.join(fixed, on=on, how=how)
 
 
-# A join key holding more than this share of one side's rows is joined apart from the others.
-HOT_KEY_SHARE = 0.01
-# Below this estimated size of the large side no key can overload one task, so the split is
-# skipped (the same size at which adaptive execution starts treating a partition as skewed).
-HOT_SPLIT_MIN_BYTES = 256 * 1024 * 1024
+# A join key holding more than this share of one side's rows has its rows dealt to many tasks.
+HOT_KEY_SHARE = 0.005
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan, from file sizes and projections; runs no job."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def hot_keys(counts: DataFrame, key: str, n: str = "n", share: float = HOT_KEY_SHARE) -> list:
+    """Keys that hold more than ``share`` of all rows, from a table with one row per key.
+
+    There are fewer than ``1 / share`` such keys whatever the size of the data, so they may
+    be collected and used as literals. A null key is never listed: it matches nothing.
+    """
+    total = counts.agg(F.sum(n)).collect()[0][0] or 0
+    rows = counts.filter(F.col(key).isNotNull() & (F.col(n) > share * total)).select(key).collect()
+    return [r[0] for r in rows]
 
 
-def split_hot_key_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                       share: float = HOT_KEY_SHARE, min_bytes: int = HOT_SPLIT_MIN_BYTES) -> DataFrame:
-    """Join ``big`` to ``small`` (at most one row per key) with hot keys split off.
+def spread_join(big: DataFrame, small: DataFrame, key: str, hot: list, how: str = "inner",
+                by: list[str] | None = None) -> DataFrame:
+    """Join ``big`` to ``small`` with the rows of hot (and null) keys dealt to many tasks.
 
-    Keys holding more than ``share`` of ``big``'s rows are found by a partial aggregation;
-    there are at most ``1 / share`` of them, so they and their (at most one each) rows of
-    ``small`` are broadcast, and ``big``'s hot rows join them where they lie, without a
-    shuffle. The remaining rows take an ordinary shuffle join. A key holding a third of all
-    rows therefore never lands in one task. When ``big`` is estimated below ``min_bytes``
-    the plain join is used.
+    Rows of ``big`` whose key is in ``hot`` carry a part number, computed from the columns
+    ``by`` (all others by default); the rows of ``small`` with those keys, few by the bound on
+    ``hot``, are repeated once per part. Every row of ``big`` is shuffled once and the result
+    equals that of the plain join. The part depends on values alone, so a task that runs again
+    after an executor was lost deals its rows the same way.
     """
-    if how not in ("inner", "left", "left_semi"):
-        raise ValueError("split_hot_key_join supports inner, left and left_semi joins")
-    if estimated_bytes(big) < min_bytes:
-        return big.join(small, on=key, how=how)
-    counts = checkpointed(big.groupBy(key).agg(F.count("*").alias("_n")))
-    total = counts.agg(F.sum("_n")).collect()[0][0] or 0
-    hot = checkpointed(counts.filter(F.col("_n") > F.lit(share * total)).select(key))
-    hot_small = small.join(F.broadcast(hot), on=key, how="left_semi")
-    hot_part = (big.join(F.broadcast(hot), on=key, how="left_semi")
-                .join(F.broadcast(hot_small), on=key, how=how))
-    cold_part = big.join(F.broadcast(hot), on=key, how="left_anti").join(small, on=key, how=how)
-    return cold_part.unionByName(hot_part)
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError("spread_join keeps or drops rows of its first table only")
+    parts = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part_of = F.pmod(F.xxhash64(*(by or [c for c in big.columns if c != key])), F.lit(parts)).cast("int")
+    spread = F.col(key).isNull() | F.col(key).isin(hot) if hot else F.col(key).isNull()
+    repeats = F.sequence(F.lit(0), F.lit(parts - 1))
+    if hot:
+        repeats = F.when(F.col(key).isin(hot), repeats).otherwise(F.array(F.lit(0)))
+    else:
+        repeats = F.array(F.lit(0))
+    left = big.withColumn("_part", F.when(spread, part_of).otherwise(0))
+    right = small.filter(F.col(key).isNotNull()).withColumn("_part", F.explode(repeats))
+    return left.join(right, on=[key, "_part"], how=how).drop("_part")
+
+
+def split_hot_key_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``spread_join`` after counting the rows of ``big`` per key to find the hot ones."""
+    counts = checkpointed(big.groupBy(key).agg(F.count("*").alias("n")))
+    return spread_join(big, small, key, hot_keys(counts, key), how)

@@ -61,3 +61,13 @@ def checkpointed(df):
     """
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str):
+    """``df`` written as Parquet to a new folder below the shared folder, and read back.
+
+    Cuts the lineage like a checkpoint, but later steps read only the columns they use.
+    """
+    folder = new_job_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -118,7 +118,7 @@ def test_hot_key_split_join_equals_plain_join(spark, how):
     keys = [1] * 300 + [7] * 20 + list(range(100, 680)) + [99] * 5
     big = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "rid long, k long").repartition(5)
     small = spark.createDataFrame([(k, f"v{k}") for k in [1, 7] + list(range(100, 700, 2))], "k long, v string")
-    split = split_hot_key_join(big, small, "k", how, min_bytes=0)
+    split = split_hot_key_join(big, small, "k", how)
     got = sorted(tuple(r) for r in split.select("rid", "k", "v").collect())
     assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
     want = sorted(tuple(r) for r in big.join(small, "k", how).select("rid", "k", "v").collect())
