@@ -15,7 +15,7 @@ import inspect
 import sys
 
 from kiezmarkt.plans import jobs, learn, market
-from kiezmarkt.session import build_session
+from kiezmarkt.session import WORK_FOLDER, build_session
 from kiezmarkt.streaming import jobs as streams
 
 
@@ -38,6 +38,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_folder", nargs="?")
     parser.add_argument("output_folder", nargs="?")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--work-folder", default=None,
+                        help="shared folder where writing and streaming jobs resume an earlier run")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = available_jobs()
@@ -46,7 +48,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not (args.data_folder and args.output_folder):
         parser.error("give a known job, a data folder and an output folder (see --list)")
-    spark = build_session(f"kiezmarkt-{args.job}", master=args.master)
+    spark = build_session(f"kiezmarkt-{args.job}", master=args.master,
+                          conf={WORK_FOLDER: args.work_folder} if args.work_folder else None)
     result = registry[args.job](spark, args.data_folder)
     result.write.mode("errorifexists").parquet(args.output_folder)
     return 0

@@ -1,8 +1,8 @@
 """Fast estimates of market statistics with stated error bounds.
 
-Sketches (quantile summaries, HyperLogLog) merge map-side, so a category holding a large
-share of all listings costs one small sketch per partition. Where the bound asks for an exact
-answer on small groups, those groups alone are recomputed exactly.
+Sketches merge map-side, so a category holding a large share of all listings costs one small
+sketch per partition. They are exact for small groups by construction, so one method serves
+every size.
 """
 
 from __future__ import annotations
@@ -12,21 +12,15 @@ from pyspark.sql import functions as F
 
 from kiezmarkt.config import RULES
 from kiezmarkt.operators.common import active_listings, distinct_listings, join_small
-from kiezmarkt.operators.pricing import PEER_COLUMNS, peer_positions
+from kiezmarkt.operators.pricing import PEER_COLUMNS
 from kiezmarkt.session import checkpointed
 
 # Quantile sketch accuracy: rank error at most n / ACCURACY.
 ACCURACY = 10_000
-# HyperLogLog relative standard deviation (the 5% bound is five deviations away).
-HLL_RSD = 0.01
-# Groups whose estimate lies below this are recounted exactly (exact below 100 required).
-EXACT_BELOW = 200
-# Categories with fewer priced peers than this use the exact leave-one-out median.
-EXACT_PEERS_BELOW = 20_000
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, key: str) -> Column:
-    return left[key].eqNullSafe(right[key])
+# Distinct counts keep 2 ** THETA_BITS hashes: exact below that, 0.8% standard error above.
+THETA_BITS = 14
+# Steps of the price grid per category; up to as many prices it holds every single one.
+GRID_STEPS = 2_000
 
 
 def approx_category_median_price(listings: DataFrame) -> DataFrame:
@@ -40,60 +34,45 @@ def approx_category_median_price(listings: DataFrame) -> DataFrame:
 def approx_distinct_sellers(listings: DataFrame) -> DataFrame:
     """Per category: estimated distinct sellers and cities of active listings.
 
-    HyperLogLog estimates come first; categories whose estimate is small are recounted
-    exactly, so counts below 100 are exact and larger ones lie within the sketch's error.
     Repeated rows do not change distinct counts, so no de-duplication shuffle is needed.
     """
+    def distinct(column: str) -> Column:
+        return F.coalesce(F.expr(f"theta_sketch_estimate(theta_sketch_agg({column}, {THETA_BITS}))"), F.lit(0)).cast("long")
+
     active = listings.filter(F.col("status") == "active").select("category", "seller_id", "city")
-    est = active.groupBy("category").agg(
-        F.approx_count_distinct("seller_id", HLL_RSD).alias("sellers_est"),
-        F.approx_count_distinct("city", HLL_RSD).alias("cities_est"))
-    small = est.filter((F.col("sellers_est") < EXACT_BELOW) | (F.col("cities_est") < EXACT_BELOW)) \
-        .select("category")
-    exact_rows = active.join(small, on=_null_safe_on(active, small, "category"), how="left_semi")
-    exact = exact_rows.groupBy("category").agg(F.count_distinct("seller_id").alias("sellers_exact"),
-                                               F.count_distinct("city").alias("cities_exact"))
-    e = exact.withColumnRenamed("category", "_c")
-    out = est.join(e, on=est["category"].eqNullSafe(e["_c"]), how="left")
-    return out.select("category",
-                      F.coalesce("sellers_exact", "sellers_est").cast("long").alias("sellers"),
-                      F.coalesce("cities_exact", "cities_est").cast("long").alias("cities"))
+    return active.groupBy("category").agg(distinct("seller_id").alias("sellers"), distinct("city").alias("cities"))
 
 
 def approx_peer_price_position(listings: DataFrame) -> DataFrame:
-    """Peer price positions against an estimated category median.
+    """Peer price positions against a category median looked up in a grid of estimated quantiles.
 
-    Large categories use one quantile sketch per category (leaving one listing out moves the
-    middle by half a rank, far inside the sketch's bound). Small categories, where a rank
-    error of 1% is under one position, take the exact leave-one-out median.
+    Leaving a listing out of its category moves every rank from its own price on by one, so its
+    peers' median is read one rank further there.
     """
-    rows = distinct_listings(listings, *PEER_COLUMNS)
+    rows = checkpointed(distinct_listings(listings, *PEER_COLUMNS))
     active = rows.filter((F.col("status") == "active") & F.col("category").isNotNull())
-    info = checkpointed(active.groupBy("category")
-                        .agg(F.count("*").alias("n"), F.count("price_cents").alias("m"),
-                             F.percentile_approx("price_cents", 0.5, ACCURACY).cast("double")
-                             .alias("approx_median")))
-    small = info.filter(F.col("m") < EXACT_PEERS_BELOW).select("category")
-    large = info.filter(F.col("m") >= EXACT_PEERS_BELOW)
-
-    exact_part = peer_positions(join_small(rows, small, on="category", how="left_semi"))
-    big_rows = join_small(rows, large, on="category", how="inner")
-    is_peer = F.coalesce(F.col("status") == "active", F.lit(False))
-    x = F.col("price_cents")
-    med = F.col("approx_median")
-    peers = (F.col("n") - F.when(is_peer, 1).otherwise(0)).cast("long")
-    dev = F.when((peers >= RULES.min_peers) & med.isNotNull() & x.isNotNull(),
-                 F.when(med <= 0, F.lit(0.0)).otherwise((x - med) / med * F.lit(100.0)))
-    approx_part = big_rows.select("id", "category", "price_cents", peers.alias("peers"),
-                                  med.alias("median_cents"), dev.alias("deviation_pct"))
-    approx_part = approx_part.withColumn(
+    grids = active.groupBy("category").agg(
+        F.count("*").alias("n"), F.count("price_cents").alias("m"),
+        F.percentile_approx("price_cents", [i / GRID_STEPS for i in range(GRID_STEPS + 1)], ACCURACY).alias("grid"))
+    j = join_small(rows, grids, on="category", how="left")
+    own = F.coalesce(F.col("status") == "active", F.lit(False))
+    price, m = F.col("price_cents"), F.col("m")
+    others = m - F.when(own & price.isNotNull(), 1).otherwise(0)
+
+    def at(rank: Column) -> Column:
+        """The price at a rank (from 1) of the whole category."""
+        return F.get("grid", F.floor(F.least(rank, m) * GRID_STEPS / m).cast("int"))
+
+    def without_own(rank: Column) -> Column:
+        return F.when(own & price.isNotNull() & (at(rank) >= price), at(rank + 1)).otherwise(at(rank))
+
+    median = F.when(others > 0, (without_own(F.floor((others + 1) / 2)) + without_own(F.floor(others / 2) + 1)) / 2)
+    peers = F.coalesce(F.col("n") - F.when(own, 1).otherwise(0), F.lit(0)).cast("long")
+    found = j.select("id", "category", price, peers.alias("peers"), median.cast("double").alias("median_cents"))
+    med = F.col("median_cents")
+    deviation = F.when((F.col("peers") >= RULES.min_peers) & med.isNotNull() & price.isNotNull(),
+                       F.when(med <= 0, F.lit(0.0)).otherwise((price - med) / med * F.lit(100.0)))
+    return found.withColumn("deviation_pct", deviation).withColumn(
         "position", F.when(F.col("deviation_pct") > RULES.over_pct, "over")
         .when(F.col("deviation_pct") < RULES.under_pct, "under")
         .when(F.col("deviation_pct").isNotNull(), "in_range"))
-    # Listings outside both (null category, or a category without active listings) have no peers.
-    rest = (join_small(rows, info.select("category"), on="category", how="left_anti")
-            .select("id", "category", "price_cents", F.lit(0).cast("long").alias("peers"),
-                    F.lit(None).cast("double").alias("median_cents"),
-                    F.lit(None).cast("double").alias("deviation_pct"),
-                    F.lit(None).cast("string").alias("position")))
-    return exact_part.unionByName(approx_part).unionByName(rest)

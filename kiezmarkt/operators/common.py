@@ -69,21 +69,22 @@ def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int,
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-# Largest small side, in rows, that a join may broadcast after counting it.
-BROADCAST_MAX_ROWS = 200_000
+# Largest small side, in bytes of its rows as text, that a join may broadcast after measuring it.
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Join a large table with a table that is usually small, such as one row per category.
 
     The small side is materialised once (a reliable checkpoint in the shared checkpoint
-    folder) and counted; it is broadcast only when the count is within ``max_rows``.
+    folder) and measured; it is broadcast only when it is within ``max_bytes``.
     Beyond that bound the join stays a shuffle join, where adaptive execution splits skewed
     keys. This keeps a few hot join keys from funnelling the large side into a few tasks.
     """
     fixed = checkpointed(small)
-    if fixed.count() <= max_rows:
+    size = fixed.agg(F.sum(F.length(F.to_json(F.struct("*"))))).collect()[0][0] or 0
+    if size <= max_bytes:
         fixed = F.broadcast(fixed)
     return big.join(fixed, on=on, how=how)
 

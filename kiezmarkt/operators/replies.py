@@ -72,39 +72,34 @@ def reply_text(rules: RuleConfig = RULES) -> Column:
     for name in rules.greetings:
         greeting = F.when(style == name, F.lit(rules.greetings[name])).otherwise(greeting)
         closing = F.when(style == name, F.lit(rules.closings[name])).otherwise(closing)
-    title = F.concat(F.lit("„"), F.coalesce(F.col("title"), F.lit("den Artikel")), F.lit("“"))
+    title = F.concat(F.lit("„"), F.coalesce(F.col("title"), F.lit("Angebot ohne Titel")), F.lit("“"))
     city = F.coalesce(F.col("city"), F.lit("Hannover"))
     price = F.coalesce(_eur(F.col("price_eur")), F.lit("?"))
     phrase = F.col("condition")
     for code, text in rules.condition_phrases.items():
         phrase = F.when(F.col("condition") == code, F.lit(text)).otherwise(phrase)
-    phrase = F.coalesce(phrase, F.lit("wie beschrieben"))
+    phrase = F.coalesce(phrase, F.lit("so, wie ihn die Fotos zeigen"))
     t = F.col("reply_type")
+    brand = F.when(F.coalesce(F.col("detected_brand"), F.lit("")) != "",
+                   F.concat(F.lit(" Hergestellt hat es "), F.col("detected_brand"), F.lit("."))).otherwise("")
     body = (
         F.when((t == "price_negotiation") & F.col("negotiable"),
-               F.concat(F.lit("Danke für dein Interesse an "), title, F.lit("! Der Preis ist "), price,
-                        F.lit(" €. Ich könnte dir bei "), _eur(F.col("offer_eur")),
-                        F.lit(" € entgegenkommen.")))
+               F.concat(F.lit("Angesetzt habe ich für "), title, F.lit(" "), price, F.lit(" €. Treffen wir uns bei "),
+                        _eur(F.col("offer_eur")), F.lit(" €, gehört es dir.")))
         .when(t == "price_negotiation",
-              F.concat(F.lit("Danke für die Anfrage! Der Preis von "), price, F.lit(" € für "), title,
-                       F.lit(" ist fair kalkuliert und leider nicht verhandelbar.")))
+              F.concat(F.lit("Beim Betrag bleibe ich: "), title, F.lit(" kostet "), price, F.lit(" €, ohne Nachlass.")))
         .when(t == "availability",
-              F.concat(F.lit("Ja, "), title, F.lit(" ist noch verfügbar! Abholung in "), city,
-                       F.lit(" oder Versand – wie passt es dir?")))
+              F.concat(F.lit("Bisher hat niemand zugeschlagen, "), title, F.lit(" steht in "), city,
+                       F.lit(" bereit. Nenn mir einen Termin, oder ich bringe es zur Post.")))
         .when(t == "shipping",
-              F.concat(F.lit("Versand ist möglich, versichert per Paket für etwa 4,99–6,99 € je nach "
-                             "Größe. Abholung in "), city, F.lit(" geht auch.")))
-        .when(t == "condition_inquiry",
-              F.concat(title, F.lit(" ist "), phrase, F.lit(". "),
-                       F.when(F.coalesce(F.col("detected_brand"), F.lit("")) != "",
-                              F.concat(F.lit("Marke: "), F.col("detected_brand"), F.lit(". ")))
-                       .otherwise(F.lit("")),
-                       F.lit("Bei Fragen melde dich gerne!")))
+              F.concat(F.lit("Ein Paket mit "), title, F.lit(" packe ich gern, das Porto kommt zum Preis dazu. "
+                                                             "Wer den Weg nicht scheut, holt es in "), city, F.lit(" ab.")))
+        .when(t == "condition_inquiry", F.concat(F.lit("So steht es um "), title, F.lit(": "), phrase, F.lit("."), brand))
         .when(t == "details",
-              F.lit("Die Details stehen in der Beschreibung. Falls etwas fehlt, frag gerne konkret "
-                    "nach – ich messe oder wiege gerne nach!"))
-        .otherwise(F.concat(F.lit("Danke für deine Nachricht zu "), title, F.lit("! Abholung in "), city,
-                            F.lit(", Preis "), price, F.lit(" €. Wie kann ich dir weiterhelfen?"))))
+              F.concat(F.lit("Maße, Alter oder Material von "), title,
+                       F.lit(": Schreib mir, was dir fehlt, und ich sehe nach.")))
+        .otherwise(F.concat(F.lit("Es geht also um "), title, F.lit(" für "), price, F.lit(" €, zu finden in "), city,
+                            F.lit(". Was möchtest du wissen?"))))
     return F.concat_ws(" ", greeting, body, closing)
 
 

@@ -6,83 +6,83 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiezmarkt.functions.text import like_exact
-from kiezmarkt.operators.common import active_listings, distinct_listings, join_small, top_k_per_group
+from kiezmarkt.operators.common import (active_listings, distinct_listings, join_small,
+                                        split_hot_key_join, top_k_per_group)
 
-_GRAM = 3  # longest n-gram used to narrow wildcard username patterns to candidate sellers
 
+def _substrings(text: Column, n: int) -> Column:
+    """All substrings of length ``n`` (empty when the text is shorter)."""
+    starts = F.sequence(F.lit(1), F.length(text) - n + 1)
+    return F.when(F.length(text) >= n, F.transform(starts, lambda i: F.substring(text, i, n))).otherwise(
+        F.array().cast("array<string>"))
 
-def _grams(text: Column, n: int) -> Column:
-    """All substrings of length ``n`` of ``text`` (empty when the text is shorter)."""
-    length = F.length(text)
-    return F.when(length >= n, F.transform(F.sequence(F.lit(1), length - n + 1),
-                                           lambda i: F.substring(text, i, n))
-                  ).otherwise(F.array().cast("array<string>"))
 
+def _first_of_fixed_length(patterns: DataFrame, names: DataFrame) -> DataFrame:
+    """The lowest id per pattern without ``%``.
 
-def _username_matches(patterns: DataFrame, sellers: DataFrame) -> DataFrame:
-    """(request_id, id) for every seller whose username matches the lookup's pattern.
-
-    Case is ignored; ``%`` stands for any run and ``_`` for any one character. A pattern
-    without wildcards is an equi-join on the lower-cased name. A pattern with wildcards is
-    joined through one n-gram of its longest literal piece, then checked exactly, so no
-    lookup is compared with every seller. A pattern made only of wildcards depends on the
-    name's length alone and is answered from the shortest-name table.
+    Such a pattern fixes the name's length and the places that may hold anything. Blanking those
+    places in the names of that length turns the match into an equality.
+    """
+    masked = patterns.withColumn("_mask", F.regexp_replace("_pat", "[^_]", "x")).withColumn("_len", F.length("_pat"))
+    masks = masked.select("_mask", "_len").distinct()
+    blank = lambda i: F.when(F.substring("_mask", i, 1) == "_", "_").otherwise(F.substring("_name", i, 1))
+    names = (join_small(names.withColumn("_len", F.length("_name")), masks, on="_len").filter(F.col("_len") > 0)
+             .withColumn("_pat", F.array_join(F.transform(F.sequence(F.lit(1), "_len"), blank), ""))
+             .groupBy("_mask", "_pat").agg(F.min("id").alias("id")))
+    return masked.join(names, on=["_mask", "_pat"]).select("_pat", "id")
+
+
+def _first_of_open_length(patterns: DataFrame, names: DataFrame) -> DataFrame:
+    """The lowest id per pattern with ``%``, by way of the pattern's longest literal piece."""
+    pieces = F.transform(F.split("_pat", "[%_]"), lambda p: F.struct(F.length(p).alias("n"), p.alias("p")))
+    keyed = patterns.withColumn("_key", F.array_max(pieces)["p"]).withColumn("_len", F.length("_key"))
+    # One row per length that occurs, at most as many as a pattern has letters.
+    lengths = keyed.filter("_len > 0").agg(F.sort_array(F.collect_set("_len"))).collect()[0][0]
+    cuts = [_substrings(F.col("_name"), n) for n in lengths]
+    parts = F.array_distinct(F.flatten(F.array(F.array().cast("array<string>"), *cuts)))
+    parts = join_small(names.select("id", "_name", F.explode(parts).alias("_key")),
+                       keyed.select("_key").distinct(), on="_key", how="left_semi")
+    with_piece = (keyed.join(parts, on="_key").filter(F.like(F.col("_name"), like_exact(F.col("_pat"))))
+                  .groupBy("_pat").agg(F.min("id").alias("id")))
+    # Without a literal piece any name with a letter per ``_`` matches.
+    sizes = names.groupBy(F.length("_name").alias("_size")).agg(F.min("id").alias("id"))
+    longest = sizes.agg(F.explode(F.sequence(F.lit(0), F.max("_size"))).alias("_size"))
+    at_least = longest.join(sizes, on="_size", how="left").withColumn("id", F.min("id").over(
+        Window.orderBy(F.col("_size").desc()).rowsBetween(Window.unboundedPreceding, 0)))
+    bare = keyed.filter("_len = 0").select("_pat", F.length(F.replace("_pat", F.lit("%"), F.lit(""))).alias("_size"))
+    return with_piece.unionByName(bare.join(at_least, on="_size").filter("id is not null").select("_pat", "id"))
+
+
+def _first_username_matches(patterns: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The lowest seller id (``id``) for each distinct lower-case username pattern (``_pat``).
+
+    Case is ignored; ``%`` stands for any run and ``_`` for any one character.
     """
     names = sellers.select("id", F.lower(F.col("username")).alias("_name"))
-    pat = patterns.select("request_id", F.lower(F.col("username")).alias("_pat"))
-    wild = F.col("_pat").contains("%") | F.col("_pat").contains("_")
-
-    plain = (pat.filter(~wild).join(names, F.col("_name") == F.col("_pat"))
-             .select("request_id", "id"))
-
-    pieces = F.split(F.col("_pat"), "[%_]")
-    longest = F.array_max(F.transform(pieces, lambda p: F.struct(F.length(p).alias("n"), p.alias("p"))))
-    wild_pats = (pat.filter(wild)
-                 .withColumn("_key", F.substring(longest["p"], 1, _GRAM)))
-    keyed = wild_pats.filter(F.length("_key") > 0)
-    grams = names.select("id", "_name", F.explode(F.array_distinct(F.flatten(F.array(
-        *[_grams(F.col("_name"), n) for n in range(1, _GRAM + 1)])))).alias("_key"))
-    # Drop every n-gram no pattern asks for before anything is shuffled; the key set is
-    # broadcast only after its size is checked.
-    grams = join_small(grams, keyed.select("_key").distinct(), on="_key", how="left_semi")
-    by_gram = (keyed.join(grams, on="_key")
-               .filter(F.like(F.col("_name"), like_exact(F.col("_pat"))))
-               .select("request_id", "id"))
-
-    # Only wildcards: '%' anywhere means length >= number of '_', else length == it. Both are
-    # answered by equi-joins on the length with two tables of one row per name length: the
-    # lowest id of each exact length, and the lowest id of each length or longer.
-    bare = (wild_pats.filter(F.length("_key") == 0)
-            .select("request_id",
-                    (F.length("_pat") - F.length(F.replace("_pat", F.lit("_"), F.lit("")))).alias("_len"),
-                    F.col("_pat").contains("%").alias("_open")))
-    exact = names.groupBy(F.length("_name").alias("_len")).agg(F.min("id").alias("id"))
-    lengths = exact.agg(F.explode(F.sequence(F.lit(0), F.max("_len"))).alias("_len"))
-    at_least = (lengths.join(exact, on="_len", how="left")
-                .withColumn("id", F.min("id").over(
-                    Window.orderBy(F.col("_len").desc()).rowsBetween(Window.unboundedPreceding, 0))))
-    by_length = (bare.filter(~F.col("_open")).join(exact, on="_len").select("request_id", "id")
-                 .unionByName(bare.filter(F.col("_open")).join(at_least, on="_len").select("request_id", "id"))
-                 .filter(F.col("id").isNotNull()))
-    return plain.unionByName(by_gram).unionByName(by_length)
+    wild, is_open = F.col("_pat").rlike("[%_]"), F.col("_pat").contains("%")
+    plain = (patterns.filter(~wild).join(names, F.col("_name") == F.col("_pat"))
+             .groupBy("_pat").agg(F.min("id").alias("id")))
+    return (plain.unionByName(_first_of_fixed_length(patterns.filter(wild & ~is_open), names))
+            .unionByName(_first_of_open_length(patterns.filter(is_open), names)))
 
 
 def find_sellers(lookups: DataFrame, sellers: DataFrame) -> DataFrame:
     """At most one seller per lookup: by id when given (non-zero), else by username pattern.
 
     Of several username matches the lowest id wins. ``found`` is false when nothing matches
-    or neither key is given.
+    or neither key is given. Many lookups may ask for one seller, so those are dealt out.
     """
-    by_id_req = lookups.filter(F.col("seller_id").isNotNull() & (F.col("seller_id") != 0))
-    by_name_req = lookups.filter((F.col("seller_id").isNull() | (F.col("seller_id") == 0))
-                                 & (F.coalesce(F.col("username"), F.lit("")) != ""))
+    by_id = F.coalesce(F.col("seller_id"), F.lit(0)) != 0
+    asked = lookups.select("request_id", F.when(by_id, F.col("seller_id")).alias("id"),
+                           F.when(~by_id, F.lower(F.nullif(F.col("username"), F.lit("")))).alias("_pat"))
     ids = sellers.select("id", "username")
-    id_hits = (by_id_req.select("request_id", F.col("seller_id").alias("id"))
-               .join(ids.select("id"), on="id").withColumn("matched_by", F.lit("id")))
-    name_hits = (_username_matches(by_name_req, sellers).groupBy("request_id")
-                 .agg(F.min("id").alias("id")).withColumn("matched_by", F.lit("username")))
-    hits = id_hits.unionByName(name_hits).join(ids, on="id")
-    out = lookups.select("request_id").join(hits, on="request_id", how="left")
+    id_hits = split_hot_key_join(asked.filter("id is not null").select("request_id", "id"), ids, "id").select(
+        "request_id", F.lit("id").alias("matched_by"), "id", "username")
+    asked = asked.filter("_pat is not null").select("request_id", "_pat")
+    named = _first_username_matches(asked.select("_pat").distinct(), sellers).join(ids, on="id")
+    name_hits = split_hot_key_join(asked, named, "_pat").select(
+        "request_id", F.lit("username").alias("matched_by"), "id", "username")
+    out = lookups.select("request_id").join(id_hits.unionByName(name_hits), on="request_id", how="left")
     return out.select("request_id", F.col("id").isNotNull().alias("found"), "matched_by",
                       F.col("id").alias("seller_id"), "username")
 

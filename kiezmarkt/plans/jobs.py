@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kiezmarkt.operators import audit, classify, generate, replies, search
 from kiezmarkt.operators.common import distinct_listings, distinct_requests
-from kiezmarkt.session import new_job_folder
+from kiezmarkt.session import job_folder, new_job_folder
 from kiezmarkt.sources import schemas, store
 from kiezmarkt.sources.tables import conform, read_table, table_path
 
@@ -41,7 +41,7 @@ def load_snapshot(spark: SparkSession, source: str, out_folder: str, schema, key
     good, bad = store.checked_read(raw, schema)
     keep, conflict = store.collapse_copies(good, key)
     path = store.write_snapshot(keep, out_folder, bad.unionByName(conflict), partition_by)
-    return conform(spark.read.parquet(path), schema).select(*schema.names)
+    return conform(spark.read.schema(schema).parquet(path), schema).select(*schema.names)
 
 
 def load_reply_log(spark: SparkSession, source: str, out_folder: str) -> DataFrame:
@@ -78,15 +78,27 @@ LISTING_OUTPUT = ["request_id", "id", "seller_id", "title", "description", "cate
                   "is_sustainable", "created_at"]
 
 
-def listings_table(spark: SparkSession, base: str, append_root: str) -> DataFrame:
-    """The listings table: the base files plus every committed appended batch."""
-    table = conform(spark.read.parquet(base), schemas.LISTINGS).select(*schemas.LISTINGS.names)
-    extra = store.read_appends(spark, append_root, schemas.LISTINGS)
-    if extra is not None:
-        table = table.unionByName(conform(extra, schemas.LISTINGS).select(*schemas.LISTINGS.names))
+def with_appends(spark: SparkSession, base: str, schema, *append_roots: str) -> DataFrame:
+    """A table's base files together with every committed batch below its append roots."""
+    table = conform(spark.read.parquet(base), schema).select(*schema.names)
+    for root in append_roots:
+        extra = store.read_appends(spark, root, schema)
+        if extra is not None:
+            table = table.unionByName(conform(extra, schema).select(*schema.names))
     return table
 
 
+def current_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The listings with those that earlier runs in the same work folder stored."""
+    return with_appends(spark, table_path(folder, "listings"), schemas.LISTINGS,
+                        job_folder(spark, "listing-appends"), job_folder(spark, "photo-appends"))
+
+
+def current_reply_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The reply log with the replies that earlier runs in the same work folder logged."""
+    return with_appends(spark, table_path(folder, "reply_log"), schemas.REPLY_LOG, job_folder(spark, "reply-appends"))
+
+
 def store_listings(spark: SparkSession, drafts: DataFrame, base: str, append_root: str,
                    now: datetime) -> DataFrame:
     """Generate listings for drafts, give them new ids, append them once, return them.
@@ -96,7 +108,7 @@ def store_listings(spark: SparkSession, drafts: DataFrame, base: str, append_roo
     (of this or another batch) are left out, so a rerun after a stop stores nothing twice;
     the result is the stored row of every draft of the batch, whichever run stored it.
     """
-    table = listings_table(spark, base, append_root)
+    table = with_appends(spark, base, schemas.LISTINGS, append_root)
     done = store.read_appends(spark, append_root, schemas.LISTINGS)
     todo = drafts
     if done is not None:
@@ -290,14 +302,14 @@ def listing_data_profile(listings: DataFrame) -> DataFrame:
 
 def load_listings_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Clean listings snapshot (partitioned by status) with a quarantine of unreadable rows."""
-    out = new_job_folder(spark, "listings-snapshot")
+    out = job_folder(spark, "listings-snapshot")
     return load_snapshot(spark, table_path(folder, "listings"), out, schemas.LISTINGS,
                          partition_by=("status",))
 
 
 def load_sellers_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sellers snapshot with a quarantine of unreadable or conflicting rows."""
-    out = new_job_folder(spark, "sellers-snapshot")
+    out = job_folder(spark, "sellers-snapshot")
     return load_snapshot(spark, table_path(folder, "sellers"), out, schemas.SELLERS)
 
 
@@ -315,7 +327,7 @@ def generate_and_store_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Generate listings for the drafts and append them once, with new ids."""
     drafts = read_table(spark, folder, "drafts")
     return store_listings(spark, drafts, table_path(folder, "listings"),
-                          new_job_folder(spark, "listing-appends"), BATCH_NOW)
+                          job_folder(spark, "listing-appends"), BATCH_NOW)
 
 
 def photo_to_listing(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,14 +335,14 @@ def photo_to_listing(spark: SparkSession, folder: str) -> DataFrame:
     analysis = classify.analyze_descriptions(read_table(spark, folder, "descriptions"))
     drafts = generate.drafts_from_analysis(analysis, PHOTO_SELLER_ID)
     return store_listings(spark, drafts, table_path(folder, "listings"),
-                          new_job_folder(spark, "photo-appends"), BATCH_NOW)
+                          job_folder(spark, "photo-appends"), BATCH_NOW)
 
 
 def auto_reply_and_log(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every message about an active listing and log each reply once."""
     messages, listings, sellers = (read_table(spark, folder, n) for n in ("messages", "listings", "sellers"))
     return answer_and_log(spark, messages, listings, sellers, table_path(folder, "reply_log"),
-                          new_job_folder(spark, "reply-appends"), BATCH_NOW)
+                          job_folder(spark, "reply-appends"), BATCH_NOW)
 
 
 def audit_listings_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,7 +356,7 @@ def audit_listings_report(spark: SparkSession, folder: str) -> DataFrame:
 def optimize_and_apply_fixes(spark: SparkSession, folder: str) -> DataFrame:
     """Write a new listings snapshot with the proposed fixes applied; return the fixes."""
     listings, sellers = read_table(spark, folder, "listings"), read_table(spark, folder, "sellers")
-    fixes, _ = optimize_and_apply(listings, sellers, new_job_folder(spark, "fixed-listings"))
+    fixes, _ = optimize_and_apply(listings, sellers, job_folder(spark, "fixed-listings"))
     return fixes
 
 
@@ -374,7 +386,7 @@ def validate_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     rejected = validate_requests({n: read_table(spark, folder, n) for n in names})
     out = new_job_folder(spark, "rejected-requests")
     rejected.write.mode("errorifexists").partitionBy("table").parquet(out)
-    return spark.read.parquet(out).select("table", "request_id", "reason")
+    return spark.read.schema(rejected.schema).parquet(out).select("table", "request_id", "reason")
 
 
 def listing_data_profile_job(spark: SparkSession, folder: str) -> DataFrame:

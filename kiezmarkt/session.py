@@ -54,6 +54,19 @@ def new_job_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+WORK_FOLDER = "spark.kiezmarkt.workFolder"
+
+
+def job_folder(spark: SparkSession, job: str) -> str:
+    """The folder of a job that carries on where its last run stopped.
+
+    It lies below the folder named in ``spark.kiezmarkt.workFolder`` and is the same for every
+    run. Without that setting each run gets a new folder and starts afresh.
+    """
+    work = spark.conf.get(WORK_FOLDER, None)
+    return f"{work.rstrip('/')}/{job}" if work else new_job_folder(spark, job)
+
+
 def checkpointed(df):
     """``df`` written to the shared checkpoint folder and read back, cutting its lineage.
 

@@ -14,6 +14,8 @@ Parquet folders have no transactions, so every write goes to a folder of its own
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -91,18 +93,26 @@ def collapse_copies(good: DataFrame, key: str = "id") -> tuple[DataFrame, DataFr
 
 def write_snapshot(df: DataFrame, folder: str, quarantine: DataFrame | None = None,
                    partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as a new snapshot below ``folder`` (and its quarantine beside it).
+    """Write ``df`` as a snapshot below ``folder`` (and its quarantine beside it), once.
+
+    Every try writes to an attempt folder of its own and the snapshot's marker ends it, so a
+    rerun returns a finished snapshot and replaces a partial one.
 
     With ``partition_by`` (for listings: ``status``), readers that filter on those columns
     skip the other folders entirely.
     """
-    snapshot = f"{folder.rstrip('/')}/snapshot"
+    spark, folder = df.sparkSession, folder.rstrip("/")
+    for attempt in _subfolders(spark, folder, "attempt="):
+        if committed(spark, f"{attempt}/snapshot"):
+            return f"{attempt}/snapshot"
+    attempt = f"{folder}/attempt={uuid.uuid4().hex}"
+    if quarantine is not None:
+        quarantine.write.mode("errorifexists").json(f"{attempt}/quarantine")
+    snapshot = f"{attempt}/snapshot"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(snapshot)
-    if quarantine is not None:
-        quarantine.write.mode("errorifexists").json(f"{folder.rstrip('/')}/quarantine")
     return snapshot
 
 
@@ -157,8 +167,6 @@ def append_batch(df: DataFrame, append_root: str, key: str) -> str:
     Every attempt writes to a folder of its own, so files left by a stopped attempt can
     never be merged into a later one; readers take exactly one finished attempt per batch.
     """
-    import uuid
-
     spark = df.sparkSession
     done = committed_attempt(spark, append_root, key)
     if done is not None:

@@ -197,18 +197,20 @@ def stream_auto_reply(spark: SparkSession, source: str, listings: DataFrame, sel
     out = store.read_appends(spark, append_root, schemas.REPLY_LOG)
     from kiezmarkt.plans.jobs import REPLY_OUTPUT
     if out is None:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in REPLY_OUTPUT))
+        return spark.createDataFrame([], (
+            "request_id long, listing_id long, log_id long, reply_type string, confidence double, "
+            "negotiable boolean, offer_eur double, reply string")).select(*REPLY_OUTPUT)
     return out.withColumnRenamed("id", "log_id").select(*REPLY_OUTPUT)
 
 
 
 
-# --- (spark, folder) wrappers: each run streams the folder's table into a fresh job folder ----
+# --- (spark, folder) wrappers: each run streams the folder's table into its job folder ----
 
 def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
-    from kiezmarkt.session import new_job_folder
+    from kiezmarkt.session import job_folder
 
-    root = new_job_folder(spark, job)
+    root = job_folder(spark, job)
     return f"{root}/sink", f"{root}/checkpoint"
 
 

@@ -55,6 +55,14 @@ def test_positions_agree_away_from_thresholds(spark):
             assert got[k].position == e.position, k
 
 
-def test_sketch_path_agrees_away_from_thresholds(spark, monkeypatch):
-    monkeypatch.setattr(approx, "EXACT_PEERS_BELOW", 500)
-    test_positions_agree_away_from_thresholds(spark)
+def test_one_method_for_small_and_large_categories(spark):
+    """Hand-made prices: a category below the grid's resolution and one above it."""
+    rows = [(i, "klein", 100 * (i + 1)) for i in range(12)] + [(100 + i, "gross", 1 + i % 4001) for i in range(9000)]
+    listings = spark.createDataFrame([(i, c, p, "active", i % 7000, "x") for i, c, p in rows],
+                                     "id long, category string, price_cents long, status string, seller_id long, city string")
+    exact = {r.id: r for r in pricing.peer_price_position(listings).collect()}
+    for r in approx.approx_peer_price_position(listings).collect():
+        allowed = 0 if r.category == "klein" else 0.01 * 4001
+        assert r.peers == exact[r.id].peers and abs(r.median_cents - exact[r.id].median_cents) <= allowed
+    counts = {r.category: r.sellers for r in approx.approx_distinct_sellers(listings).collect()}
+    assert counts["klein"] == 12 and abs(counts["gross"] - 7000) <= 350

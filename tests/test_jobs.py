@@ -5,12 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from kiezmarkt.operators import audit, search
+from kiezmarkt.config import RULES
+from kiezmarkt.operators import audit, replies, search
 from kiezmarkt.plans import jobs
+from kiezmarkt.session import WORK_FOLDER
 from kiezmarkt.sources import schemas, store
 from kiezmarkt.sources.tables import read_table, table_path
+from kiezmarkt.streaming import jobs as streams
 from tests.conftest import assert_same_rows, data_dir
 
 NOW = dt.datetime(2027, 1, 1, 12, 0, 0)
@@ -30,9 +34,9 @@ def test_listing_snapshot_quarantines_and_collapses(spark, scratch):
     assert out.count() == expected_ids == out.select("id").distinct().count()
     assert out.schema == schemas.LISTINGS or [f.dataType for f in out.schema] == \
         [f.dataType for f in schemas.LISTINGS]
-    reasons = sorted(r.reason for r in spark.read.json(f"{scratch}/out/quarantine").collect())
+    reasons = sorted(r.reason for r in spark.read.json(f"{scratch}/out/attempt=*/quarantine").collect())
     assert reasons == ["null_id", "unreadable:price_cents"]
-    back = spark.read.parquet(f"{scratch}/out/snapshot").select(*schemas.LISTINGS.names)
+    back = spark.read.parquet(f"{scratch}/out/attempt=*/snapshot").select(*schemas.LISTINGS.names)
     assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in out.collect()])
     by_status = jobs.load_snapshot(spark, f"{scratch}/raw", f"{scratch}/parts", schemas.LISTINGS,
                                    partition_by=("status",))
@@ -48,7 +52,7 @@ def test_seller_snapshot_quarantines_conflicting_copies(spark, scratch):
     raw.write.parquet(f"{scratch}/raw")
     out = jobs.load_snapshot(spark, f"{scratch}/raw", f"{scratch}/out", schemas.SELLERS)
     assert out.count() == sellers.count() - 1
-    reasons = [r.reason for r in spark.read.json(f"{scratch}/out/quarantine").collect()]
+    reasons = [r.reason for r in spark.read.json(f"{scratch}/out/attempt=*/quarantine").collect()]
     assert reasons == ["conflicting_id"] * 3
 
 
@@ -66,12 +70,12 @@ def test_stored_listings_are_appended_once(spark, scratch):
     assert all(r.created_at == NOW for r in rows)
     again = jobs.store_listings(spark, drafts, base, appends, NOW).collect()
     assert sorted(again) == sorted(rows)
-    table = jobs.listings_table(spark, base, appends)
+    table = jobs.with_appends(spark, base, schemas.LISTINGS, appends)
     assert table.count() == read_table(spark, folder, "listings").count() + len(rows)
     # A later batch that repeats some drafts stores only the new ones.
     more = jobs.store_listings(spark, drafts.orderBy("request_id").limit(5), base, appends, NOW).collect()
     assert sorted(more) == sorted(by_request[:5])
-    assert jobs.listings_table(spark, base, appends).count() == table.count()
+    assert jobs.with_appends(spark, base, schemas.LISTINGS, appends).count() == table.count()
 
 
 def test_replies_are_logged_once(spark, scratch):
@@ -177,3 +181,62 @@ def test_unfinished_batches_are_ignored(spark, scratch):
     assert committed_batches(spark, root) == [first]
     assert append_batch(spark.range(5), root, "k1") == first  # a rerun writes nothing
     assert read_appends(spark, root, None).count() == 3
+
+
+@pytest.fixture()
+def work_folder(spark, scratch):
+    spark.conf.set(WORK_FOLDER, scratch)
+    yield scratch
+    spark.conf.unset(WORK_FOLDER)
+
+
+def test_jobs_store_nothing_twice_in_one_work_folder(spark, work_folder):
+    folder = data_dir("sf0.001")
+    for job, current, base in ((jobs.generate_and_store_listings, jobs.current_listings, "listings"),
+                               (jobs.auto_reply_and_log, jobs.current_reply_log, "reply_log")):
+        before = spark.read.parquet(f"{folder}/{base}.parquet").count()
+        first = sorted(map(str, job(spark, folder).collect()))
+        assert sorted(map(str, job(spark, folder).collect())) == first
+        assert current(spark, folder).count() == before + len(first)
+
+
+def test_streamed_replies_resume_in_one_work_folder(spark, work_folder):
+    first = streams.auto_reply_job(spark, data_dir("sf0.001")).count()
+    assert first > 0 and streams.auto_reply_job(spark, data_dir("sf0.001")).count() == first
+
+
+def test_snapshot_replaces_a_partial_one_and_keeps_a_finished_one(spark, work_folder):
+    partial = f"{work_folder}/listings-snapshot/attempt=0/snapshot"
+    os.makedirs(partial)
+    with open(f"{partial}/part-0.parquet", "w") as left_over:
+        left_over.write("cut off")  # made up: what a stopped write may leave
+    first = jobs.load_listings_snapshot(spark, data_dir("sf0.001"))
+    n = first.count()
+    assert n == first.select("id").distinct().count() > 0
+    assert jobs.load_listings_snapshot(spark, data_dir("sf0.001")).count() == n
+    finished = [a for a in os.listdir(f"{work_folder}/listings-snapshot") if a != "attempt=0"]
+    assert len(finished) == 1
+
+
+def test_snapshot_of_an_empty_table(spark, scratch):
+    spark.createDataFrame([], schemas.LISTINGS).write.parquet(f"{scratch}/empty")
+    out = jobs.load_snapshot(spark, f"{scratch}/empty", f"{scratch}/out", schemas.LISTINGS, partition_by=("status",))
+    assert out.count() == 0 and out.columns == schemas.LISTINGS.names
+
+
+def test_reply_wording(spark):
+    """Made-up messages: the style sets only greeting and closing, and an offer has two decimals."""
+    base = dict(title="Alter Tisch", price_cents=10_000, price_eur=100.0, negotiable=True, offer_eur=92.5, city="Hannover",
+                condition="gut", detected_brand=None)
+    kinds = ["price_negotiation", "availability", "shipping", "condition_inquiry", "details", "custom"]
+    rows = [dict(base, reply_type=k, seller_style=s) for k in kinds for s in ("freundlich", "sachlich", "locker", "?")]
+    schema = ("title string, price_cents long, price_eur double, negotiable boolean, offer_eur double, city string, "
+              "condition string, detected_brand string, reply_type string, seller_style string")
+    found = spark.createDataFrame(rows, schema).withColumn("reply", replies.reply_text()).collect()
+    bodies = {}
+    for r in found:
+        greeting = RULES.greetings.get(r.seller_style, RULES.neutral_greeting)
+        closing = RULES.closings.get(r.seller_style, RULES.neutral_closing)
+        assert r.reply.startswith(greeting) and r.reply.endswith(closing) and "Alter Tisch" in r.reply
+        bodies.setdefault(r.reply_type, set()).add(r.reply[len(greeting):-len(closing)])
+    assert all(len(b) == 1 for b in bodies.values()) and "92.50 €" in bodies["price_negotiation"].pop()

@@ -7,6 +7,7 @@ import re
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from kiezmarkt.operators import pricing, search, sellers
 from kiezmarkt.sources.schemas import LISTINGS, LOOKUPS, SELLERS
@@ -120,7 +121,13 @@ def test_hot_key_split_join_equals_plain_join(spark, how):
     small = spark.createDataFrame([(k, f"v{k}") for k in [1, 7] + list(range(100, 700, 2))], "k long, v string")
     split = split_hot_key_join(big, small, "k", how)
     got = sorted(tuple(r) for r in split.select("rid", "k", "v").collect())
-    assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        hot = split_hot_key_join(big, small, "k", how).select("k", F.spark_partition_id().alias("part"))
+        places = hot.distinct().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(r.k == 1 for r in places) > 3  # the hot key's rows are joined by many tasks
     want = sorted(tuple(r) for r in big.join(small, "k", how).select("rid", "k", "v").collect())
     assert got == want
 
