@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kiezmarkt.operators.common import join_small
+
 UNKNOWN = "und"
 GROUP_SIZES = (2, 3, 4)
 BUCKETS = 1 << 16
@@ -127,9 +129,13 @@ def fit_language_model(labelled: DataFrame, key: str = "doc_id", label: str = "l
     """
     usable = labelled.select(F.col(key).alias("k"), F.col(label).alias("label"), F.col(text).alias("text")).filter(
         F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    # A share of each language's rows by hashed key, somewhat more than needed, then the first of those.
+    sizes = usable.groupBy("label").agg(F.count("*").alias("n"))
+    likely = F.pmod(F.xxhash64("k"), F.lit(1_000_000)) * F.col("n") <= 1_500_000 * per_language
     order = Window.partitionBy("label").orderBy(F.xxhash64("k"), "k")
-    chosen = (usable.select("k", "label").withColumn("_n", F.row_number().over(order))
-              .filter(F.col("_n") <= per_language).select("k", "label").distinct())
+    chosen = (join_small(usable.select("k", "label"), sizes, on="label").filter(likely)
+              .withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_language)
+              .select("k", "label").distinct())
     bags = _bags(usable.join(F.broadcast(chosen), on=["k", "label"], how="left_semi").select("label", "text"))
     bags.sort(key=lambda b: (b[0], b[1].tobytes(), b[2].tobytes()))
     languages = sorted({b[0] for b in bags})
