@@ -9,7 +9,7 @@ from kiezmarkt.config import AUDIT_CONDITION_LABELS, RULES, RuleConfig
 from kiezmarkt.functions.text import blank_to_null
 from kiezmarkt.operators.common import distinct_listings, with_existing_seller
 from kiezmarkt.operators.pricing import PEER_COLUMNS, peer_positions
-from kiezmarkt.session import checkpointed
+from kiezmarkt.session import stored
 
 FINDING = "struct<ord:int,rule:string,boost:double,detail:string>"
 
@@ -35,16 +35,23 @@ def _finding(ord_: int, when: Column, detail: Column) -> Column:
                            F.lit(boost).alias("boost"), detail.alias("detail")))
 
 
+def with_text_facts(listings: DataFrame) -> DataFrame:
+    """The listings with the two facts the rules need of a description in place of its text."""
+    text = F.coalesce(F.col("description"), F.lit(""))
+    names_delivery = F.lower(text).contains("versand") | F.lower(text).contains("abholung")
+    return (listings.withColumns({"description_chars": F.length(text), "names_delivery": names_delivery})
+            .drop("description"))
+
+
 def finding_columns(rules: RuleConfig = RULES, with_price: bool = True) -> list[Column]:
     """One optional finding struct per rule, over listing columns.
 
-    Expects title, description, detected_brand, condition, tags, images_count and, for the
-    price rules, position and deviation_pct.
+    Expects title, the facts of ``with_text_facts``, detected_brand, condition, tags,
+    images_count and, for the price rules, position and deviation_pct.
     """
     title = F.coalesce(F.col("title"), F.lit(""))
     ltitle = F.lower(title)
-    desc = F.coalesce(F.col("description"), F.lit(""))
-    ldesc = F.lower(desc)
+    chars = F.col("description_chars")
     brand = blank_to_null(F.col("detected_brand"))
     cond = F.col("condition")
     label = F.lit(None).cast("string")
@@ -59,10 +66,10 @@ def finding_columns(rules: RuleConfig = RULES, with_price: bool = True) -> list[
                  F.concat(F.lit("Marke '"), brand, F.lit("' fehlt im Titel."))),
         _finding(3, label.isNotNull() & ~ltitle.contains(cond) & ~ltitle.contains(label),
                  F.concat(F.lit("Zustand '"), cond, F.lit("' wird im Titel nicht genannt."))),
-        _finding(4, F.length(desc) < rules.min_description_chars,
+        _finding(4, chars < rules.min_description_chars,
                  F.format_string("Beschreibung hat %d Zeichen; mindestens %d empfohlen.",
-                                 F.length(desc), F.lit(rules.min_description_chars))),
-        _finding(5, ~ldesc.contains("versand") & ~ldesc.contains("abholung"),
+                                 chars, F.lit(rules.min_description_chars))),
+        _finding(5, ~F.col("names_delivery"),
                  F.lit("Beschreibung nennt weder Versand noch Abholung.")),
     ]
     if with_price:
@@ -88,34 +95,27 @@ def findings_array(rules: RuleConfig = RULES, with_price: bool = True) -> Column
     return F.array_compact(F.array(*finding_columns(rules, with_price)).cast(f"array<{FINDING}>"))
 
 
-AUDIT_COLUMNS = ["seller_id", "title", "description", "category", "subcategory", "condition",
-                 "detected_brand", "tags", "images_count", "listing_quality_score"]
+AUDIT_COLUMNS = ["seller_id", "title", "description_chars", "names_delivery", "category", "subcategory", "condition",
+                 "detected_brand", "tags", "images_count", "listing_quality_score", "price_cents", "status"]
 
 
 def audited_listings(listings: DataFrame, sellers: DataFrame, ids: DataFrame | None = None,
                      rules: RuleConfig = RULES, with_price: bool = True) -> DataFrame:
     """Distinct listings that have a seller, each with its findings array.
 
-    With ``with_price`` the peer price position is joined in by id; the score-only path
-    skips it, since price findings carry no boost.
+    Descriptions are reduced to facts before anything is shuffled. With ``with_price`` each row is
+    compared with all active listings of its category, also when only some ``ids`` are audited;
+    the score-only path skips that, since price findings carry no boost.
     """
-    if ids is None and with_price:
-        # One de-duplicated pass, checkpointed, feeds both the audit rows and the peer prices.
-        everything = checkpointed(distinct_listings(listings, *AUDIT_COLUMNS, "price_cents", "status"))
-        rows = with_existing_seller(everything, sellers)
-        peers = everything.select("id", *PEER_COLUMNS)
-    elif ids is None:
-        everything = distinct_listings(listings, *AUDIT_COLUMNS, "price_cents", "status")
-        rows = with_existing_seller(everything, sellers)
-        peers = everything.select("id", *PEER_COLUMNS)
-    else:
+    facts = with_text_facts(listings)
+    if ids is not None:
         wanted = ids.select(F.col("listing_id").alias("id")).dropDuplicates(["id"])
-        rows = with_existing_seller(
-            distinct_listings(listings.join(wanted, on="id", how="left_semi"), *AUDIT_COLUMNS), sellers)
-        peers = distinct_listings(listings, *PEER_COLUMNS)
+        facts = facts.join(wanted, on="id", how="left_semi")
+    everything = stored(distinct_listings(facts, *AUDIT_COLUMNS), "audited")
+    rows = with_existing_seller(everything, sellers)
     if with_price:
-        pos = peer_positions(peers).select("id", "position", "deviation_pct")
-        rows = rows.join(pos, on="id", how="left")
+        market = everything if ids is None else distinct_listings(listings, *PEER_COLUMNS)
+        rows = peer_positions(rows, market)
     return rows.withColumn("findings", findings_array(rules, with_price))
 
 
@@ -169,21 +169,29 @@ def listing_quality_overview(listings: DataFrame, sellers: DataFrame,
             .agg(F.count("*").alias("findings"), F.avg("gain").alias("mean_gain")))
 
 
-def fixes_for_score(listings: DataFrame, sellers: DataFrame, rules: RuleConfig = RULES) -> DataFrame:
-    """Rows that get a fix: id, new title, tags and truncated potential score.
+def fixed_listings(listings: DataFrame, sellers: DataFrame, ids: DataFrame | None = None,
+                   rules: RuleConfig = RULES, with_price: bool = True) -> DataFrame:
+    """Per audited listing: findings, scores, whether a fix applies, and its values afterwards.
 
-    Price findings carry no boost and no fix, so this path skips the peer price job.
+    Title, tags and listing_quality_score are the fixed ones where ``changed`` is true (the
+    potential score, truncated) and the stored ones elsewhere.
     """
-    rows = audited_listings(listings, sellers, None, rules, with_price=False)
-    fixed = rows.select("id", "title", "tags", *_fix_columns(rules))
-    has_fix = F.col("new_title").isNotNull() | F.col("new_tags").isNotNull()
-    return fixed.filter(has_fix).select(
-        "id", F.coalesce("new_title", "title").alias("title"),
-        F.coalesce("new_tags", "tags").alias("tags"),
-        F.col("potential_score").cast("int").alias("listing_quality_score"))
+    rows = audited_listings(listings, sellers, ids, rules, with_price)
+    changed = F.col("new_title").isNotNull() | F.col("new_tags").isNotNull()
+    score = F.when(changed, F.col("potential_score").cast("int")).otherwise(F.col("listing_quality_score"))
+    return (rows.select("id", "title", "tags", "listing_quality_score", *_fix_columns(rules))
+            .select("id", F.col("findings_count").alias("findings"), "current_score", "potential_score",
+                    changed.alias("changed"), F.coalesce("new_title", "title").alias("title"),
+                    F.coalesce("new_tags", "tags").alias("tags"), score.alias("listing_quality_score")))
+
+
+def fixes_for_score(listings: DataFrame, sellers: DataFrame, rules: RuleConfig = RULES) -> DataFrame:
+    """Listings that get a fix, with their new title, tags and score."""
+    return (fixed_listings(listings, sellers, None, rules, with_price=False).filter("changed")
+            .select("id", "title", "tags", "listing_quality_score"))
 
 
 def generated_listing_audit(generated: DataFrame, rules: RuleConfig = RULES) -> DataFrame:
     """Text-rule findings of generated listing rows, before they are stored."""
-    rows = generated.withColumn("findings", findings_array(rules, with_price=False))
+    rows = with_text_facts(generated).withColumn("findings", findings_array(rules, with_price=False))
     return rows.select("request_id", F.inline("findings")).drop("detail")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from kiezmarkt.config import RULES
 from kiezmarkt.functions.text import brand_of, joined_text
-from kiezmarkt.operators.common import (active_listings, distinct_listings, rank_rows,
-                                        top_k_per_group, with_existing_seller)
+from kiezmarkt.operators.common import (active_listings, chosen_listings, distinct_listings,
+                                        rank_rows, split_hot_key_join, top_k_per_group,
+                                        with_existing_seller)
 
 
 def subcategory_counts(listings: DataFrame) -> DataFrame:
@@ -71,21 +72,23 @@ def marketplace_totals(listings: DataFrame) -> DataFrame:
 
 def newest_listings(listings: DataFrame, sellers: DataFrame, k: int = 5) -> DataFrame:
     """The k newest active listings whose seller exists, with the seller's username."""
-    cand = with_existing_seller(
-        active_listings(listings, "seller_id", "title", "price_cents", "category", "condition",
-                        "listing_quality_score", "created_at"), sellers)
+    cand = with_existing_seller(active_listings(listings, "seller_id", "created_at"), sellers)
     top = rank_rows(cand, [F.col("created_at").desc_nulls_first(), F.col("id").asc()], k)
+    rows = chosen_listings(listings, top.select("id", "rank"), "seller_id", "title", "price_cents", "category",
+                           "condition", "listing_quality_score")
     names = sellers.select(F.col("id").alias("seller_id"), "username")
-    return (top.join(names, on="seller_id", how="left")
+    return (names.join(F.broadcast(rows), on="seller_id")
             .select("rank", "id", "title", "price_cents", "category", "condition",
                     "listing_quality_score", "username"))
 
 
 def top_quality_listings(listings: DataFrame, k: int = 5) -> DataFrame:
     """The k best-scored active listings, unscored first, with or without a seller."""
-    cand = active_listings(listings, "title", "price_cents", "listing_quality_score", "category")
+    cand = active_listings(listings, "listing_quality_score")
     top = rank_rows(cand, [F.col("listing_quality_score").desc_nulls_first(), F.col("id").asc()], k)
-    return top.select("rank", "id", "title", "price_cents", "listing_quality_score", "category")
+    rows = chosen_listings(listings, top.select("id", "rank"), "title", "price_cents", "listing_quality_score",
+                           "category")
+    return rows.select("rank", "id", "title", "price_cents", "listing_quality_score", "category")
 
 
 def active_counts_per_seller(listings: DataFrame) -> DataFrame:
@@ -144,7 +147,7 @@ def orphan_listings(listings: DataFrame, sellers: DataFrame) -> DataFrame:
     """Listings of any status whose seller is null or unknown, with the reason."""
     cand = distinct_listings(listings, "seller_id", "status")
     known = sellers.select(F.col("id").alias("seller_id")).dropDuplicates(["seller_id"])
-    orphans = cand.join(known, on="seller_id", how="left_anti")
+    orphans = split_hot_key_join(cand, known, "seller_id", how="left_anti")
     return orphans.select("id", "seller_id", "status",
                           F.when(F.col("seller_id").isNull(), "null_seller")
                           .otherwise("unknown_seller").alias("reason"))

@@ -58,6 +58,34 @@ def rank_rows(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank"
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
+def numbered(df: DataFrame, order: list[Column], position_col: str = "position") -> DataFrame:
+    """All rows with their positions 1, 2, ... in ``order``, sorted by many tasks at once.
+
+    The rows are range-partitioned in that order and each partition numbers its own; a table of
+    partition sizes, one row per partition, turns local numbers into positions.
+    """
+    # monotonically_increasing_id holds the partition in its upper 31 bits, the row in the rest.
+    rows = checkpointed(df.orderBy(*order).withColumn("_row", F.monotonically_increasing_id())
+                        .withColumn("_part", F.shiftright("_row", 33)))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy("_part").agg(F.count("*").alias("_n"))
+              .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    local = F.col("_row") - F.shiftleft("_part", 33)
+    return (rows.join(F.broadcast(starts), on="_part")
+            .withColumn(position_col, (F.col("_start") + local + 1).cast("long"))
+            .drop("_part", "_row", "_start"))
+
+
+def chosen_listings(listings: DataFrame, chosen: DataFrame, *columns: str) -> DataFrame:
+    """``chosen``, one row per id and a page of them at most, with further columns of the listings.
+
+    Ranking moves ids and sort keys alone; titles and other wide columns are read here, for the
+    few listings that were chosen.
+    """
+    rows = listings.select("id", *columns).join(F.broadcast(chosen), on="id")
+    return rows.dropDuplicates()
+
+
 def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of every group with ranks 1..k.

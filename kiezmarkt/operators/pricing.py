@@ -15,7 +15,7 @@ from kiezmarkt.config import CONDITION_PRICE_FACTORS, CONDITIONS, RULES
 from kiezmarkt.functions.stats import interpolated, values_at_ranks
 from kiezmarkt.functions.text import blank_to_null, like_pattern
 from kiezmarkt.operators.common import active_listings, distinct_listings, join_small
-from kiezmarkt.session import checkpointed
+from kiezmarkt.session import checkpointed, stored
 
 
 def _listing_histogram(listings: DataFrame) -> DataFrame:
@@ -167,10 +167,11 @@ def _category_order_stats(rows: DataFrame) -> DataFrame:
     middle, so each category keeps a map from those ranks to prices.
     """
     active = rows.filter((F.col("status") == "active") & F.col("category").isNotNull())
-    counts = active.groupBy("category").agg(F.count("*").alias("n"),
-                                            F.count("price_cents").alias("m"))
-    hist = (active.filter(F.col("price_cents").isNotNull())
-            .groupBy("category", "price_cents").agg(F.count("*").alias("cnt")))
+    every = checkpointed(active.groupBy("category", "price_cents").agg(F.count("*").alias("cnt")))
+    priced = F.col("price_cents").isNotNull()
+    counts = every.groupBy("category").agg(F.sum("cnt").alias("n"),
+                                           F.sum(F.when(priced, F.col("cnt")).otherwise(0)).alias("m"))
+    hist = every.filter(priced)
     m = F.col("m")
     wanted = F.array_distinct(F.array(F.floor((m - 2) / 2), F.floor((m - 2) / 2) + 1,
                                       F.floor((m - 1) / 2), F.floor((m - 1) / 2) + 1,
@@ -186,16 +187,19 @@ def _category_order_stats(rows: DataFrame) -> DataFrame:
 PEER_COLUMNS = ("category", "price_cents", "status")
 
 
-def peer_positions(rows: DataFrame) -> DataFrame:
-    """Peer price positions of distinct listing rows (id, category, price_cents, status).
+def peer_positions(rows: DataFrame, market: DataFrame | None = None) -> DataFrame:
+    """Distinct listing rows with peers, median_cents, deviation_pct and position added.
+
+    ``rows`` hold id, category, price_cents, status and whatever else the caller needs. Their
+    peers are the distinct listings of ``market``; by default the rows themselves.
 
     Leave-one-out medians come from rank arithmetic on a per-category table of middle prices;
     that table has one row per category and is broadcast after a size check, so the listings
-    are never shuffled by category. The narrow distinct rows are checkpointed once, so the
-    statistics and the join read them without de-duplicating the listings twice.
+    are never shuffled by category and nothing is joined back by id.
     """
-    rows = checkpointed(rows.select("id", *PEER_COLUMNS))
-    info = _category_order_stats(rows)
+    if market is None:
+        rows = market = stored(rows, "peer-prices")
+    info = _category_order_stats(market)
     j = join_small(rows, info, on="category", how="left")
     is_peer = F.coalesce(F.col("status") == "active", F.lit(False))
     x = F.col("price_cents")
@@ -219,7 +223,7 @@ def peer_positions(rows: DataFrame) -> DataFrame:
         .when(is_peer & x.isNotNull(), loo).otherwise(full)
     peers = F.when(F.col("category").isNull(), F.lit(0)) \
         .otherwise(F.coalesce(F.col("n"), F.lit(0)) - F.when(is_peer, 1).otherwise(0))
-    out = j.select("id", "category", "price_cents", peers.cast("long").alias("peers"),
+    out = j.select(*rows.columns, peers.cast("long").alias("peers"),
                    median.cast("double").alias("median_cents"))
     med = F.col("median_cents")
     dev = F.when((F.col("peers") >= RULES.min_peers) & med.isNotNull() & x.isNotNull(),
@@ -233,7 +237,7 @@ def peer_positions(rows: DataFrame) -> DataFrame:
 
 def peer_price_position(listings: DataFrame) -> DataFrame:
     """Each listing's price against the median of the other active listings of its category."""
-    return peer_positions(distinct_listings(listings, *PEER_COLUMNS))
+    return peer_positions(distinct_listings(listings, *PEER_COLUMNS)).drop("status")
 
 
 def category_price_percentiles(listings: DataFrame,
@@ -253,14 +257,11 @@ def category_price_percentiles(listings: DataFrame,
 
 def seller_market_summary(listings: DataFrame, sellers: DataFrame) -> DataFrame:
     """Per seller: active listings, median and total price, categories and overpriced share."""
-    rows = distinct_listings(listings, "seller_id", *PEER_COLUMNS)
+    rows = peer_positions(distinct_listings(listings, "seller_id", *PEER_COLUMNS))
     active = rows.filter((F.col("status") == "active") & F.col("seller_id").isNotNull())
-    position = (peer_positions(rows.select("id", *PEER_COLUMNS))
-                .filter(F.col("position") == "over").select("id"))
-    flagged = active.join(position.withColumn("_over", F.lit(1)), on="id", how="left")
-    per_price = (flagged.groupBy("seller_id", "price_cents")
-                 .agg(F.count("*").alias("cnt"), F.count("_over").alias("over")))
-    per_cat = flagged.groupBy("seller_id").agg(F.count_distinct("category").alias("categories"))
+    per_price = (active.groupBy("seller_id", "price_cents")
+                 .agg(F.count("*").alias("cnt"), F.count_if(F.col("position") == "over").alias("over")))
+    per_cat = active.groupBy("seller_id").agg(F.count_distinct("category").alias("categories"))
     summary = (per_price.groupBy("seller_id")
                .agg(F.sum("cnt").alias("active_listings"),
                     interpolated("price_cents", 0.5).alias("median_price_cents"),

@@ -7,34 +7,35 @@ from pyspark.sql import functions as F
 
 from kiezmarkt.config import INTENT_CONFIDENCE, RULES, RuleConfig
 from kiezmarkt.functions.text import intent_of, lower_text
-from kiezmarkt.operators.common import (active_listings, distinct_listings, distinct_requests,
-                                        split_hot_key_join)
+from kiezmarkt.operators.common import (active_listings, chosen_listings, distinct_listings,
+                                        distinct_requests, rank_rows, split_hot_key_join)
 
 CONTEXT_COLUMNS = ["title", "price_cents", "condition", "city", "description", "category",
                    "detected_brand", "tags"]
 
 
-def _answerable(listings: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Active listings whose seller exists, with the seller's name."""
-    names = sellers.select(F.col("id").alias("seller_id"), F.col("username").alias("seller_name"))
-    return (split_hot_key_join(active_listings(listings, "seller_id", *CONTEXT_COLUMNS), names,
-                               "seller_id", how="inner")
-            .drop("seller_id").withColumnRenamed("id", "listing_id"))
+# What a reply's wording depends on.
+REPLY_COLUMNS = ["title", "price_cents", "condition", "city", "detected_brand"]
 
 
-def message_context(messages: DataFrame, listings: DataFrame, sellers: DataFrame) -> DataFrame:
+def message_context(messages: DataFrame, listings: DataFrame, sellers: DataFrame,
+                    columns: list[str] = CONTEXT_COLUMNS) -> DataFrame:
     """Each distinct message with its active listing and seller name, or found = false.
 
-    One listing may draw a large share of all messages; such hot listings are split off and
-    joined by broadcasting their few context rows, the rest by an ordinary shuffle join.
+    Only listings that a message names are joined to sellers, with the ``columns`` asked for.
+    One listing may draw a large share of all messages; such messages are dealt to many tasks.
     """
     msgs = distinct_requests(messages).select("request_id", "listing_id", "buyer_message",
                                               "seller_style", "min_price_eur")
-    ctx = _answerable(listings, sellers).withColumn("found", F.lit(True))
+    wanted = messages.select(F.col("listing_id").alias("id")).dropDuplicates()
+    asked = active_listings(listings.filter(F.col("status") == "active").select("id", "seller_id", "status", *columns)
+                            .join(wanted, on="id", how="left_semi"), "seller_id", *columns)
+    names = sellers.select(F.col("id").alias("seller_id"), F.col("username").alias("seller_name"))
+    ctx = (split_hot_key_join(asked, names, "seller_id").drop("seller_id")
+           .withColumnRenamed("id", "listing_id").withColumn("found", F.lit(True)))
     out = split_hot_key_join(msgs, ctx, "listing_id", how="left")
     return out.select("request_id", "listing_id", "buyer_message", "seller_style", "min_price_eur",
-                      F.coalesce("found", F.lit(False)).alias("found"), *CONTEXT_COLUMNS,
-                      "seller_name")
+                      F.coalesce("found", F.lit(False)).alias("found"), *columns, "seller_name")
 
 
 def classify_intent(messages: DataFrame) -> DataFrame:
@@ -113,9 +114,12 @@ def confidence_of(rules: RuleConfig = RULES) -> Column:
 
 
 def draft_replies(messages: DataFrame, listings: DataFrame, sellers: DataFrame,
-                  rules: RuleConfig = RULES) -> DataFrame:
-    """A styled reply with type and confidence for every message about an active listing."""
-    ctx = message_context(messages, listings, sellers).filter("found")
+                  rules: RuleConfig = RULES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """A styled reply with type and confidence for every message about an active listing.
+
+    ``keep`` names further listing columns to return.
+    """
+    ctx = message_context(messages, listings, sellers, [*REPLY_COLUMNS, *keep]).filter("found")
     typed = (ctx.withColumn("_text", lower_text(F.col("buyer_message")))
              .withColumn("reply_type", intent_of("_text")).drop("_text"))
     price_eur, negotiable, offer = offer_columns(rules)
@@ -125,7 +129,7 @@ def draft_replies(messages: DataFrame, listings: DataFrame, sellers: DataFrame,
                           F.when(is_price, offer).alias("offer_eur"))
     return staged.select("request_id", "listing_id", "reply_type",
                          confidence_of(rules).alias("confidence"), "negotiable", "offer_eur",
-                         reply_text(rules).alias("reply"), "buyer_message")
+                         reply_text(rules).alias("reply"), "buyer_message", *keep)
 
 
 def unanswered_messages(messages: DataFrame, listings: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -136,7 +140,7 @@ def unanswered_messages(messages: DataFrame, listings: DataFrame, sellers: DataF
             .select(F.col("id").alias("listing_id"), "status", "seller_id",
                     F.lit(True).alias("_listed")))
     known = sellers.select(F.col("id").alias("seller_id"), F.lit(True).alias("_seller"))
-    out = msgs.join(rows.join(known, on="seller_id", how="left"), on="listing_id", how="left")
+    out = split_hot_key_join(msgs, split_hot_key_join(rows, known, "seller_id", how="left"), "listing_id", how="left")
     reason = (F.when(F.col("_listed").isNull(), "no_listing")
               .when(F.coalesce(F.col("status"), F.lit("")) != "active", "inactive")
               .when(F.col("_seller").isNull(), "no_seller"))
@@ -148,9 +152,7 @@ def unanswered_messages(messages: DataFrame, listings: DataFrame, sellers: DataF
 def reply_intent_mix(messages: DataFrame, listings: DataFrame, sellers: DataFrame,
                      rules: RuleConfig = RULES) -> DataFrame:
     """Per (listing category, reply type): messages, negotiable ones and mean confidence."""
-    replies = draft_replies(messages, listings, sellers, rules)
-    cats = (active_listings(listings, "category").withColumnRenamed("id", "listing_id"))
-    return (replies.join(cats, on="listing_id", how="left")
+    return (draft_replies(messages, listings, sellers, rules, keep=("category",))
             .groupBy("category", "reply_type")
             .agg(F.count("*").alias("messages"), F.count_if("negotiable").alias("negotiable"),
                  F.avg("confidence").alias("mean_confidence")))
@@ -162,14 +164,13 @@ def listing_message_load(messages: DataFrame, listings: DataFrame, k: int = 20)
     Counting is a partial aggregation per listing, so a listing drawing a tenth of all
     messages is reduced map-side before its shuffle.
     """
-    from kiezmarkt.operators.common import rank_rows
-
     msgs = distinct_requests(messages).select("request_id", "listing_id", "sent_at")
     load = (msgs.groupBy("listing_id")
             .agg(F.count("*").alias("messages"),
                  F.count_distinct(F.to_date("sent_at")).alias("active_days")))
     top = rank_rows(load, [F.col("messages").desc(), F.col("listing_id").asc()], k)
-    status = distinct_listings(listings, "status").withColumnRenamed("id", "listing_id")
+    status = (chosen_listings(listings, top.select(F.col("listing_id").alias("id")), "status")
+              .withColumnRenamed("id", "listing_id"))
     return (top.join(status, on="listing_id", how="left")
             .select(F.col("rank").cast("int").alias("rank"), "listing_id", "messages", "active_days",
                     "status"))

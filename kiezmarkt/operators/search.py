@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiezmarkt.config import CONDITIONS, RULES, SORT_ORDERS
 from kiezmarkt.functions.text import like_pattern
-from kiezmarkt.operators.common import active_listings, split_hot_key_join
-from kiezmarkt.session import checkpointed
+from kiezmarkt.operators.common import (active_listings, chosen_listings, numbered, rank_rows,
+                                        with_existing_seller)
 
 
 @dataclass(frozen=True)
@@ -110,15 +110,14 @@ def _check_page(limit: int, offset: int) -> None:
         raise ValueError("offset must not be negative")
 
 
+# What ranking a search result needs of each match.
+RANK_COLUMNS = ["id", "seller_id", "price_cents", "created_at", "listing_quality_score"]
+
+
 def search_candidates(listings: DataFrame, sellers: DataFrame,
                       args: SearchArgs = SearchArgs()) -> DataFrame:
-    """Matching listings joined to their existing seller, with the page columns."""
-    cols = PAGE_COLUMNS + ["seller_id", "price_cents"]
-    found = filter_listings(listings, args, cols)
-    seller = sellers.select(F.col("id").alias("seller_id"), F.col("username").alias("seller_name"),
-                            F.col("trust_score").alias("seller_trust"))
-    return (split_hot_key_join(found, seller, "seller_id", how="inner")
-            .withColumn("price_eur", F.col("price_cents") / F.lit(100.0)))
+    """Matching listings whose seller exists, with their sort keys alone."""
+    return with_existing_seller(filter_listings(listings, args, RANK_COLUMNS), sellers)
 
 
 def search_listings(listings: DataFrame, sellers: DataFrame, args: SearchArgs = SearchArgs(),
@@ -126,16 +125,24 @@ def search_listings(listings: DataFrame, sellers: DataFrame, args: SearchArgs =
                     offset: int = 0) -> DataFrame:
     """One page of the sorted search result, with 1-based positions over all candidates.
 
-    The page is a top-(offset + limit) sort: each partition keeps that many rows before the
-    merge, so no full sort of the candidates is needed.
+    The first page is a top-k; a later one is cut out of the numbered candidates, so a deep
+    offset gathers nothing in one task. Titles and seller profiles are fetched for the page only.
     """
     _check_page(limit, offset)
     order = sort_order(sort_by)
     cand = search_candidates(listings, sellers, args)
-    top = cand.orderBy(*order).limit(offset + limit)
-    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return (numbered.filter(F.col("position") > offset)
-            .select("position", *PAGE_COLUMNS, "seller_name", "seller_trust", "price_eur"))
+    if offset:
+        page = numbered(cand, order).filter(F.col("position").between(offset + 1, offset + limit))
+    else:
+        page = rank_rows(cand, order, limit, "position")
+    page = page.select("id", F.col("position").cast("long").alias("position"))
+    rows = chosen_listings(listings, page, *PAGE_COLUMNS[1:], "seller_id", "price_cents")
+    seller = sellers.select(F.col("id").alias("seller_id"), F.col("username").alias("seller_name"),
+                            F.col("trust_score").alias("seller_trust"))
+    return (seller.join(F.broadcast(rows), on="seller_id")
+            .select("position", *PAGE_COLUMNS, "seller_name", "seller_trust",
+                    (F.col("price_cents") / F.lit(100.0)).alias("price_eur"))
+            .orderBy("position"))
 
 
 def search_page_info(listings: DataFrame, sellers: DataFrame, args: SearchArgs = SearchArgs(),
@@ -143,14 +150,17 @@ def search_page_info(listings: DataFrame, sellers: DataFrame, args: SearchArgs =
     """One row: total (before the seller join), page size, offset, has_more, next_offset.
 
     The page size follows from the candidate count alone: ``min(limit, max(0, n - offset))``,
-    so no page is materialised; both counts come from one aggregation over the matches,
-    each flagged with whether its seller exists.
+    so no page is materialised. Matches are counted per seller before the sellers are joined,
+    so a seller with very many listings is one row there.
     """
     _check_page(limit, offset)
-    found = filter_listings(listings, args, ["id", "seller_id"])
+    found = (filter_listings(listings, args, ["id", "seller_id"])
+             .groupBy("seller_id").agg(F.count("*").alias("n")))
     known = sellers.select(F.col("id").alias("seller_id"), F.lit(True).alias("_seller"))
+    owned = F.when(F.col("_seller"), F.col("n"))
     counts = (found.join(known, on="seller_id", how="left")
-              .agg(F.count("*").alias("total"), F.count("_seller").alias("candidates")))
+              .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
+                   F.coalesce(F.sum(owned), F.lit(0)).alias("candidates")))
     count = F.least(F.lit(limit).cast("long"),
                     F.greatest(F.lit(0).cast("long"), F.col("candidates") - F.lit(offset)))
     out = counts.select("total", count.alias("count"), F.lit(offset).cast("long").alias("offset"))
@@ -163,26 +173,11 @@ def all_pages(listings: DataFrame, sellers: DataFrame, args: SearchArgs = Search
               sort_by: str = "newest", limit: int = RULES.default_page_limit) -> DataFrame:
     """Every page of a search at once: each candidate with its page number and position.
 
-    Paging one page after another would run one top-k job per page. Instead the candidates are
-    range-partitioned in sort order, each partition numbers its rows locally, and a tiny table
-    of per-partition counts turns local numbers into global positions.
+    Paging one page after another would run one job per page; numbering the whole sorted
+    result gives them all.
     """
     _check_page(limit, 0)
-    order = sort_order(sort_by)
-    cols = ["id", "price_eur", "created_at", "listing_quality_score", "price_cents"]
-    sorted_cand = (search_candidates(listings, sellers, args).select(*cols)
-                   .orderBy(*order)
-                   .withColumn("_part", F.spark_partition_id())
-                   .withColumn("_row", F.monotonically_increasing_id()))
-    # monotonically_increasing_id puts the partition index in the upper 31 bits.
-    sorted_cand = checkpointed(sorted_cand.withColumn(
-        "_local", F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)))
-    counts = sorted_cand.groupBy("_part").agg(F.count("*").alias("_n"))
-    starts = counts.withColumn(
-        "_start", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-    starts = starts.select("_part", F.coalesce("_start", F.lit(0)).alias("_start"))
-    position = (F.col("_start") + F.col("_local") + F.lit(1)).cast("long")
-    return (sorted_cand.join(F.broadcast(starts), on="_part")
-            .select(((position - 1) / limit + 1).cast("int").alias("page"),
-                    position.alias("position"), "id", "price_eur", "created_at",
-                    "listing_quality_score"))
+    rows = numbered(search_candidates(listings, sellers, args), sort_order(sort_by))
+    return rows.select((F.floor((F.col("position") - 1) / limit) + 1).cast("int").alias("page"), "position", "id",
+                       (F.col("price_cents") / F.lit(100.0)).alias("price_eur"), "created_at",
+                       "listing_quality_score")

@@ -225,7 +225,8 @@ def classify_intent(spark: SparkSession, folder: str) -> DataFrame:
 
 def counter_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Counter-offer decision for each message about an active listing."""
-    return replies.counter_offers(replies.message_context(*_t(spark, folder, "messages", "listings", "sellers")))
+    return replies.counter_offers(
+        replies.message_context(*_t(spark, folder, "messages", "listings", "sellers"), columns=["price_cents"]))
 
 
 def draft_replies(spark: SparkSession, folder: str) -> DataFrame:
