@@ -8,13 +8,14 @@ Written results are read back, so what a job returns is exactly what it stored.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiezmarkt.operators import audit, classify, generate, replies, search
-from kiezmarkt.operators.common import distinct_listings, distinct_requests
-from kiezmarkt.session import job_folder, new_job_folder
+from kiezmarkt.operators.common import distinct_listings, distinct_requests, split_hot_key_join
+from kiezmarkt.session import job_folder, new_job_folder, stored, work_folder
 from kiezmarkt.sources import schemas, store
 from kiezmarkt.sources.tables import conform, read_table, table_path
 
@@ -88,10 +89,23 @@ def with_appends(spark: SparkSession, base: str, schema, *append_roots: str) ->
     return table
 
 
+def listings_in(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """The listings as the jobs that ran in the work folder left them.
+
+    These are the latest day's fixed snapshot, if there is one, and every listing stored since.
+    """
+    table = with_appends(spark, table_path(folder, "listings"), schemas.LISTINGS, f"{work}/listing-appends")
+    days = [store.finished_snapshot(spark, d) for d in store.subfolders(spark, f"{work}/fixed-days", "day=")]
+    done = [d for d in days if d is not None]
+    if not done:
+        return table
+    fixed = spark.read.schema(schemas.LISTINGS).parquet(done[-1])
+    return fixed.unionByName(table.join(fixed.select("id"), on="id", how="left_anti").select(*schemas.LISTINGS.names))
+
+
 def current_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """The listings with those that earlier runs in the same work folder stored."""
-    return with_appends(spark, table_path(folder, "listings"), schemas.LISTINGS,
-                        job_folder(spark, "listing-appends"), job_folder(spark, "photo-appends"))
+    """The listings with what earlier runs in the session's work folder stored and fixed."""
+    return listings_in(spark, folder, work_folder(spark, "listings"))
 
 
 def current_reply_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,13 +133,13 @@ def store_listings(spark: SparkSession, drafts: DataFrame, base: str, append_roo
         top = table.agg(F.max("id")).collect()[0][0] or 0
         rows = generate.generate_listings(todo, table)
         rows = store.sequential_ids(rows, "request_id", int(top))
-        stored = rows.select(*[F.col(c) for c in schemas.LISTINGS.names if c not in ("id", "created_at")],
+        appended = rows.select(*[F.col(c) for c in schemas.LISTINGS.names if c not in ("id", "created_at")],
                              "id", _wall_clock(now).alias("created_at"),
                              F.col("request_id").alias("source_request_id"))
-        store.append_batch(stored.select(*schemas.LISTINGS.names, "source_request_id"), append_root, key)
-    stored = store.read_appends(spark, append_root, schemas.LISTINGS)
+        store.append_batch(appended.select(*schemas.LISTINGS.names, "source_request_id"), append_root, key)
+    kept = store.read_appends(spark, append_root, schemas.LISTINGS)
     mine = drafts.select(F.col("request_id").alias("source_request_id")).dropDuplicates()
-    return (stored.join(mine, "source_request_id", "left_semi")
+    return (kept.join(mine, "source_request_id", "left_semi")
             .withColumnRenamed("source_request_id", "request_id").select(*LISTING_OUTPUT))
 
 
@@ -157,9 +171,9 @@ def answer_and_log(spark: SparkSession, messages: DataFrame, listings: DataFrame
                                _wall_clock(now).alias("created_at"),
                                "request_id", "negotiable", "offer_eur")
         store.append_batch(rows, append_root, key)
-    stored = store.read_appends(spark, append_root, schemas.REPLY_LOG)
+    kept = store.read_appends(spark, append_root, schemas.REPLY_LOG)
     mine = messages.select("request_id").dropDuplicates()
-    return (stored.join(mine, "request_id", "left_semi")
+    return (kept.join(mine, "request_id", "left_semi")
             .withColumnRenamed("id", "log_id").select(*REPLY_OUTPUT))
 
 
@@ -179,11 +193,51 @@ def apply_fixes(listings: DataFrame, fixes: DataFrame) -> DataFrame:
 
 def optimize_and_apply(listings: DataFrame, sellers: DataFrame, out_folder: str) -> tuple[DataFrame, str]:
     """Compute fixes, write the new full snapshot to a new folder, return (fixes, snapshot path)."""
-    fixes = audit.fixes_for_score(listings, sellers)
+    fixes = stored(audit.fixes_for_score(listings, sellers), "fixes")
     path = store.write_snapshot(apply_fixes(listings, fixes), out_folder)
     return fixes, path
 
 
+def optimize_requested(ids: DataFrame, listings: DataFrame, sellers: DataFrame, out_folder: str) -> DataFrame:
+    """Audit the requested listings alone, write a snapshot with their fixes, answer each request.
+
+    One row per request: scores, whether a fix applied and the listing's values afterwards, or
+    found = false where the listing or its seller does not exist.
+    """
+    outcomes = stored(audit.fixed_listings(listings, sellers, ids), "requested-fixes")
+    store.write_snapshot(apply_fixes(listings, outcomes.filter("changed")), out_folder)
+    found = outcomes.withColumnRenamed("id", "listing_id").withColumn("found", F.lit(True))
+    out = split_hot_key_join(ids.select("request_id", "listing_id"), found, "listing_id", how="left")
+    return out.select("request_id", "listing_id", F.coalesce("found", F.lit(False)).alias("found"), "findings",
+                      "current_score", "potential_score", "changed", "title", "tags", "listing_quality_score")
+
+
+def market_day(spark: SparkSession, folder: str, work: str, now: datetime) -> DataFrame:
+    """Answer the messages, store the drafts, fix the listings; return the listings read afresh.
+
+    Everything is stored below ``work``, where ``listings_in`` finds it. A rerun of the same day
+    finds what is finished and stores nothing twice.
+    """
+    messages, drafts, sellers = (read_table(spark, folder, n) for n in ("messages", "drafts", "sellers"))
+    log, appended = f"{work}/reply-appends", f"{work}/listing-appends"
+    log_base = table_path(folder, "reply_log")
+    answer_and_log(spark, messages, listings_in(spark, folder, work), sellers, log_base, log, now)
+    store_listings(spark, drafts, table_path(folder, "listings"), appended, now)
+    today = f"{work}/fixed-days/day={now:%Y-%m-%d}"
+    if store.finished_snapshot(spark, today) is None:
+        optimize_and_apply(listings_in(spark, folder, work), sellers, today)
+    asked = drafts.select(F.col("request_id").alias("source_request_id")).dropDuplicates()
+    new = (store.read_appends(spark, appended, schemas.LISTINGS).join(asked, "source_request_id", "left_semi")
+           .select("id", F.lit(True).alias("_new")))
+    answers = (with_appends(spark, log_base, schemas.REPLY_LOG, log)
+               .groupBy(F.col("listing_id").alias("id")).agg(F.count("*").alias("_replies")))
+    rows = distinct_listings(listings_in(spark, folder, work), "title", "tags", "price_cents", "status",
+                             "listing_quality_score")
+    return (rows.join(new, on="id", how="left").join(answers, on="id", how="left")
+            .select("id", F.coalesce("_new", F.lit(False)).alias("is_new"), "title", "tags", "price_cents", "status",
+                    "listing_quality_score", F.coalesce("_replies", F.lit(0)).alias("replies")))
+
+
 def fixes_until_stable(spark: SparkSession, listings: DataFrame, sellers: DataFrame, out_folder: str,
                        max_rounds: int = 20) -> DataFrame:
     """Repeat audit-and-fix rounds until a round changes nothing; report changed listings.
@@ -231,31 +285,26 @@ def fixes_until_stable(spark: SparkSession, listings: DataFrame, sellers: DataFr
 # --- validation and profiling ----------------------------------------------------------------
 
 def validate_requests(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows of the request tables that their request model would reject, with the reason."""
+    """Rows of the request tables that their request model would reject, with the reason.
+
+    Each comes with the whole ``row`` as JSON, so that it can be mended and sent again.
+    """
     from kiezmarkt.config import CONDITIONS
 
-    def missing(df: DataFrame, table: str, *cols: str) -> list[DataFrame]:
-        return [df.filter(F.col(c).isNull()).select(F.lit(table).alias("table"), "request_id",
-                                                    F.lit("missing_field").alias("reason"))
-                for c in cols]
-
-    parts: list[DataFrame] = []
-    p = tables["probes"]
-    parts += missing(p, "probes", "category")
-    parts.append(p.filter(F.col("your_price_eur") < 0).select(
-        F.lit("probes").alias("table"), "request_id", F.lit("negative_price").alias("reason")))
-    parts.append(p.filter(F.col("condition").isNotNull() & ~F.col("condition").isin(*CONDITIONS)).select(
-        F.lit("probes").alias("table"), "request_id", F.lit("bad_condition").alias("reason")))
-    parts += missing(tables["descriptions"], "descriptions", "photo_description")
-    parts += missing(tables["drafts"], "drafts", "category", "seller_id")
-    parts += missing(distinct_requests(tables["messages"]), "messages", "listing_id", "buyer_message")
-    lk = tables["lookups"]
-    parts.append(lk.filter(F.col("seller_id").isNull() & F.col("username").isNull()).select(
-        F.lit("lookups").alias("table"), "request_id", F.lit("no_key").alias("reason")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.dropDuplicates(["table", "request_id", "reason"])
+    def given(column: str):
+        return F.col(column).isNotNull()
+
+    rules = [("probes", ~given("category"), "missing_field"),
+             ("probes", F.col("your_price_eur") < 0, "negative_price"),
+             ("probes", given("condition") & ~F.col("condition").isin(*CONDITIONS), "bad_condition"),
+             ("descriptions", ~given("photo_description"), "missing_field"),
+             ("drafts", ~(given("category") & given("seller_id")), "missing_field"),
+             ("messages", ~(given("listing_id") & given("buyer_message")), "missing_field"),
+             ("lookups", ~(given("seller_id") | given("username")), "no_key")]
+    parts = [tables[name].filter(broken).select(
+        F.lit(name).alias("table"), "request_id", F.lit(reason).alias("reason"),
+        F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")) for name, broken, reason in rules]
+    return reduce(DataFrame.unionByName, parts).dropDuplicates()
 
 
 def listing_data_profile(listings: DataFrame) -> DataFrame:
@@ -335,7 +384,7 @@ def photo_to_listing(spark: SparkSession, folder: str) -> DataFrame:
     analysis = classify.analyze_descriptions(read_table(spark, folder, "descriptions"))
     drafts = generate.drafts_from_analysis(analysis, PHOTO_SELLER_ID)
     return store_listings(spark, drafts, table_path(folder, "listings"),
-                          job_folder(spark, "photo-appends"), BATCH_NOW)
+                          job_folder(spark, "listing-appends"), BATCH_NOW)
 
 
 def auto_reply_and_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,6 +409,17 @@ def optimize_and_apply_fixes(spark: SparkSession, folder: str) -> DataFrame:
     return fixes
 
 
+def optimize_requested_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit and fix only the listings that requests name; return each request's outcome."""
+    ids, listings, sellers = (read_table(spark, folder, n) for n in ("ids", "listings", "sellers"))
+    return optimize_requested(ids, listings, sellers, job_folder(spark, "requested-fixes"))
+
+
+def run_market_day(spark: SparkSession, folder: str) -> DataFrame:
+    """A day's replies, new listings and fixes, then the listings as later reads see them."""
+    return market_day(spark, folder, work_folder(spark, "market-day"), BATCH_NOW)
+
+
 def apply_fixes_until_stable(spark: SparkSession, folder: str) -> DataFrame:
     """Repeat fix rounds until nothing changes; return each changed listing's final state."""
     listings, sellers = read_table(spark, folder, "listings"), read_table(spark, folder, "sellers")
@@ -386,7 +446,8 @@ def validate_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     rejected = validate_requests({n: read_table(spark, folder, n) for n in names})
     out = new_job_folder(spark, "rejected-requests")
     rejected.write.mode("errorifexists").partitionBy("table").parquet(out)
-    return spark.read.schema(rejected.schema).parquet(out).select("table", "request_id", "reason")
+    return (spark.read.schema(rejected.schema).parquet(out)
+            .select("table", "request_id", "reason").dropDuplicates())
 
 
 def listing_data_profile_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kiezmarkt.operators import audit, catalog, classify, generate, pricing, replies, search, sellers
+from kiezmarkt.operators import (audit, catalog, classify, generate, pricing, replies, sales,
+                                 search, sellers)
 from kiezmarkt.operators.search import SearchArgs
 from kiezmarkt.sources.tables import read_table
 
@@ -296,3 +297,18 @@ def seller_reply_profile(spark: SparkSession, folder: str) -> DataFrame:
 def stale_active_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Per seller: old active listings that no buyer has asked about."""
     return replies.stale_active_listings(*_t(spark, folder, "listings", "messages", "sellers"))
+
+
+def time_to_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category and price band: how many listings sold, and how many days that took."""
+    return sales.time_to_sale(*_t(spark, folder, "listings", "status_changes"))
+
+
+def learn_sale_chance(spark: SparkSession, folder: str) -> DataFrame:
+    """The learned chance of each priced listing to sell within 30 days."""
+    return sales.learn_sale_chance(*_t(spark, folder, "listings", "status_changes"))
+
+
+def message_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Each buyer message as follow-up, first contact or further contact of a known buyer."""
+    return sales.message_threads(*_t(spark, folder, "messages", "message_senders"))

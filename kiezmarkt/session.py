@@ -57,6 +57,12 @@ def new_job_folder(spark: SparkSession, job: str) -> str:
 WORK_FOLDER = "spark.kiezmarkt.workFolder"
 
 
+def work_folder(spark: SparkSession, job: str) -> str:
+    """The folder named in ``spark.kiezmarkt.workFolder``, or a new one for this run of ``job``."""
+    work = spark.conf.get(WORK_FOLDER, None)
+    return work.rstrip("/") if work else new_job_folder(spark, job)
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """The folder of a job that carries on where its last run stopped.
 

@@ -67,8 +67,15 @@ LOOKUPS = _schema(
 
 IDS = _schema(("request_id", LongType()), ("listing_id", LongType()))
 
+STATUS_CHANGES = _schema(
+    ("change_id", LongType()), ("listing_id", LongType()), ("new_status", StringType()),
+    ("changed_at", TimestampNTZType()),
+)
+
+MESSAGE_SENDERS = _schema(("request_id", LongType()), ("buyer_id", LongType()))
+
 SCHEMAS: dict[str, StructType] = {
     "listings": LISTINGS, "sellers": SELLERS, "reply_log": REPLY_LOG, "messages": MESSAGES,
     "descriptions": DESCRIPTIONS, "drafts": DRAFTS, "probes": PROBES, "lookups": LOOKUPS,
-    "ids": IDS,
+    "ids": IDS, "status_changes": STATUS_CHANGES, "message_senders": MESSAGE_SENDERS,
 }

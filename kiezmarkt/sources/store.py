@@ -91,6 +91,12 @@ def collapse_copies(good: DataFrame, key: str = "id") -> tuple[DataFrame, DataFr
     return keep, conflict
 
 
+def finished_snapshot(spark: SparkSession, folder: str) -> str | None:
+    """The snapshot below ``folder`` whose write finished, or None."""
+    done = [f"{a}/snapshot" for a in subfolders(spark, folder, "attempt=") if committed(spark, f"{a}/snapshot")]
+    return done[0] if done else None
+
+
 def write_snapshot(df: DataFrame, folder: str, quarantine: DataFrame | None = None,
                    partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a snapshot below ``folder`` (and its quarantine beside it), once.
@@ -102,9 +108,9 @@ def write_snapshot(df: DataFrame, folder: str, quarantine: DataFrame | None = No
     skip the other folders entirely.
     """
     spark, folder = df.sparkSession, folder.rstrip("/")
-    for attempt in _subfolders(spark, folder, "attempt="):
-        if committed(spark, f"{attempt}/snapshot"):
-            return f"{attempt}/snapshot"
+    done = finished_snapshot(spark, folder)
+    if done is not None:
+        return done
     attempt = f"{folder}/attempt={uuid.uuid4().hex}"
     if quarantine is not None:
         quarantine.write.mode("errorifexists").json(f"{attempt}/quarantine")
@@ -146,7 +152,8 @@ def sequential_ids(df: DataFrame, order_col: str, start: int, id_col: str = "id"
             .drop("_part", "_local", "_off"))
 
 
-def _subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Folders directly below ``path`` whose names start with ``prefix``, sorted."""
     if not exists(spark, path):
         return []
     root, fs = _fs_path(spark, path)
@@ -157,7 +164,7 @@ def _subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
 def committed_attempt(spark: SparkSession, append_root: str, key: str) -> str | None:
     """The first finished write attempt of one batch, or None if no attempt finished."""
     batch = f"{append_root.rstrip('/')}/batch={key}"
-    done = [p for p in _subfolders(spark, batch, "attempt=") if committed(spark, p)]
+    done = [p for p in subfolders(spark, batch, "attempt=") if committed(spark, p)]
     return done[0] if done else None
 
 
@@ -183,7 +190,7 @@ def committed_batches(spark: SparkSession, append_root: str) -> list[str]:
     folders are ignored, and a rerun writes a new attempt.
     """
     paths = []
-    for batch in _subfolders(spark, append_root, "batch="):
+    for batch in subfolders(spark, append_root, "batch="):
         key = batch.rsplit("batch=", 1)[1]
         done = committed_attempt(spark, append_root, key)
         if done is not None:

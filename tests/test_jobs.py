@@ -240,3 +240,44 @@ def test_reply_wording(spark):
         assert r.reply.startswith(greeting) and r.reply.endswith(closing) and "Alter Tisch" in r.reply
         bodies.setdefault(r.reply_type, set()).add(r.reply[len(greeting):-len(closing)])
     assert all(len(b) == 1 for b in bodies.values()) and "92.50 €" in bodies["price_negotiation"].pop()
+
+
+def test_requested_listings_alone_are_fixed(spark, scratch):
+    folder = data_dir("sf0.001")
+    ids, listings, sellers = (read_table(spark, folder, n) for n in ("ids", "listings", "sellers"))
+    out = jobs.optimize_requested(ids, listings, sellers, scratch).collect()
+    every = {r.id: r for r in audit.propose_fixes(listings, sellers).collect()}
+    assert len(out) == ids.count() and any(r.changed for r in out) and not all(r.found for r in out)
+    for r in out:
+        assert r.found == (r.listing_id in every)
+        if r.found:
+            want = every[r.listing_id]
+            assert (r.findings, r.current_score, r.potential_score) == (
+                want.findings, want.current_score, want.potential_score)
+    before = {r.id: r for r in listings.distinct().collect()}
+    after = spark.read.schema(schemas.LISTINGS).parquet(store.finished_snapshot(spark, scratch)).collect()
+    fixed = {r.listing_id: (r.title, r.tags, r.listing_quality_score) for r in out if r.changed}
+    assert len(after) == len(before)
+    for r in after:
+        old = before[r.id]
+        assert (r.title, r.tags, r.listing_quality_score) == fixed.get(
+            r.id, (old.title, old.tags, old.listing_quality_score))
+
+
+def test_later_reads_see_a_market_day_and_a_rerun_changes_nothing(spark, scratch):
+    folder = data_dir("sf0.001")
+    first = jobs.market_day(spark, folder, scratch, NOW).collect()
+    again = jobs.market_day(spark, folder, scratch, NOW).collect()
+    assert_same_rows([tuple(r) for r in again], [tuple(r) for r in first])
+    old = {r.id for r in read_table(spark, folder, "listings").select("id").collect()}
+    assert {r.id for r in first if not r.is_new} == old
+    assert sum(r.is_new for r in first) == read_table(spark, folder, "drafts").count()
+    found = jobs.listings_in(spark, folder, scratch)
+    assert {r.id: r.title for r in found.select("id", "title").collect()} == {r.id: r.title for r in first}
+
+
+def test_rejected_requests_keep_their_row(spark):
+    names = ("probes", "descriptions", "drafts", "messages", "lookups", "ids")
+    tables = {n: read_table(spark, data_dir("sf0.001"), n) for n in names}
+    rows = jobs.validate_requests(tables).filter("table = 'probes'").collect()
+    assert rows and all(f'"request_id":{r.request_id}' in r.row for r in rows)
