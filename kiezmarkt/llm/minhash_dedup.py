@@ -150,7 +150,8 @@ def _links(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataF
     wanted = members.select("doc").distinct()
     shingles = stored(_per_text(texts.join(wanted, on="doc", how="left_semi").dropDuplicates(["doc"]), words,
                                 "shingles array<long>", lambda s, t: (s.shingles(t).view(np.int64),)), "shingles")
-    first = members.filter(F.col("doc") != F.col("centre")).filter(_may_link("n", "centre_n", percent))
+    # Two links away from the smallest one, a document may still link with one of its neighbours.
+    first = members.filter(F.col("doc") != F.col("centre")).filter(_may_link("n", "centre_n", 2 * percent - 100))
     compared = stored(_overlaps(first.select("doc", F.col("centre").alias("other")).distinct(), shingles), "compared")
     links = compared.filter(_linked(percent)).select("doc", "other")
     return links.union(_late_links(_undecided(members, compared, links, hot, percent), shingles, percent))

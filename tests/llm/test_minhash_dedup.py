@@ -60,6 +60,20 @@ def test_groups_against_all_pairs(spark, words):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (wanted[r.doc_id] == r.doc_id) for r in rows)
 
 
+def test_longer_copies_link_behind_shortened_ones(spark):
+    rng = random.Random(3)
+    docs = []
+    for family in range(6):
+        full = ["f%dw%d" % (family, i) for i in range(400)]
+        at = family * 100
+        for i in range(30):  # shortened copies have the smaller ids
+            start = rng.randrange(60)
+            docs.append((at + i, " ".join(full[start:start + 340])))
+        docs += [(at + 50, " ".join(full)), (at + 51, " ".join(full + ["f%dx%d" % (family, i) for i in range(85)]))]
+    found = {r.doc_id: r.component_id for r in find_near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert all(found[at + 51] == found[at + 50] == at for at in range(0, 600, 100))
+
+
 def test_null_keys_and_no_documents(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f")], "doc_id long, text string")
     rows = find_near_duplicates(docs).collect()
