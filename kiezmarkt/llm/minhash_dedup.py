@@ -162,8 +162,10 @@ def _undecided(members: DataFrame, compared: DataFrame, links: DataFrame, hot: l
 
     One row per ``family`` (the group of a bucket's smallest document) and ``doc``; ``apart``
     documents did not reach that group so far. Jaccard distance obeys the triangle inequality:
-    a document further from the smallest one than two links reaches none of its group, so only
-    families with an apart document within that distance are returned.
+    a document further from the smallest one than two links reaches none of its neighbours, so
+    only families with an apart document within that distance are returned. Such remote documents
+    may still link with one another and with others that the smallest one does not link to.
+    These form a family of their own per bucket; buckets that leave the same documents share it.
     """
     groups = stored(connected_components(links).withColumnsRenamed({"node": "doc", "component": "group"}), "groups")
     distance = compared.select("doc", F.col("other").alias("centre"),
@@ -172,12 +174,21 @@ def _undecided(members: DataFrame, compared: DataFrame, links: DataFrame, hot: l
               .withColumn("group", F.coalesce("group", "doc")))
     of_centre = groups.select(F.col("doc").alias("centre"), F.col("group").alias("family"))
     centres = members.groupBy("centre").agg(F.count("*").alias("n"))
-    placed = stored(spread_join(placed, of_centre, "centre", hot_keys(centres, "centre"), "left", by=["doc", "bucket"])
-                    .withColumn("family", F.coalesce("family", "centre"))
-                    .groupBy("family", "doc", "group").agg(F.min("far").alias("far")), "placed")
-    apart = (F.col("group") != F.col("family")) & (F.col("far") <= 2 * (1 - percent / 100) + 1e-9)
+    seats = stored(spread_join(placed, of_centre, "centre", hot_keys(centres, "centre"), "left", by=["doc", "bucket"])
+                   .select("bucket", "doc", "centre", "group", "far", F.coalesce("family", "centre").alias("family")), "seats")
+    placed = stored(seats.groupBy("family", "doc", "group").agg(F.min("far").alias("far")), "placed")
+    link = 1 - percent / 100
+    apart = (F.col("group") != F.col("family")) & (F.col("far") <= 2 * link + 1e-9)
     open_ones = placed.filter(apart).select("family").distinct()
-    return placed.join(open_ones, on="family", how="left_semi").withColumn("apart", F.coalesce(apart, F.lit(False)))
+    near = placed.join(open_ones, on="family", how="left_semi").withColumn("apart", F.coalesce(apart, F.lit(False)))
+    left = seats.filter(F.col("doc") != F.col("centre")).filter(F.col("far").isNull() | (F.col("far") > link - 1e-9)).select(
+        "bucket", "doc", "group", F.coalesce(F.col("far") > 2 * link + 1e-9, F.lit(True)).alias("apart"))
+    unsettled = stored(left.groupBy("bucket").agg(
+        F.bit_xor(F.xxhash64("doc", "apart")).alias("family"), F.count("*").alias("n"), F.max("apart").alias("any_apart"),
+        F.min("group").alias("least"), F.max("group").alias("most")).filter("any_apart and least < most"), "unsettled")
+    remote = spread_join(left, unsettled.select("bucket", "family"), "bucket", hot_keys(unsettled, "bucket"), by=["doc"])
+    return near.select("family", "doc", "group", "apart").union(
+        remote.select("family", "doc", "group", "apart").distinct())
 
 
 BLOCK = 512

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from kiezmarkt.llm.components import connected_components
-from kiezmarkt.llm.minhash_dedup import find_near_duplicates
+from kiezmarkt.llm.minhash_dedup import _links, find_near_duplicates
 
 
 def _groups(ids, linked):
@@ -74,6 +74,21 @@ def test_longer_copies_link_behind_shortened_ones(spark):
     assert all(found[at + 51] == found[at + 50] == at for at in range(0, 600, 100))
 
 
+def test_links_behind_a_distant_smallest_document(spark):
+    def window(start, name="w"):
+        return " ".join(f"{name}{i}" for i in range(start, start + 100))
+
+    # 2 and 3 are near copies in a bucket headed by 1, which is far from both. 11 to 14 are a chain
+    # whose last link lies in a bucket headed by its far end.
+    docs = [(1, window(0, "a"), [0, 1, 2]), (2, window(0, "b"), [0, 3, 4]), (3, window(5, "b"), [0, 5, 6]),
+            (11, window(0), [10, 11, 12]), (12, window(10), [10, 13, 14]), (13, window(20), [15, 13, 12]),
+            (14, window(30), [16, 17, 12])]
+    texts = spark.createDataFrame([d[:2] for d in docs], "doc long, text string")
+    sets = spark.createDataFrame([(i, 100, bands) for i, _, bands in docs], "doc long, n int, bands array<long>")
+    found = {tuple(sorted(link)) for link in _links(texts, sets, 1, 80).collect()}
+    assert found == {(2, 3), (11, 12), (12, 13), (13, 14)}
+
+
 def test_null_keys_and_no_documents(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f")], "doc_id long, text string")
     rows = find_near_duplicates(docs).collect()
