@@ -4,7 +4,8 @@ Every run of three words of a document is looked up among the runs of the known
 match at word ``p`` of the document and word ``t`` of a notice votes for the diagonal ``p - t``:
 the place where the notice would begin. A whole phrase gives a full diagonal. In longer
 notices that were edited, inserted or missing words shift the votes to neighbouring diagonals,
-which are merged before their span is verified. All of it is built-in column expressions.
+which are merged before their span is verified. There a run whose last word was changed still
+votes if the word after it matches. All of it is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -41,9 +42,10 @@ def _words(text: Column) -> Column:
 
 
 def _runs(words: str) -> Column:
-    """Each word with the two after it; at the end of the text those are null."""
+    """Each word with the three after it; at the end of the text those are null."""
     size = F.size(words)
-    return F.arrays_zip(F.col(words).alias("a"), F.slice(words, 2, size).alias("b"), F.slice(words, 3, size).alias("c"))
+    return F.arrays_zip(F.col(words).alias("a"), F.slice(words, 2, size).alias("b"), F.slice(words, 3, size).alias("c"),
+                        F.slice(words, 4, size).alias("d"))
 
 
 def _notice_runs(spark: SparkSession) -> DataFrame:
@@ -53,7 +55,7 @@ def _notice_runs(spark: SparkSession) -> DataFrame:
     table = spark.range(1).select(F.inline(F.array(*known))).withColumn("words", _words(F.col("notice")))
     table = table.select("notice", "label", "exact", (F.size("words") - RUN + 1).alias("runs"),
                          F.posexplode(_runs("words")).alias("at", "run")).filter("run.c is not null")
-    return table.select("notice", "label", "exact", "runs", "at", "run", F.xxhash64("run.a", "run.b", "run.c").alias("code"))
+    return table.select("notice", "label", "exact", "runs", "at", "run", F.xxhash64("run.a", "run.b").alias("code"))
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -70,9 +72,10 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     words = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("doc_id"),
                         _words(F.col(text)).alias("words"))
     runs = words.select("row", "doc_id", F.posexplode_outer(_runs("words")).alias("pos", "w"))
-    runs = runs.select("row", "doc_id", "pos", "w", F.xxhash64("w.a", "w.b", "w.c").alias("code"))
+    runs = runs.select("row", "doc_id", "pos", "w", F.xxhash64("w.a", "w.b").alias("code"))
     known = F.broadcast(_notice_runs(docs.sparkSession).withColumnRenamed("code", "known"))
-    same = (F.col("code") == F.col("known")) & (F.col("w") == F.col("run"))
+    third = (F.col("w.c") == F.col("run.c")) | (~F.col("exact") & (F.col("w.d") == F.col("run.d")))
+    same = (F.col("code") == F.col("known")) & (F.col("w.a") == F.col("run.a")) & (F.col("w.b") == F.col("run.b")) & third
     # The last word of a text matches no run; its row stays and tells the number of words.
     votes = runs.join(known, same, "left").filter("notice is not null or w.b is null").withColumn(
         "diagonal", F.col("pos") - F.col("at"))

@@ -32,6 +32,19 @@ def test_phrases_against_every_position(spark):
         assert set(filter(None, found[i].base_labels.split(","))) <= set(found[i].labels.split(","))
 
 
+def test_notices_with_one_word_changed(spark):
+    texts, wanted = [], []
+    for notice, label in NOTICES.items():
+        words = notice.split()
+        for i in range(len(words) if len(words) > 3 else 0):
+            texts.append(" ".join(["so", *words[:i], "changed", *words[i + 1:], "it", "is"]))
+            wanted.append(label)
+    texts += ["subject to the terms of the agreement", "licensed under the gnu general public", "all rights are reserved"]
+    wanted += ["", "", ""]
+    rows = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.labels for r in sorted(rows, key=lambda r: r.doc_id)] == wanted
+
+
 def test_edited_notices(spark):
     notice = next(n for n, label in NOTICES.items() if label == "mit").split()
     edited = notice[:6] + ["really"] + notice[6:]
