@@ -1,10 +1,10 @@
 """Quality rules: repetition inside a document and boilerplate lines across documents.
 
 Menus, notices and footers repeat from page to page of one host. Each line is normalised and
-hashed, and the documents of a host that hold it are counted. A line held by more documents
-than the limit is removed, unless those documents consist almost wholly of such lines: then
-they are copies of one another, which is for de-duplication to settle. A document that loses
-most of its words is rejected.
+hashed, and the documents of a host that hold it are counted. A line is removed if more
+documents than the limit hold it beside text of their own. Documents that consist almost wholly
+of frequent lines do not count: copies of one another are for de-duplication to settle. A
+document that loses most of its words is rejected.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ WINDOW_WORDS = 8
 MAX_REPEATED_PERCENT = 30
 # Documents of one host that may share a line before it counts as boilerplate.
 LINE_DOCUMENTS = 100
-# Lines found in documents with less text of their own than this mark copies, not boilerplate.
+# Documents with less text of their own than this do not show that a line is boilerplate.
 OWN_TEXT_SHARE = 0.3
 # A document must keep this share of its words.
 KEPT_SHARE = 0.2
@@ -111,8 +111,8 @@ def words_lost(measures: DataFrame, line_documents: int = LINE_DOCUMENTS) -> Dat
     hot = hot_keys(frequent, "line")
     found = stored(spread_join(lines, frequent.select("line"), "line", hot, by=["doc_id"]), "frequent-lines")
     shares = found.groupBy("doc_id").agg((1 - F.sum("words") / F.max("n_words")).alias("own"))
-    boilerplate = (found.join(shares, "doc_id").groupBy("line").agg(F.avg("own").alias("own"))
-                   .filter(F.col("own") >= OWN_TEXT_SHARE).select("line"))
+    boilerplate = (found.join(shares.filter(F.col("own") >= OWN_TEXT_SHARE), "doc_id").groupBy("line")
+                   .agg(F.count("*").alias("n")).filter(F.col("n") > line_documents).select("line"))
     return (spread_join(found, boilerplate, "line", hot, by=["doc_id"])
             .groupBy("doc_id").agg(F.sum("words").alias("n_lost")))
 

@@ -34,6 +34,14 @@ def test_boilerplate_lines_and_copies(spark):
     assert all(found[30 + i].kept and found[30 + i].n_lost == 0 for i in range(20))
 
 
+def test_empty_pages_do_not_outvote_articles(spark):
+    rng = random.Random(7)
+    menu = _own(rng, 21)
+    docs = [(i, f"{menu}\n{_own(rng, 90)}", "a", "x") for i in range(20)] + [(100 + i, menu, "a", "x") for i in range(100)]
+    rows = judge_documents(spark.createDataFrame(docs, SCHEMA), line_documents=8).collect()
+    assert all(r.n_lost == 21 and r.kept == (r.doc_id < 100) for r in rows)
+
+
 def test_measures_of_odd_texts(spark):
     docs = [(1, None, "a", None), (2, "", None, None), (3, "a b\n\na b\n \n a b\n# 50%  x", "a", None),
             (None, "w " * 50, None, None), (3, "a b\n\na b\n \n a b\n# 50%  x", "a", None)]
