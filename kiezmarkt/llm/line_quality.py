@@ -24,8 +24,8 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 20
 WINDOW_WORDS = 8
 MAX_REPEATED_PERCENT = 30
-# Documents of one host that may share a line before it counts as boilerplate.
-LINE_DOCUMENTS = 100
+# Share of a host's documents that may hold a line before it counts as boilerplate, and their least number.
+LINE_SHARE, LINE_DOCUMENTS = 0.05, 5
 # Documents with less text of their own than this do not show that a line is boilerplate.
 OWN_TEXT_SHARE = 0.3
 # A document must keep this share of its words.
@@ -102,17 +102,24 @@ def words_lost(measures: DataFrame, line_documents: int = LINE_DOCUMENTS) -> Dat
     """Words of each document (``doc_id``, ``n_lost``) that lie in boilerplate lines of its host.
 
     Documents that lose nothing are absent. Hosts are compared by value; rows without a host
-    form one host.
+    form one host. ``line_documents`` is the limit on small hosts.
     """
-    lines = measures.filter(F.col("doc_id").isNotNull()).select(
-        "doc_id", "n_words", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
-        "doc_id", "n_words", F.xxhash64("host", "l.lines").alias("line"), F.col("l.line_words").alias("words"))
-    frequent = stored(lines.groupBy("line").agg(F.count("*").alias("n")).filter(F.col("n") > line_documents), "lines")
+    usable = measures.filter(F.col("doc_id").isNotNull()).withColumn("site", F.xxhash64("host"))
+    lines = usable.select(
+        "doc_id", "n_words", "site", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
+        "doc_id", "n_words", "site", F.xxhash64("host", "l.lines").alias("line"), F.col("l.line_words").alias("words"))
+    shared = stored(lines.groupBy("line").agg(F.first("site").alias("site"), F.count("*").alias("n"))
+                    .filter(F.col("n") > line_documents), "lines")
+    limits = usable.groupBy("site").agg(F.greatest(F.lit(line_documents), F.count("*") * LINE_SHARE).alias("limit"))
+    sites = shared.groupBy("site").agg(F.count("*").alias("n"))
+    frequent = stored(spread_join(shared, limits, "site", hot_keys(sites, "site"), by=["line"])
+                      .filter(F.col("n") > F.col("limit")).select("line", "n", "limit"), "frequent")
     hot = hot_keys(frequent, "line")
-    found = stored(spread_join(lines, frequent.select("line"), "line", hot, by=["doc_id"]), "frequent-lines")
+    found = stored(spread_join(lines.drop("site"), frequent.select("line", "limit"), "line", hot, by=["doc_id"]),
+                   "frequent-lines")
     shares = found.groupBy("doc_id").agg((1 - F.sum("words") / F.max("n_words")).alias("own"))
     boilerplate = (found.join(shares.filter(F.col("own") >= OWN_TEXT_SHARE), "doc_id").groupBy("line")
-                   .agg(F.count("*").alias("n")).filter(F.col("n") > line_documents).select("line"))
+                   .agg(F.count("*").alias("n"), F.max("limit").alias("limit")).filter("n > limit").select("line"))
     return (spread_join(found, boilerplate, "line", hot, by=["doc_id"])
             .groupBy("doc_id").agg(F.sum("words").alias("n_lost")))
 

@@ -42,6 +42,16 @@ def test_empty_pages_do_not_outvote_articles(spark):
     assert all(r.n_lost == 21 and r.kept == (r.doc_id < 100) for r in rows)
 
 
+def test_limit_follows_the_size_of_the_host(spark):
+    rng = random.Random(8)
+    menu, quote = _own(rng, 25), _own(rng, 25)
+    docs = [(i, f"{menu}\n{_own(rng, 40)}", "small", "x") for i in range(12)] + [(12, menu, "small", "x")]
+    docs += [(100 + i, _own(rng, 40) + ("\n" + quote if i < 12 else ""), "large", "x") for i in range(400)]
+    found = {r.doc_id: r for r in judge_documents(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert all(found[i].n_lost == 25 for i in range(13)) and not found[12].kept
+    assert all(found[100 + i].n_lost == 0 for i in range(400))  # 12 of 400 pages share the quote
+
+
 def test_measures_of_odd_texts(spark):
     docs = [(1, None, "a", None), (2, "", None, None), (3, "a b\n\na b\n \n a b\n# 50%  x", "a", None),
             (None, "w " * 50, None, None), (3, "a b\n\na b\n \n a b\n# 50%  x", "a", None)]
