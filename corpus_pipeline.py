@@ -16,9 +16,13 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves or consist of boilerplate lines."""
-    rejected = line_quality.judge_documents(docs).filter("not kept").select("doc_id")
-    return docs.join(rejected, on="doc_id", how="left_anti").select(docs.columns)
+    """Drop documents that are too short, repeat themselves or consist of boilerplate lines.
+
+    Ids may be null or repeat with other texts, so verdicts are matched by all that they depend on.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "source", F.lit(0), "text"))
+    rejected = line_quality.judge_documents(keyed, key="_row").filter("not kept").select(F.col("doc_id").alias("_row"))
+    return keyed.join(rejected.distinct(), on="_row", how="left_anti").select(docs.columns)
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

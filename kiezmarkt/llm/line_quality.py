@@ -99,15 +99,15 @@ def measure_documents(docs: DataFrame, key: str = "doc_id", host: str = "source"
 
 
 def words_lost(measures: DataFrame, line_documents: int = LINE_DOCUMENTS) -> DataFrame:
-    """Words of each document (``doc_id``, ``n_lost``) that lie in boilerplate lines of its host.
+    """Words of each row of ``measures`` (``row``, ``n_lost``) that lie in boilerplate lines of its host.
 
-    Documents that lose nothing are absent. Hosts are compared by value; rows without a host
+    Rows that lose nothing are absent. Hosts are compared by value; rows without a host
     form one host. ``line_documents`` is the limit on small hosts.
     """
     usable = measures.filter(F.col("doc_id").isNotNull()).withColumn("site", F.xxhash64("host"))
     lines = usable.select(
-        "doc_id", "n_words", "site", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
-        "doc_id", "n_words", "site", F.xxhash64("host", "l.lines").alias("line"), F.col("l.line_words").alias("words"))
+        "row", "n_words", "site", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
+        "row", "n_words", "site", F.xxhash64("host", "l.lines").alias("line"), F.col("l.line_words").alias("words"))
     shared = stored(lines.groupBy("line").agg(F.first("site").alias("site"), F.count("*").alias("n"))
                     .filter(F.col("n") > line_documents), "lines")
     limits = usable.groupBy("site").agg(F.greatest(F.lit(line_documents), F.count("*") * LINE_SHARE).alias("limit"))
@@ -115,13 +115,13 @@ def words_lost(measures: DataFrame, line_documents: int = LINE_DOCUMENTS) -> Dat
     frequent = stored(spread_join(shared, limits, "site", hot_keys(sites, "site"), by=["line"])
                       .filter(F.col("n") > F.col("limit")).select("line", "n", "limit"), "frequent")
     hot = hot_keys(frequent, "line")
-    found = stored(spread_join(lines.drop("site"), frequent.select("line", "limit"), "line", hot, by=["doc_id"]),
+    found = stored(spread_join(lines.drop("site"), frequent.select("line", "limit"), "line", hot, by=["row"]),
                    "frequent-lines")
-    shares = found.groupBy("doc_id").agg((1 - F.sum("words") / F.max("n_words")).alias("own"))
-    boilerplate = (found.join(shares.filter(F.col("own") >= OWN_TEXT_SHARE), "doc_id").groupBy("line")
+    shares = found.groupBy("row").agg((1 - F.sum("words") / F.max("n_words")).alias("own"))
+    boilerplate = (found.join(shares.filter(F.col("own") >= OWN_TEXT_SHARE), "row").groupBy("line")
                    .agg(F.count("*").alias("n"), F.max("limit").alias("limit")).filter("n > limit").select("line"))
-    return (spread_join(found, boilerplate, "line", hot, by=["doc_id"])
-            .groupBy("doc_id").agg(F.sum("words").alias("n_lost")))
+    return (spread_join(found, boilerplate, "line", hot, by=["row"])
+            .groupBy("row").agg(F.sum("words").alias("n_lost")))
 
 
 def base_failed() -> Column:
@@ -140,9 +140,10 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", host: str = "source",
     and each returned; rows with a null key are judged by their own text alone. Other columns
     are ignored, and an empty table gives no rows.
     """
-    measures = stored(measure_documents(docs, key, host, text), "measures")
+    # Ids may repeat, with the same or another text; each row is counted and judged by itself.
+    measures = stored(measure_documents(docs, key, host, text).withColumn("row", F.monotonically_increasing_id()), "measures")
     lost = words_lost(measures, line_documents)
-    judged = measures.drop("host", "lines", "line_words").join(lost, on="doc_id", how="left").withColumns({
+    judged = measures.drop("host", "lines", "line_words").join(lost, on="row", how="left").withColumns({
         "n_lost": F.coalesce("n_lost", F.lit(0)), "base_failed": base_failed()})
     keeps_enough = F.col("n_words") - F.col("n_lost") >= KEPT_SHARE * F.col("n_words")
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -26,6 +26,17 @@ def test_stages_drop_what_they_reject_and_keep_the_rest(spark, scratch):
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == set(range(80))
 
 
+def test_quality_judges_rows_without_or_with_repeated_ids(spark, scratch):
+    rng = random.Random(9)
+    good = [_prose(rng, ["the", "ing", "and", "wh", "er"], 60) for _ in range(12)]
+    menu = _prose(rng, ["der", "sch", "ung"], 30)
+    docs = [(None, "too short"), (None, good[0]), (1, "too short"), (1, good[1]), (None, menu)]
+    docs += [(i, f"{menu}\n{good[i]}") for i in range(2, 12)] + [(2, f"{menu}\n{good[2]}")] * 5
+    frame = spark.createDataFrame([(i, t, "aa", "s", 0, "x") for i, t in docs], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.good_quality(spark, frame, scratch).collect()]
+    assert sorted(kept, key=str) == sorted([docs[1], docs[3], *docs[5:]], key=str)
+
+
 def test_no_documents(spark, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
