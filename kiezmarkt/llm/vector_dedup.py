@@ -51,15 +51,33 @@ def k_means(points: np.ndarray, k: int, rng: np.random.Generator, rounds: int =
     return centres
 
 
+def _scales(points: np.ndarray) -> np.ndarray:
+    """Main directions of ``points``, each times the root of its share of their variance."""
+    values, directions = np.linalg.eigh(np.cov(points, rowvar=False, bias=True).reshape(points.shape[1], -1))
+    values = np.maximum(values, 0)
+    return directions * np.sqrt(values / max(values.sum(), 1e-300))
+
+
+def _squares(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Squared distances of the points in ``rows`` to all points, never quite zero."""
+    sizes = (points ** 2).sum(axis=1)
+    return np.maximum(sizes[rows][:, None] + sizes - 2 * points[rows] @ points.T, 1e-12)
+
+
 @dataclass(frozen=True)
 class Quantiser:
-    """Coarse ``centres``, the ``words`` of each subspace, and how many blocks each list is cut into."""
+    """Coarse ``centres``, the ``words`` of each subspace, and how many blocks each list is cut into.
+
+    ``turned`` holds the centres once per measured spread of the data, scaled by it: their distance
+    there, over that between the centres themselves, is the share of the spread in that direction.
+    """
 
     centres: np.ndarray
     words: list[np.ndarray]
     parts: list[np.ndarray]
     blocks: np.ndarray
     cosine: float
+    turned: list[np.ndarray]
 
     @classmethod
     def fit(cls, sample: np.ndarray, total: int, cosine: float, seed: int = 5) -> "Quantiser":
@@ -71,25 +89,25 @@ class Quantiser:
         few = rest[rng.permutation(len(rest))[:20_000]]
         words = [k_means(few[:, p], min(CODEWORDS, len(few)), rng) for p in parts]
         share = np.bincount(own, minlength=len(centres)) / len(sample)
-        return cls(centres, words, parts, np.maximum(1, np.ceil(share * total / BLOCK)).astype(np.int64), cosine)
+        return cls(centres, words, parts, np.maximum(1, np.ceil(share * total / BLOCK)).astype(np.int64), cosine,
+                   [centres @ _scales(sample), centres @ _scales(rest)])
 
     def lists(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Home list of each vector; then the rows and the earlier lists that they visit.
 
-        A partner lies off the vector by ``sqrt(1 - cosine ** 2)`` in a direction of which any
-        border sees a share of about ``1 / sqrt(dimensions)``. Of two partners with different
-        homes the one with the later home visits the other.
+        A partner lies off the vector by ``sqrt(1 - cosine ** 2)``. The share of it that a border
+        sees is that of the data's variance along the line between the two centres, among all
+        vectors or inside the lists, and at least that of an even spread over all dimensions. Of
+        two partners with different homes the one with the later home visits the other.
         """
-        spread = np.sqrt((1 - self.cosine ** 2) / unit.shape[1])
         far = (self.centres ** 2).sum(axis=1) - 2 * (unit @ self.centres.T)
         home = far.argmin(axis=1)
-        apart = np.sqrt(np.maximum(((self.centres[:, None] - self.centres[None]) ** 2).sum(axis=2), 1e-12)) \
-            if len(self.centres) <= 512 else None
-        between = apart[home] if apart is not None else np.sqrt(np.maximum(
-            (self.centres ** 2).sum(axis=1)[home][:, None] + (self.centres ** 2).sum(axis=1)
-            - 2 * self.centres[home] @ self.centres.T, 1e-12))
-        border = (far - far[np.arange(len(unit)), home][:, None]) / (2 * between)
-        near = border <= BORDER_SPREADS * spread
+        homes, row = np.unique(home, return_inverse=True)
+        between = _squares(self.centres, homes)
+        share = np.maximum(np.max([_squares(t, homes) for t in self.turned], axis=0) / between, 1 / unit.shape[1])
+        reach = BORDER_SPREADS * np.sqrt((1 - self.cosine ** 2) * share)
+        border = (far - far[np.arange(len(unit)), home][:, None]) / (2 * np.sqrt(between))[row]
+        near = border <= reach[row]
         near &= np.arange(len(self.centres)) < home[:, None]
         return home, *np.nonzero(near)
 

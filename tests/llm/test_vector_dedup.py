@@ -1,7 +1,7 @@
 import numpy as np
 
 from kiezmarkt.llm import vector_dedup
-from kiezmarkt.llm.vector_dedup import link_vectors
+from kiezmarkt.llm.vector_dedup import Quantiser, link_vectors
 
 
 def _brute(vectors, cosine=0.95):
@@ -32,6 +32,27 @@ def test_links_against_all_pairs(spark, monkeypatch):
     assert all(r.n_links <= links[r.vec_id] and r.kept == (r.component_id == r.vec_id) for r in rows)
 
 
+def test_lists_of_partners_are_visited_where_few_directions_vary():
+    rng = np.random.default_rng(3)
+    directions = rng.normal(size=(16, 256))
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    base = rng.normal(size=(6000, 16))
+    near = base + rng.normal(size=base.shape) * 0.3
+    a, b = unit(base @ directions), unit(near @ directions)
+    close = (a * b).sum(axis=1) >= 0.95
+    a, b = a[close], b[close]
+    model = Quantiser.fit(np.concatenate([a, b]), 300 * vector_dedup.LIST_SIZE, 0.95)
+    (home, *visits), (other, *visited) = model.lists(a), model.lists(b)
+    found = (home == other)
+    found[[i for i, at in zip(*visits) if at == other[i]]] = True
+    found[[i for i, at in zip(*visited) if at == home[i]]] = True
+    assert len(model.centres) == 300 and len(a) > 1000
+    assert found.mean() >= 0.98
+
+
 def test_odd_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     odd = [None, [], [0.0, 0.0], [nan, 1.0], [inf, 1.0], [None, 1.0], [1.0, 0.0, 0.0]]
