@@ -5,6 +5,7 @@ article do, and so do all entries of a menu. Per path, the text outside links an
 punctuation are added up and divided by the number of nodes (Wu et al., "Web News Extraction
 via Path Ratios"). The ratios of paths next to each other in one container are smoothed into
 one another, the two measures are fused, and paths above a share of the best one are content.
+So is all else in their article, or in the container around them: tables and nested lists too.
 Containers that say what they are, such as ``nav`` or ``class="comments"``, never are.
 """
 
@@ -130,6 +131,15 @@ def text_blocks(html: str) -> list[Block]:
     return blocks
 
 
+def _container(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The article around a path, else its main element, else the element that holds its own."""
+    tags = [name.split(".")[0] for name in path]
+    for tag in ("article", "main"):
+        if tag in tags:
+            return path[:tags.index(tag) + 1]
+    return () if tags[-2:-1] in ([], ["html"], ["body"]) else path[:-1]
+
+
 def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
     """The tag paths whose smoothed and fused ratios mark them as content."""
     measures: dict[tuple, np.ndarray] = {}
@@ -150,7 +160,9 @@ def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
     smooth = {path: max(score, PASSED_ON * best_in.get(path[:-1], 0.0), PASSED_ON * best_in.get(path[:-2], 0.0))
               for path, score in scores.items()}
     limit = LEAST_SHARE * max(smooth.values(), default=0.0)
-    return {path for path, score in smooth.items() if score > 0 and score >= limit}
+    chosen = {path for path, score in smooth.items() if score > 0 and score >= limit}
+    containers = {_container(path) for path in chosen if scores[path] >= limit} - {()}
+    return chosen | {path for path in scores if any(path[:depth] in containers for depth in range(1, len(path) + 1))}
 
 
 def main_text(html: str) -> str:

@@ -19,6 +19,16 @@ def test_ratios_find_text_in_plain_containers():
     assert main_text(page).startswith("Head & line\n\nFirst one") and main_text(page).endswith("one item, here\n\ntwo")
 
 
+def test_tables_and_nested_lists_stay_with_their_text():
+    long = "<p>" + "A long paragraph, with much to say. " * 30 + "</p>"
+    inner = ("<table><tbody><tr><td>Size<td>12</tbody></table><ul><li>Tools<ul><li>Saw<ul><li><a href=/s>Blade</a></ul></ul></ul>"
+             "<div class=share><p>Share this</p></div>")
+    menu = "<div id=top><ul><li><a href=/>Home</a></ul></div>"
+    for start, end in (("<article>", "</article>"), ("<main><div>", "</div></main>"), ("<div class=text>", "</div>")):
+        blocks = main_text(f"<body>{menu}{start}{long}{inner}{end}</body>").split("\n\n")
+        assert blocks[1:] == ["Size", "12", "Tools", "Saw", "Blade"]
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None, 0), (2, None, "", 0), (3, "u", "plain text", 0), (4, "u", "<p>open <b>tags &lt;x&gt; <i", 0),
              (None, "u", "<article><p>" + "long, text. " * 50_000 + "</article>", 0), (1, "u", None, 0)]
