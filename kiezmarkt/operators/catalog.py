@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kiezmarkt.config import RULES
 from kiezmarkt.functions.text import brand_of, joined_text
 from kiezmarkt.operators.common import (active_listings, chosen_listings, distinct_listings,
-                                        rank_rows, split_hot_key_join, top_k_per_group,
+                                        lookup_join, rank_rows, top_k_per_group,
                                         with_existing_seller)
 
 
@@ -146,8 +146,7 @@ def trending_report(listings: DataFrame, sellers: DataFrame, k: int = 5) -> Data
 def orphan_listings(listings: DataFrame, sellers: DataFrame) -> DataFrame:
     """Listings of any status whose seller is null or unknown, with the reason."""
     cand = distinct_listings(listings, "seller_id", "status")
-    known = sellers.select(F.col("id").alias("seller_id")).dropDuplicates(["seller_id"])
-    orphans = split_hot_key_join(cand, known, "seller_id", how="left_anti")
+    orphans = lookup_join(cand, sellers.select(F.col("id").alias("seller_id")), "seller_id", how="left_anti")
     return orphans.select("id", "seller_id", "status",
                           F.when(F.col("seller_id").isNull(), "null_seller")
                           .otherwise("unknown_seller").alias("reason"))

@@ -35,17 +35,15 @@ def distinct_requests(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def seller_keys(sellers: DataFrame) -> DataFrame:
-    """The set of existing seller ids, for semi-joins."""
-    return sellers.select(F.col("id").alias("seller_id")).dropDuplicates(["seller_id"])
-
-
 def with_existing_seller(listings: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Listings whose seller_id names an existing seller (semi-join, no seller columns).
+    """Listings whose seller_id names an existing seller (semi-join, no seller columns)."""
+    return lookup_join(listings, sellers.select(F.col("id").alias("seller_id")), "seller_id", how="left_semi")
 
-    One seller may hold a large share of all listings, so hot sellers are split off.
-    """
-    return split_hot_key_join(listings, seller_keys(sellers), "seller_id", how="left_semi")
+
+def with_seller_flag(listings: DataFrame, sellers: DataFrame, flag: str) -> DataFrame:
+    """Listings with a column ``flag`` that tells whether their seller exists."""
+    known = sellers.select(F.col("id").alias("seller_id"), F.lit(True).alias(flag))
+    return lookup_join(listings, known, "seller_id", how="left").withColumn(flag, F.coalesce(flag, F.lit(False)))
 
 
 def rank_rows(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
@@ -86,14 +84,14 @@ def chosen_listings(listings: DataFrame, chosen: DataFrame, *columns: str) -> Da
     return rows.dropDuplicates()
 
 
-def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int,
+def top_k_per_group(df: DataFrame, group: str | list[str], order: list[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of every group with ranks 1..k.
 
     Spark plans ``row_number() <= k`` as a group limit that runs before and after the shuffle,
     so a group holding a large share of all rows sends only k rows per partition.
     """
-    w = Window.partitionBy(group).orderBy(*order)
+    w = Window.partitionBy(*([group] if isinstance(group, str) else group)).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
@@ -119,6 +117,8 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
 
 # A join key holding more than this share of one side's rows has its rows dealt to many tasks.
 HOT_KEY_SHARE = 0.005
+# Keys that a task's sketch keeps count of; its error is a small part of the share above.
+MAX_TRACKED = 10_000
 
 
 def hot_keys(counts: DataFrame, key: str, n: str = "n", share: float = HOT_KEY_SHARE) -> list:
@@ -157,7 +157,36 @@ def spread_join(big: DataFrame, small: DataFrame, key: str, hot: list, how: str
     return left.join(right, on=[key, "_part"], how=how).drop("_part")
 
 
-def split_hot_key_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """``spread_join`` after counting the rows of ``big`` per key to find the hot ones."""
-    counts = checkpointed(big.groupBy(key).agg(F.count("*").alias("n")))
-    return spread_join(big, small, key, hot_keys(counts, key), how)
+def frequent_keys(rows: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Keys that hold more than ``share`` of all rows, found in one pass and without a shuffle.
+
+    Each task keeps a frequent-items sketch of bounded size, and the sketches are merged. They may
+    name a key slightly below the limit, but miss none above it.
+    """
+    top = F.call_function("approx_top_k", F.col(key), F.lit(int(1 / share)), F.lit(MAX_TRACKED))
+    found = rows.agg(F.count("*").alias("n"), top.alias("top")).collect()[0]
+    return [t["item"] for t in found["top"] or [] if t["item"] is not None and t["count"] > share * found["n"]]
+
+
+def split_hot_key_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                       counted: DataFrame | None = None) -> DataFrame:
+    """``spread_join`` with the frequent keys of ``big``.
+
+    ``counted`` names a cheaper table to find them in, such as the scan that ``big`` was derived from.
+    """
+    return spread_join(big, small, key, frequent_keys(big if counted is None else counted, key), how)
+
+
+def lookup_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Join a large table to a table with one row per key that is read straight from its files.
+
+    The small table's texts and numbers are measured first. Within ``max_bytes`` it is broadcast and
+    the large table stays where it is; beyond, its frequent keys are dealt to many tasks.
+    """
+    texts = [F.octet_length(c) for c, kind in small.dtypes if kind == "string"]
+    row_bytes = sum((F.coalesce(t, F.lit(0)) for t in texts), F.lit(16 * len(small.columns)))
+    size = small.agg(F.sum(row_bytes)).collect()[0][0] or 0
+    if size <= max_bytes:
+        return big.join(F.broadcast(small), on=key, how=how)
+    return split_hot_key_join(big, small, key, how)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kiezmarkt.config import INTENT_CONFIDENCE, RULES, RuleConfig
 from kiezmarkt.functions.text import intent_of, lower_text
 from kiezmarkt.operators.common import (active_listings, chosen_listings, distinct_listings,
-                                        distinct_requests, rank_rows, split_hot_key_join)
+                                        distinct_requests, lookup_join, rank_rows, split_hot_key_join)
 
 CONTEXT_COLUMNS = ["title", "price_cents", "condition", "city", "description", "category",
                    "detected_brand", "tags"]
@@ -31,9 +31,9 @@ def message_context(messages: DataFrame, listings: DataFrame, sellers: DataFrame
     asked = active_listings(listings.filter(F.col("status") == "active").select("id", "seller_id", "status", *columns)
                             .join(wanted, on="id", how="left_semi"), "seller_id", *columns)
     names = sellers.select(F.col("id").alias("seller_id"), F.col("username").alias("seller_name"))
-    ctx = (split_hot_key_join(asked, names, "seller_id").drop("seller_id")
+    ctx = (lookup_join(asked, names, "seller_id").drop("seller_id")
            .withColumnRenamed("id", "listing_id").withColumn("found", F.lit(True)))
-    out = split_hot_key_join(msgs, ctx, "listing_id", how="left")
+    out = split_hot_key_join(msgs, ctx, "listing_id", how="left", counted=messages)
     return out.select("request_id", "listing_id", "buyer_message", "seller_style", "min_price_eur",
                       F.coalesce("found", F.lit(False)).alias("found"), *columns, "seller_name")
 
@@ -140,7 +140,7 @@ def unanswered_messages(messages: DataFrame, listings: DataFrame, sellers: DataF
             .select(F.col("id").alias("listing_id"), "status", "seller_id",
                     F.lit(True).alias("_listed")))
     known = sellers.select(F.col("id").alias("seller_id"), F.lit(True).alias("_seller"))
-    out = split_hot_key_join(msgs, split_hot_key_join(rows, known, "seller_id", how="left"), "listing_id", how="left")
+    out = split_hot_key_join(msgs, lookup_join(rows, known, "seller_id", how="left"), "listing_id", how="left", counted=messages)
     reason = (F.when(F.col("_listed").isNull(), "no_listing")
               .when(F.coalesce(F.col("status"), F.lit("")) != "active", "inactive")
               .when(F.col("_seller").isNull(), "no_seller"))

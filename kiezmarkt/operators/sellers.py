@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiezmarkt.functions.text import like_exact
-from kiezmarkt.operators.common import (active_listings, distinct_listings, join_small,
+from kiezmarkt.operators.common import (active_listings, distinct_listings, join_small, lookup_join,
                                         split_hot_key_join, top_k_per_group)
+from kiezmarkt.session import stored
 
 
 def _substrings(text: Column, n: int) -> Column:
@@ -94,10 +95,10 @@ def seller_profile_lookup(lookups: DataFrame, sellers: DataFrame, listings: Data
     Only listings of matched sellers are ranked (a semi-join narrows the listing scan first);
     the per-seller ranking keeps k rows per group before and after its shuffle.
     """
-    found = find_sellers(lookups, sellers)
+    found = stored(find_sellers(lookups, sellers), "found-sellers")
     matched = found.filter("found").select("seller_id").dropDuplicates(["seller_id"])
     # Narrow the listings to matched sellers before de-duplicating them.
-    narrowed = listings.filter(F.col("status") == "active").join(matched, "seller_id", "left_semi")
+    narrowed = lookup_join(listings.filter(F.col("status") == "active"), matched, "seller_id", "left_semi")
     own = active_listings(narrowed, "seller_id", "created_at")
     counts = own.groupBy("seller_id").agg(F.count("*").alias("active_listings"))
     recent = (top_k_per_group(own, "seller_id",
@@ -108,9 +109,9 @@ def seller_profile_lookup(lookups: DataFrame, sellers: DataFrame, listings: Data
     profile = sellers.select(F.col("id").alias("seller_id"), "trust_score", "friendly_score",
                              "total_sales", "total_purchases", "avg_response_time_min", "city",
                              "created_at")
-    out = (found.join(profile, on="seller_id", how="left")
-           .join(recent, on="seller_id", how="left")
-           .join(counts, on="seller_id", how="left"))
+    # Many lookups ask for one seller, and all that found nobody share the null id.
+    known = profile.join(matched, on="seller_id").join(recent, on="seller_id", how="left").join(counts, on="seller_id", how="left")
+    out = split_hot_key_join(found, known, "seller_id", how="left")
     hit = F.col("found")
     return out.select(
         "request_id", "found", "seller_id", "username", "trust_score", "friendly_score",
@@ -133,8 +134,8 @@ def listing_details(ids: DataFrame, listings: DataFrame, sellers: DataFrame) ->
     seller = sellers.select(F.col("id").alias("seller_id"), "username", "trust_score",
                             "friendly_score", "total_sales", "total_purchases",
                             "avg_response_time_min", F.col("city").alias("seller_city"))
-    detail = found.join(seller, on="seller_id", how="inner").withColumnRenamed("id", "listing_id")
-    out = ids.select("request_id", "listing_id").join(detail, on="listing_id", how="left")
+    detail = lookup_join(found, seller, "seller_id").withColumnRenamed("id", "listing_id")
+    out = split_hot_key_join(ids.select("request_id", "listing_id"), detail, "listing_id", how="left")
     return out.select(
         "request_id", "listing_id", F.col("seller_id").isNotNull().alias("found"), "title",
         "description", "category", "subcategory", "condition", "status", "city",

@@ -13,10 +13,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiezmarkt.operators import audit, classify, generate, replies, search
+from kiezmarkt.config import STATUSES
+from kiezmarkt.operators import audit, classify, generate, replies, saved_searches, search
 from kiezmarkt.operators.common import distinct_listings, distinct_requests, split_hot_key_join
-from kiezmarkt.session import job_folder, new_job_folder, stored, work_folder
+from kiezmarkt.session import job_folder, new_job_folder, stored
 from kiezmarkt.sources import schemas, store
+from kiezmarkt.sources.changes import FIXES, NEW_LISTINGS, NEW_REPLIES, Market, current_tables, market_of
 from kiezmarkt.sources.tables import conform, read_table, table_path
 
 # Fixed processing time of the batch jobs' registered runs, so reruns give equal rows.
@@ -79,67 +81,26 @@ LISTING_OUTPUT = ["request_id", "id", "seller_id", "title", "description", "cate
                   "is_sustainable", "created_at"]
 
 
-def with_appends(spark: SparkSession, base: str, schema, *append_roots: str) -> DataFrame:
-    """A table's base files together with every committed batch below its append roots."""
-    table = conform(spark.read.parquet(base), schema).select(*schema.names)
-    for root in append_roots:
-        extra = store.read_appends(spark, root, schema)
-        if extra is not None:
-            table = table.unionByName(conform(extra, schema).select(*schema.names))
-    return table
+def store_listings(market: Market, drafts: DataFrame, now: datetime, kind: str = "draft") -> DataFrame:
+    """Generate listings for drafts, give them new ids, store them once, return them.
 
-
-def listings_in(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """The listings as the jobs that ran in the work folder left them.
-
-    These are the latest day's fixed snapshot, if there is one, and every listing stored since.
+    Every draft of the batch is priced against the same listings. Ids continue after the current
+    maximum in ascending request_id order. A draft is known by the ``kind`` of its request and its
+    id; those stored by an earlier run are left out, so a rerun after a stop stores nothing twice.
+    The result is the stored row of every draft, whichever run stored it.
     """
-    table = with_appends(spark, table_path(folder, "listings"), schemas.LISTINGS, f"{work}/listing-appends")
-    days = [store.finished_snapshot(spark, d) for d in store.subfolders(spark, f"{work}/fixed-days", "day=")]
-    done = [d for d in days if d is not None]
-    if not done:
-        return table
-    fixed = spark.read.schema(schemas.LISTINGS).parquet(done[-1])
-    return fixed.unionByName(table.join(fixed.select("id"), on="id", how="left_anti").select(*schemas.LISTINGS.names))
-
-
-def current_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """The listings with what earlier runs in the session's work folder stored and fixed."""
-    return listings_in(spark, folder, work_folder(spark, "listings"))
-
-
-def current_reply_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The reply log with the replies that earlier runs in the same work folder logged."""
-    return with_appends(spark, table_path(folder, "reply_log"), schemas.REPLY_LOG, job_folder(spark, "reply-appends"))
-
-
-def store_listings(spark: SparkSession, drafts: DataFrame, base: str, append_root: str,
-                   now: datetime) -> DataFrame:
-    """Generate listings for drafts, give them new ids, append them once, return them.
-
-    Every draft of the batch is priced against the same snapshot. Ids continue after the
-    current maximum in ascending request_id order. Drafts already stored by an earlier run
-    (of this or another batch) are left out, so a rerun after a stop stores nothing twice;
-    the result is the stored row of every draft of the batch, whichever run stored it.
-    """
-    table = with_appends(spark, base, schemas.LISTINGS, append_root)
-    done = store.read_appends(spark, append_root, schemas.LISTINGS)
+    done = market.new_listings(kind)
     todo = drafts
     if done is not None:
-        todo = drafts.join(done.select(F.col("source_request_id").alias("request_id")), "request_id",
-                           "left_anti")
-    key = store.batch_key(drafts)
-    if store.committed_attempt(spark, append_root, key) is None:
+        todo = drafts.join(done.select(F.col("source_request_id").alias("request_id")), "request_id", "left_anti")
+    if done is None or not todo.isEmpty():
+        table = market.listings()
         top = table.agg(F.max("id")).collect()[0][0] or 0
-        rows = generate.generate_listings(todo, table)
-        rows = store.sequential_ids(rows, "request_id", int(top))
-        appended = rows.select(*[F.col(c) for c in schemas.LISTINGS.names if c not in ("id", "created_at")],
-                             "id", _wall_clock(now).alias("created_at"),
-                             F.col("request_id").alias("source_request_id"))
-        store.append_batch(appended.select(*schemas.LISTINGS.names, "source_request_id"), append_root, key)
-    kept = store.read_appends(spark, append_root, schemas.LISTINGS)
+        rows = store.sequential_ids(generate.generate_listings(todo, table), "request_id", int(top))
+        rows = rows.withColumns({"created_at": _wall_clock(now), "source_kind": F.lit(kind), "source_request_id": F.col("request_id")})
+        market.listing_log.write(rows.select(*NEW_LISTINGS.names), "new")
     mine = drafts.select(F.col("request_id").alias("source_request_id")).dropDuplicates()
-    return (kept.join(mine, "source_request_id", "left_semi")
+    return (market.new_listings(kind).join(mine, "source_request_id", "left_semi")
             .withColumnRenamed("source_request_id", "request_id").select(*LISTING_OUTPUT))
 
 
@@ -147,33 +108,22 @@ REPLY_OUTPUT = ["request_id", "listing_id", "log_id", "reply_type", "confidence"
                 "offer_eur", "reply"]
 
 
-def answer_and_log(spark: SparkSession, messages: DataFrame, listings: DataFrame, sellers: DataFrame,
-                   log_base: str, append_root: str, now: datetime) -> DataFrame:
-    """Answer every distinct message about an active listing and append one log row each.
+def answer_and_log(market: Market, messages: DataFrame, listings: DataFrame, sellers: DataFrame,
+                   now: datetime) -> DataFrame:
+    """Answer every distinct message about an active listing and log one reply for each.
 
-    Log ids continue after the current maximum in ascending request_id order. Messages already
-    answered by an earlier committed batch are skipped, and a rerun of a committed batch only
-    reads it back.
+    Log ids continue after the current maximum in ascending request_id order. Messages that any
+    earlier run answered, as a batch or as a stream, are left out.
     """
-    msgs = distinct_requests(messages)
-    log = conform(spark.read.parquet(log_base), schemas.REPLY_LOG)
-    done = store.read_appends(spark, append_root, schemas.REPLY_LOG)
+    msgs, done = distinct_requests(messages), market.new_replies()
     if done is not None:
         msgs = msgs.join(done.select("request_id"), "request_id", "left_anti")
-        log = log.select(*schemas.REPLY_LOG.names).unionByName(done.select(*schemas.REPLY_LOG.names))
-    key = store.batch_key(messages)
-    if store.committed_attempt(spark, append_root, key) is None:
-        top = log.agg(F.max("id")).collect()[0][0] or 0
-        drafted = replies.draft_replies(msgs, listings, sellers)
-        numbered = store.sequential_ids(drafted, "request_id", int(top), "log_id")
-        rows = numbered.select(F.col("log_id").alias("id"), "listing_id", "buyer_message", "reply",
-                               "reply_type", "confidence",
-                               _wall_clock(now).alias("created_at"),
-                               "request_id", "negotiable", "offer_eur")
-        store.append_batch(rows, append_root, key)
-    kept = store.read_appends(spark, append_root, schemas.REPLY_LOG)
+    top = market.replies().agg(F.max("id")).collect()[0][0] or 0
+    drafted = store.sequential_ids(replies.draft_replies(msgs, listings, sellers), "request_id", int(top))
+    if done is None or not drafted.isEmpty():
+        market.log_replies(drafted.withColumn("created_at", _wall_clock(now)))
     mine = messages.select("request_id").dropDuplicates()
-    return (kept.join(mine, "request_id", "left_semi")
+    return (market.new_replies().join(mine, "request_id", "left_semi")
             .withColumnRenamed("id", "log_id").select(*REPLY_OUTPUT))
 
 
@@ -191,53 +141,84 @@ def apply_fixes(listings: DataFrame, fixes: DataFrame) -> DataFrame:
                       else F.col(c) for c in schemas.LISTINGS.names])
 
 
-def optimize_and_apply(listings: DataFrame, sellers: DataFrame, out_folder: str) -> tuple[DataFrame, str]:
-    """Compute fixes, write the new full snapshot to a new folder, return (fixes, snapshot path)."""
-    fixes = stored(audit.fixes_for_score(listings, sellers), "fixes")
-    path = store.write_snapshot(apply_fixes(listings, fixes), out_folder)
-    return fixes, path
-
+def fix_listings(market: Market, sellers: DataFrame, ids: DataFrame | None = None, key: str | None = None) -> DataFrame:
+    """Audit the requested listings, or all, and store what changes; one row per audited listing.
 
-def optimize_requested(ids: DataFrame, listings: DataFrame, sellers: DataFrame, out_folder: str) -> DataFrame:
-    """Audit the requested listings alone, write a snapshot with their fixes, answer each request.
-
-    One row per request: scores, whether a fix applied and the listing's values afterwards, or
-    found = false where the listing or its seller does not exist.
+    A request is known by its ``key``, by default derived from the requested ids or, without any,
+    from the changes that other jobs stored before. A rerun returns the outcome of the first run
+    and fixes nothing twice; other requests, and later changes, are audited anew.
+    """
+    log = market.listing_log
+    if key is None and ids is not None:
+        key = store.batch_key(ids, "request_id", "listing_id")
+    elif key is None:
+        others = [c.number for c in log.changes() if not c.key.startswith("all-")]
+        key = f"all-{max(others, default=0)}"
+    done = log.find("fixed", key)
+    if done is None:
+        outcome = audit.fixed_listings(market.listings(), sellers, ids, with_price=ids is not None)
+        done = log.write(outcome.withColumn("number", F.lit(0)).select(*FIXES.names), "fixed", key)
+    return market.spark.read.schema(FIXES).parquet(done.path)
+
+
+def requested_outcomes(ids: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One row per request: scores, whether a fix applied and the listing's values afterwards.
+
+    ``found`` is false where the listing or its seller does not exist.
     """
-    outcomes = stored(audit.fixed_listings(listings, sellers, ids), "requested-fixes")
-    store.write_snapshot(apply_fixes(listings, outcomes.filter("changed")), out_folder)
-    found = outcomes.withColumnRenamed("id", "listing_id").withColumn("found", F.lit(True))
+    found = outcomes.drop("number").withColumnRenamed("id", "listing_id").withColumn("found", F.lit(True))
     out = split_hot_key_join(ids.select("request_id", "listing_id"), found, "listing_id", how="left")
     return out.select("request_id", "listing_id", F.coalesce("found", F.lit(False)).alias("found"), "findings",
                       "current_score", "potential_score", "changed", "title", "tags", "listing_quality_score")
 
 
-def market_day(spark: SparkSession, folder: str, work: str, now: datetime) -> DataFrame:
+def market_day(market: Market, messages: DataFrame, drafts: DataFrame, sellers: DataFrame, now: datetime) -> DataFrame:
     """Answer the messages, store the drafts, fix the listings; return the listings read afresh.
 
-    Everything is stored below ``work``, where ``listings_in`` finds it. A rerun of the same day
-    finds what is finished and stores nothing twice.
+    A rerun of the same day finds what is finished and stores nothing twice.
     """
-    messages, drafts, sellers = (read_table(spark, folder, n) for n in ("messages", "drafts", "sellers"))
-    log, appended = f"{work}/reply-appends", f"{work}/listing-appends"
-    log_base = table_path(folder, "reply_log")
-    answer_and_log(spark, messages, listings_in(spark, folder, work), sellers, log_base, log, now)
-    store_listings(spark, drafts, table_path(folder, "listings"), appended, now)
-    today = f"{work}/fixed-days/day={now:%Y-%m-%d}"
-    if store.finished_snapshot(spark, today) is None:
-        optimize_and_apply(listings_in(spark, folder, work), sellers, today)
+    answer_and_log(market, messages, market.listings(), sellers, now)
+    store_listings(market, drafts, now)
+    day = f"day-{now:%Y-%m-%d}"
+    fix_listings(market, sellers, key=day)
+    market.store_full_copy(day)
     asked = drafts.select(F.col("request_id").alias("source_request_id")).dropDuplicates()
-    new = (store.read_appends(spark, appended, schemas.LISTINGS).join(asked, "source_request_id", "left_semi")
-           .select("id", F.lit(True).alias("_new")))
-    answers = (with_appends(spark, log_base, schemas.REPLY_LOG, log)
-               .groupBy(F.col("listing_id").alias("id")).agg(F.count("*").alias("_replies")))
-    rows = distinct_listings(listings_in(spark, folder, work), "title", "tags", "price_cents", "status",
-                             "listing_quality_score")
+    new = market.new_listings("draft").join(asked, "source_request_id", "left_semi").select("id", F.lit(True).alias("_new"))
+    answers = market.replies().groupBy(F.col("listing_id").alias("id")).agg(F.count("*").alias("_replies"))
+    rows = distinct_listings(market.listings(), "title", "tags", "price_cents", "status", "listing_quality_score")
     return (rows.join(new, on="id", how="left").join(answers, on="id", how="left")
             .select("id", F.coalesce("_new", F.lit(False)).alias("is_new"), "title", "tags", "price_cents", "status",
                     "listing_quality_score", F.coalesce("_replies", F.lit(0)).alias("replies")))
 
 
+def sync_statuses(market: Market, changes: DataFrame) -> DataFrame:
+    """Bring listing statuses up to date with the status log; return the listings that changed.
+
+    A listing's latest change since its creation decides; an unknown status there changes nothing.
+    Only the changed listings are stored, and a second run finds none.
+    """
+    last = (changes.join(distinct_listings(market.listings(), "created_at").withColumnRenamed("id", "listing_id"), "listing_id")
+            .filter(F.col("changed_at") >= F.col("created_at")).groupBy(F.col("listing_id").alias("id"))
+            .agg(F.max(F.struct("changed_at", "change_id", F.lower("new_status").alias("status"))).alias("last")))
+    stale = (distinct_listings(market.listings(), "status").join(last.filter(F.col("last.status").isin(*STATUSES)), "id")
+             .filter(~F.col("status").eqNullSafe(F.col("last.status")))
+             .select("id", F.col("status").alias("old_status"), F.col("last.status").alias("new_status"), "last.changed_at",
+                     F.lit(0).alias("number")))
+    done = market.listing_log.write(stale, "status")
+    return market.spark.read.parquet(done.path).drop("number")
+
+
+def brands_after_fixes(market: Market, ids: DataFrame, sellers: DataFrame) -> DataFrame:
+    """For each stored brand, the listings a search for it finds before and after fixing those requested."""
+    before = market.listings()
+    brands = before.select(F.col("detected_brand").alias("brand")).filter("brand != ''").distinct()
+    found_before = stored(saved_searches.listings_per_brand(before, brands), "brand-counts")
+    fix_listings(market, sellers, ids)
+    found_after = saved_searches.listings_per_brand(market.listings(), found_before.select("brand"))
+    return found_before.withColumnRenamed("found", "found_before").join(
+        found_after.withColumnRenamed("found", "found_after"), on="brand")
+
+
 def fixes_until_stable(spark: SparkSession, listings: DataFrame, sellers: DataFrame, out_folder: str,
                        max_rounds: int = 20) -> DataFrame:
     """Repeat audit-and-fix rounds until a round changes nothing; report changed listings.
@@ -351,15 +332,16 @@ def listing_data_profile(listings: DataFrame) -> DataFrame:
 
 def load_listings_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Clean listings snapshot (partitioned by status) with a quarantine of unreadable rows."""
-    out = job_folder(spark, "listings-snapshot")
-    return load_snapshot(spark, table_path(folder, "listings"), out, schemas.LISTINGS,
-                         partition_by=("status",))
+    source = table_path(folder, "listings")
+    out = f"{job_folder(spark, 'listings-snapshot')}/{store.input_version(spark, source)}"
+    return load_snapshot(spark, source, out, schemas.LISTINGS, partition_by=("status",))
 
 
 def load_sellers_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sellers snapshot with a quarantine of unreadable or conflicting rows."""
-    out = job_folder(spark, "sellers-snapshot")
-    return load_snapshot(spark, table_path(folder, "sellers"), out, schemas.SELLERS)
+    source = table_path(folder, "sellers")
+    out = f"{job_folder(spark, 'sellers-snapshot')}/{store.input_version(spark, source)}"
+    return load_snapshot(spark, source, out, schemas.SELLERS)
 
 
 def load_reply_log_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,56 +355,67 @@ def reply_log_daily_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_and_store_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Generate listings for the drafts and append them once, with new ids."""
-    drafts = read_table(spark, folder, "drafts")
-    return store_listings(spark, drafts, table_path(folder, "listings"),
-                          job_folder(spark, "listing-appends"), BATCH_NOW)
+    """Generate listings for the drafts and store them once, with new ids."""
+    return store_listings(market_of(spark, folder, "stored-listings"), read_table(spark, folder, "drafts"), BATCH_NOW)
 
 
 def photo_to_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Analyse photo descriptions into drafts for one shop seller, then store them as listings."""
     analysis = classify.analyze_descriptions(read_table(spark, folder, "descriptions"))
     drafts = generate.drafts_from_analysis(analysis, PHOTO_SELLER_ID)
-    return store_listings(spark, drafts, table_path(folder, "listings"),
-                          job_folder(spark, "listing-appends"), BATCH_NOW)
+    return store_listings(market_of(spark, folder, "stored-listings"), drafts, BATCH_NOW, kind="photo")
 
 
 def auto_reply_and_log(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every message about an active listing and log each reply once."""
-    messages, listings, sellers = (read_table(spark, folder, n) for n in ("messages", "listings", "sellers"))
-    return answer_and_log(spark, messages, listings, sellers, table_path(folder, "reply_log"),
-                          job_folder(spark, "reply-appends"), BATCH_NOW)
+    market = market_of(spark, folder, "logged-replies")
+    return answer_and_log(market, read_table(spark, folder, "messages"), market.listings(),
+                          read_table(spark, folder, "sellers"), BATCH_NOW)
 
 
 def audit_listings_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quality findings of every listing that has a seller."""
-    listings, sellers = read_table(spark, folder, "listings"), read_table(spark, folder, "sellers")
     out = new_job_folder(spark, "audit-findings")
-    audit.audit_listings(listings, sellers).write.mode("errorifexists").parquet(out)
+    audit.audit_listings(*current_tables(spark, folder, "listings", "sellers")).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
 def optimize_and_apply_fixes(spark: SparkSession, folder: str) -> DataFrame:
-    """Write a new listings snapshot with the proposed fixes applied; return the fixes."""
-    listings, sellers = read_table(spark, folder, "listings"), read_table(spark, folder, "sellers")
-    fixes, _ = optimize_and_apply(listings, sellers, job_folder(spark, "fixed-listings"))
-    return fixes
+    """Store the proposed fixes and a full copy of the listings with them; return the fixes."""
+    market = market_of(spark, folder, "fixed-listings")
+    fixes = fix_listings(market, read_table(spark, folder, "sellers"))
+    market.store_full_copy(market.listing_log.changes()[-1].key)
+    return fixes.filter("changed").select("id", "title", "tags", "listing_quality_score")
 
 
 def optimize_requested_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Audit and fix only the listings that requests name; return each request's outcome."""
-    ids, listings, sellers = (read_table(spark, folder, n) for n in ("ids", "listings", "sellers"))
-    return optimize_requested(ids, listings, sellers, job_folder(spark, "requested-fixes"))
+    market, ids = market_of(spark, folder, "fixed-listings"), read_table(spark, folder, "ids")
+    outcomes = fix_listings(market, read_table(spark, folder, "sellers"), ids)
+    market.store_full_copy(store.batch_key(ids, "request_id", "listing_id"))
+    return requested_outcomes(ids, outcomes)
+
+
+def brand_search_after_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many more listings a search for each brand finds once the requested listings are fixed."""
+    ids, sellers = read_table(spark, folder, "ids"), read_table(spark, folder, "sellers")
+    return brands_after_fixes(market_of(spark, folder, "fixed-listings"), ids, sellers)
+
+
+def sync_listing_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the listings whose status the log has changed since, and return them."""
+    return sync_statuses(market_of(spark, folder, "statuses"), read_table(spark, folder, "status_changes"))
 
 
 def run_market_day(spark: SparkSession, folder: str) -> DataFrame:
     """A day's replies, new listings and fixes, then the listings as later reads see them."""
-    return market_day(spark, folder, work_folder(spark, "market-day"), BATCH_NOW)
+    messages, drafts, sellers = (read_table(spark, folder, n) for n in ("messages", "drafts", "sellers"))
+    return market_day(market_of(spark, folder, "market-day"), messages, drafts, sellers, BATCH_NOW)
 
 
 def apply_fixes_until_stable(spark: SparkSession, folder: str) -> DataFrame:
     """Repeat fix rounds until nothing changes; return each changed listing's final state."""
-    listings, sellers = read_table(spark, folder, "listings"), read_table(spark, folder, "sellers")
+    listings, sellers = current_tables(spark, folder, "listings", "sellers")
     return fixes_until_stable(spark, listings, sellers, new_job_folder(spark, "fix-rounds"))
 
 
@@ -430,7 +423,7 @@ def export_search_json(spark: SparkSession, folder: str) -> DataFrame:
     """Write a search page as JSON lines and read it back."""
     from kiezmarkt.plans.market import TEXT_SEARCH, TEXT_SORT, TEXT_LIMIT
 
-    listings, sellers = read_table(spark, folder, "listings"), read_table(spark, folder, "sellers")
+    listings, sellers = current_tables(spark, folder, "listings", "sellers")
     page = search.search_listings(listings, sellers, TEXT_SEARCH, TEXT_SORT, TEXT_LIMIT)
     out = store.export_json(page, new_job_folder(spark, "search-json"))
     from pyspark.sql.types import StringType, StructField, StructType
@@ -452,7 +445,7 @@ def validate_requests_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_data_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, empty values and off-domain values per listing column."""
-    return listing_data_profile(read_table(spark, folder, "listings"))
+    return listing_data_profile(*current_tables(spark, folder, "listings"))
 
 
 # --- reports with a side result from the same snapshot ------------------------------------------
@@ -465,7 +458,7 @@ def search_page_with_info(spark: SparkSession, folder: str) -> DataFrame:
     """
     from kiezmarkt.plans.market import FLAGSHIP_LIMIT, FLAGSHIP_SEARCH, FLAGSHIP_SORT
 
-    listings, sellers = read_table(spark, folder, "listings"), read_table(spark, folder, "sellers")
+    listings, sellers = current_tables(spark, folder, "listings", "sellers")
     page = search.search_listings(listings, sellers, FLAGSHIP_SEARCH, FLAGSHIP_SORT, FLAGSHIP_LIMIT)
     info = search.search_page_info(listings, sellers, FLAGSHIP_SEARCH, FLAGSHIP_LIMIT)
     info.coalesce(1).write.mode("errorifexists").json(new_job_folder(spark, "page-info"))
@@ -476,7 +469,7 @@ def trending_report_with_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The trend report, with the market totals written beside it from the same table reads."""
     from kiezmarkt.operators import catalog
 
-    listings, sellers = read_table(spark, folder, "listings"), read_table(spark, folder, "sellers")
+    listings, sellers = current_tables(spark, folder, "listings", "sellers")
     report = catalog.trending_report(listings, sellers)
     catalog.marketplace_totals(listings).coalesce(1).write.mode("errorifexists").json(
         new_job_folder(spark, "market-totals"))

@@ -1,17 +1,18 @@
 """Read-only market jobs over a data folder holding the marketplace tables.
 
 Every function takes ``(spark, folder)``, reads the tables it needs from that folder and
-returns the result DataFrame; nothing is collected to the driver.
+returns the result DataFrame; nothing is collected to the driver. Where the session names a work
+folder, the tables are read with what writing jobs stored there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kiezmarkt.operators import (audit, catalog, classify, generate, pricing, replies, sales,
-                                 search, sellers)
+from kiezmarkt.operators import (audit, catalog, classify, generate, history, pricing, replies, sales,
+                                 saved_searches, search, sellers, similar)
 from kiezmarkt.operators.search import SearchArgs
-from kiezmarkt.sources.tables import read_table
+from kiezmarkt.sources.changes import current_tables as _t
 
 # The search the market page shows first: cheap electronics, newest first, five per page.
 FLAGSHIP_SEARCH = SearchArgs(category="Elektronik", max_price_eur=10.0)
@@ -23,10 +24,6 @@ TEXT_SORT = "price_asc"
 TEXT_LIMIT = 20
 
 
-def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, n) for n in names]
-
-
 def filter_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Active listings matching the flagship search (Elektronik up to 10 EUR)."""
     listings, = _t(spark, folder, "listings")
@@ -312,3 +309,38 @@ def learn_sale_chance(spark: SparkSession, folder: str) -> DataFrame:
 def message_threads(spark: SparkSession, folder: str) -> DataFrame:
     """Each buyer message as follow-up, first contact or further contact of a known buyer."""
     return sales.message_threads(*_t(spark, folder, "messages", "message_senders"))
+
+
+def run_saved_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Each saved search with its number of matches and its twenty newest ones."""
+    return saved_searches.run_saved_searches(*_t(spark, folder, "probes", "listings", "sellers"))
+
+
+def listing_search_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """For each active listing, the saved searches that find it, now and after a price cut."""
+    return saved_searches.listing_search_demand(*_t(spark, folder, "listings", "probes"))
+
+
+def duplicate_listing_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings that their seller seems to have posted more than once."""
+    return similar.duplicate_listing_candidates(*_t(spark, folder, "listings"))
+
+
+def suggest_alternatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Similarly priced listings of the same kind for messages about a listing that is gone."""
+    return similar.suggest_alternatives(*_t(spark, folder, "messages", "listings", "sellers"))
+
+
+def ranked_text_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The active listings whose words fit each listing draft best."""
+    return similar.ranked_text_search(*_t(spark, folder, "drafts", "listings", "sellers"))
+
+
+def suggest_usernames(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers one typing error away from a username that was searched in vain."""
+    return similar.suggest_usernames(*_t(spark, folder, "lookups", "sellers"))
+
+
+def market_size_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings on offer and the sum of their prices, per day and category."""
+    return history.market_size_by_day(*_t(spark, folder, "listings", "status_changes"))

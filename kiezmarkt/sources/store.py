@@ -1,19 +1,13 @@
-"""Writing tables: checked snapshots with a quarantine, idempotent appends and JSON export.
-
-Parquet folders have no transactions, so every write goes to a folder of its own:
-
-* a snapshot is written once to a new folder and never over the folder it was read from;
-* an append is a batch folder ``batch=<key>`` below the table's append root, where the key is
-  derived from the batch's own request ids; each write attempt gets its own
-  ``attempt=<id>`` folder, a rerun of a batch that already committed finds the attempt's
-  ``_SUCCESS`` marker and writes nothing, and readers take one finished attempt per batch, so
-  no request is ever stored twice;
-* nothing is deleted: a stopped write leaves only Spark's hidden temporary files behind, in an
-  attempt folder that readers ignore.
+"""Writing tables: checked snapshots with a quarantine, new ids and JSON export.
+
+Parquet folders have no transactions, so a snapshot is written once to a new folder and never
+over the folder it was read from. Nothing is deleted: a stopped write leaves files behind in an
+attempt folder that readers ignore.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -122,14 +116,20 @@ def write_snapshot(df: DataFrame, folder: str, quarantine: DataFrame | None = No
     return snapshot
 
 
-def batch_key(requests: DataFrame, key: str = "request_id") -> str:
-    """A name for a batch, derived from its distinct request ids (one aggregate row)."""
-    row = (requests.select(key).dropDuplicates()
-           .agg(F.count("*").alias("n"), F.sum(F.xxhash64(key).cast("decimal(38,0)")).alias("h"),
-                F.min(key).alias("lo"), F.max(key).alias("hi"))
+def batch_key(requests: DataFrame, *keys: str) -> str:
+    """A name for a batch, derived from the distinct values of its columns ``keys`` (one aggregate row)."""
+    row = (requests.select(*keys).dropDuplicates()
+           .agg(F.count("*").alias("n"), F.sum(F.xxhash64(*keys).cast("decimal(38,0)")).alias("h"))
            .collect()[0])
-    h = int(row["h"] or 0) % (1 << 64)
-    return f"{row['n']}-{row['lo']}-{row['hi']}-{h:016x}"
+    return f"{row['n']}-{int(row['h'] or 0) % (1 << 64):016x}"
+
+
+def input_version(spark: SparkSession, path: str) -> str:
+    """A name for a table's files as they are now: their place, number, size and last change."""
+    p, fs = _fs_path(spark, path)
+    found = fs.getContentSummary(p)
+    facts = (path.rstrip("/"), found.getFileCount(), found.getLength(), fs.getFileStatus(p).getModificationTime())
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
 
 
 def sequential_ids(df: DataFrame, order_col: str, start: int, id_col: str = "id") -> DataFrame:
@@ -161,51 +161,6 @@ def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
                   if st.isDirectory() and st.getPath().getName().startswith(prefix))
 
 
-def committed_attempt(spark: SparkSession, append_root: str, key: str) -> str | None:
-    """The first finished write attempt of one batch, or None if no attempt finished."""
-    batch = f"{append_root.rstrip('/')}/batch={key}"
-    done = [p for p in subfolders(spark, batch, "attempt=") if committed(spark, p)]
-    return done[0] if done else None
-
-
-def append_batch(df: DataFrame, append_root: str, key: str) -> str:
-    """Append one batch to a table's append root unless that batch already committed.
-
-    Every attempt writes to a folder of its own, so files left by a stopped attempt can
-    never be merged into a later one; readers take exactly one finished attempt per batch.
-    """
-    spark = df.sparkSession
-    done = committed_attempt(spark, append_root, key)
-    if done is not None:
-        return done
-    path = f"{append_root.rstrip('/')}/batch={key}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def committed_batches(spark: SparkSession, append_root: str) -> list[str]:
-    """One finished attempt folder per batch below an append root.
-
-    A write that was stopped leaves only Spark's temporary files in its attempt folder; such
-    folders are ignored, and a rerun writes a new attempt.
-    """
-    paths = []
-    for batch in subfolders(spark, append_root, "batch="):
-        key = batch.rsplit("batch=", 1)[1]
-        done = committed_attempt(spark, append_root, key)
-        if done is not None:
-            paths.append(done)
-    return paths
-
-
-def read_appends(spark: SparkSession, append_root: str, schema: StructType) -> DataFrame | None:
-    """Every committed batch below an append root, or None when nothing was appended yet."""
-    paths = committed_batches(spark, append_root)
-    if not paths:
-        return None
-    return spark.read.option("basePath", append_root).parquet(*paths).drop("batch", "attempt")
-
-
 def export_json(df: DataFrame, folder: str) -> str:
     """Write rows as JSON lines: every field present (null as null), ISO timestamps with
     microseconds and no zone, text as UTF-8 characters."""

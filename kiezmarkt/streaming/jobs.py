@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from kiezmarkt.functions.text import (add_category, brand_of, condition_of, defects_of, intent_of,
                                       joined_text, lower_text)
+from kiezmarkt.session import job_folder
 from kiezmarkt.sources import schemas, store
+from kiezmarkt.sources.changes import NEW_REPLIES, Market, market_of
+from kiezmarkt.sources.tables import read_table, table_path
+
+# Messages sent before this moment are left to the stream where both kinds of jobs answer.
+SWITCH_AT = datetime(2026, 1, 1)
 
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -137,6 +143,7 @@ def stream_marketplace_totals(spark: SparkSession, source: str, sink: str, check
     active = stream.filter(F.col("status") == "active").select("id", "seller_id", "category", "price_cents")
 
     def merge(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()  # read several times below
         parts = (batch.select(F.lit("seller").alias("kind"), F.col("seller_id").cast("string").alias("value"))
                  .filter(F.col("value").isNotNull())
                  .unionByName(batch.select(F.lit("category").alias("kind"), F.col("category").alias("value"))
@@ -146,6 +153,7 @@ def stream_marketplace_totals(spark: SparkSession, source: str, sink: str, check
         (batch.agg(F.count("*").alias("n"), F.sum(F.col("price_cents").cast("double")).alias("s"),
                    F.count("price_cents").alias("c"))
          .write.mode("append").parquet(f"{sink}/sums/epoch={epoch}"))
+        batch.unpersist()
 
     q = (active.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -173,75 +181,62 @@ def totals_from_sink(spark: SparkSession, sink: str) -> DataFrame:
                     F.count_if(F.col("kind") == "category").alias("categories"))
 
 
-def stream_auto_reply(spark: SparkSession, source: str, listings: DataFrame, sellers: DataFrame,
-                      log_base: str, append_root: str, checkpoint: str, now: datetime | None = None) -> DataFrame:
-    """Answer messages as they arrive and append each reply to the log exactly once.
+def stream_auto_reply(spark: SparkSession, source: str, market: Market, sellers: DataFrame, checkpoint: str,
+                      now: datetime | None = None, until: datetime | None = None) -> DataFrame:
+    """Answer messages as they arrive and log each reply exactly once; with ``until``, those sent before.
 
-    Every micro-batch is answered by the batch job against the fixed listing snapshot; its
-    appended log batch is keyed by its own request ids and skips messages answered before,
-    so a retried micro-batch or a re-delivery in a later batch adds nothing.
+    Every micro-batch is answered by the batch job against the listings as they were at the start.
+    Both use one reply log and skip messages it answers already, so a retried micro-batch, a
+    re-delivery in a later one or a batch job on the same messages adds nothing.
     """
-    from kiezmarkt.plans.jobs import answer_and_log
+    from kiezmarkt.plans.jobs import REPLY_OUTPUT, answer_and_log
 
-    stream = read_stream(spark, source, schemas.MESSAGES)
+    stream, listings = read_stream(spark, source, schemas.MESSAGES), market.listings()
+    if until is not None:
+        stream = stream.filter(F.col("sent_at") < F.lit(until.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz"))
 
     def answer(batch: DataFrame, epoch: int) -> None:
-        if batch.isEmpty():
-            return
-        stamp = now or datetime.now()
-        answer_and_log(spark, batch, listings, sellers, log_base, append_root, stamp)
+        batch = batch.persist()  # read several times below
+        if not batch.isEmpty():
+            answer_and_log(market, batch, listings, sellers, now or datetime.now())
+        batch.unpersist()
 
     q = (stream.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     _run(q)
-    out = store.read_appends(spark, append_root, schemas.REPLY_LOG)
-    from kiezmarkt.plans.jobs import REPLY_OUTPUT
+    out = market.new_replies()
     if out is None:
-        return spark.createDataFrame([], (
-            "request_id long, listing_id long, log_id long, reply_type string, confidence double, "
-            "negotiable boolean, offer_eur double, reply string")).select(*REPLY_OUTPUT)
+        out = spark.createDataFrame([], NEW_REPLIES)
     return out.withColumnRenamed("id", "log_id").select(*REPLY_OUTPUT)
 
 
-
-
 # --- (spark, folder) wrappers: each run streams the folder's table into its job folder ----
 
 def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
-    from kiezmarkt.session import job_folder
-
     root = job_folder(spark, job)
     return f"{root}/sink", f"{root}/checkpoint"
 
 
 def listing_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the listings through the keyword rules into a sink table."""
-    from kiezmarkt.sources.tables import table_path
-
     sink, ckpt = _folders(spark, "stream-enrichment")
     return stream_listing_enrichment(spark, table_path(folder, "listings"), sink, ckpt)
 
 
 def new_listings_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream daily new-listing counts per category, accepting late rows."""
-    from kiezmarkt.sources.tables import table_path
-
     sink, ckpt = _folders(spark, "stream-daily")
     return stream_new_listings_daily(spark, table_path(folder, "listings"), sink, ckpt)
 
 
 def message_intents_hourly_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream hourly message counts per reply type, accepting late rows."""
-    from kiezmarkt.sources.tables import table_path
-
     sink, ckpt = _folders(spark, "stream-intents")
     return stream_message_intents_hourly(spark, table_path(folder, "messages"), sink, ckpt)
 
 
 def marketplace_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream running market totals over the listings."""
-    from kiezmarkt.sources.tables import table_path
-
     sink, ckpt = _folders(spark, "stream-totals")
     return stream_marketplace_totals(spark, table_path(folder, "listings"), sink, ckpt)
 
@@ -249,9 +244,21 @@ def marketplace_totals_job(spark: SparkSession, folder: str) -> DataFrame:
 def auto_reply_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream auto-replies to buyer messages, logging each reply once."""
     from kiezmarkt.plans.jobs import BATCH_NOW
-    from kiezmarkt.sources.tables import read_table, table_path
 
-    sink, ckpt = _folders(spark, "stream-replies")
-    return stream_auto_reply(spark, table_path(folder, "messages"), read_table(spark, folder, "listings"),
-                             read_table(spark, folder, "sellers"), table_path(folder, "reply_log"),
-                             sink, ckpt, BATCH_NOW)
+    _, ckpt = _folders(spark, "stream-replies")
+    return stream_auto_reply(spark, table_path(folder, "messages"), market_of(spark, folder, "logged-replies"),
+                             read_table(spark, folder, "sellers"), ckpt, BATCH_NOW)
+
+
+def answer_by_stream_and_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer earlier messages by the stream and the rest by the batch job, into one reply log."""
+    from kiezmarkt.plans.jobs import BATCH_NOW, answer_and_log
+
+    market = market_of(spark, folder, "logged-replies")
+    messages, sellers = read_table(spark, folder, "messages"), read_table(spark, folder, "sellers")
+    _, ckpt = _folders(spark, f"stream-replies-{SWITCH_AT:%Y-%m-%d}")
+    stream_auto_reply(spark, table_path(folder, "messages"), market, sellers, ckpt, BATCH_NOW, until=SWITCH_AT)
+    answered = answer_and_log(market, messages, market.listings(), sellers, BATCH_NOW)
+    sent = messages.select("request_id", F.when(F.col("sent_at") < F.lit(f"{SWITCH_AT}").cast("timestamp_ntz"), "stream")
+                           .otherwise("batch").alias("answered_by")).distinct()
+    return answered.join(sent, on="request_id").select("request_id", "listing_id", "log_id", "answered_by", "reply_type", "confidence")
