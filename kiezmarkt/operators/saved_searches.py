@@ -23,18 +23,14 @@ KIND = ["query", "category", "condition"]
 
 
 def pieces(text: Column, sizes: list[int]) -> Column:
-    """The distinct runs of consecutive characters of ``text`` that have one of the given sizes."""
-    letters = F.split(F.coalesce(text, F.lit("")), "")
-    letters = F.filter(letters, lambda c: c != "")
+    """The distinct runs of consecutive characters of ``text`` that have one of the given sizes.
 
-    def of(size: int) -> Column:
-        if not size:
-            return F.array(F.lit(""))
-        starts = F.sequence(F.lit(1), F.size(letters) - size + 1)
-        runs = F.transform(starts, lambda i: F.concat(*[F.get(letters, i + (k - 1)) for k in range(size)]))
-        return F.when(F.size(letters) >= size, runs).otherwise(F.array().cast("array<string>"))
-
-    return F.array_distinct(F.flatten(F.array(*map(of, sizes))))
+    A pattern that looks ahead and consumes nothing matches at every character (but not in the middle
+    of one that is stored as two units), so a text is read once per size.
+    """
+    runs = [F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"(?s)(?!\p{{Cs}})(?=(.{{{n}}}))"), F.lit(1))
+            if n else F.array(F.lit("")) for n in sizes]
+    return F.array_distinct(F.flatten(F.array(*runs)))
 
 
 def text_matches(queries: DataFrame, listings: DataFrame) -> DataFrame:
@@ -77,7 +73,7 @@ def search_requests(probes: DataFrame) -> DataFrame:
     price = F.col("your_price_eur")
     valid = (F.coalesce(F.col("condition").isin(*CONDITIONS), F.lit(True))
              & F.coalesce((price >= 0) & (price < float("inf")), F.lit(True)))
-    cents = F.coalesce(F.least(price * 100, F.lit(9e18)).cast("long"), F.lit(NO_LIMIT))
+    cents = F.when(price.isNull(), NO_LIMIT).otherwise(F.least(price * 100, F.lit(9e18)).cast("long"))
     kind = F.struct(F.lower(blank_to_null(F.col("subcategory"))).alias("query"),
                     blank_to_null(F.col("category")).alias("category"), F.col("condition"))
     return probes.withColumn("valid", valid).select(

@@ -21,8 +21,9 @@ from kiezmarkt.session import checkpointed, stored
 ALIKE_PERCENT, PRICE_PART = 70, 20
 
 
-def _title_pieces(title: str) -> Column:
-    return pieces(F.col(title), [3]) if isinstance(title, str) else title
+def title_pieces(title: str) -> Column:
+    """The distinct runs of three characters of a title column; a shorter title is its own piece."""
+    return F.when(F.length(title) < 3, F.array(title)).otherwise(pieces(F.col(title), [3]))
 
 
 def similar_titles(titles: DataFrame) -> DataFrame:
@@ -31,8 +32,7 @@ def similar_titles(titles: DataFrame) -> DataFrame:
     Two titles that share 70% of their pieces share one of the few rarest pieces of each, and
     differ in size by 30% at most. Only titles that meet in such a piece are compared.
     """
-    cut = F.when(F.length("title") < 3, F.array("title")).otherwise(pieces(F.col("title"), [3]))
-    sets = stored(titles.withColumn("pieces", cut), "title-pieces")
+    sets = stored(titles.withColumn("pieces", title_pieces("title")), "title-pieces")
     counts = sets.select(F.explode("pieces").alias("piece")).groupBy("piece").agg(F.count("*").alias("n"))
     ranked = join_small(sets.select("seller_id", "title", F.size("pieces").alias("size"), F.explode("pieces").alias("piece")),
                         counts, on="piece")
@@ -45,10 +45,9 @@ def similar_titles(titles: DataFrame) -> DataFrame:
     near = ((F.col("title") != F.col("other")) & (100 * F.col("size") >= ALIKE_PERCENT * F.col("other_size"))
             & (100 * F.col("other_size") >= ALIKE_PERCENT * F.col("size")))
     pairs = rare.join(other, on=["seller_id", "piece"]).filter(near).select("seller_id", "title", "other").distinct()
-    cut_of = lambda c: F.when(F.length(c) < 3, F.array(c)).otherwise(pieces(F.col(c), [3]))
     shared = F.size(F.array_intersect("a", "b"))
     united = F.size("a") + F.size("b") - shared
-    return (pairs.withColumns({"a": cut_of("title"), "b": cut_of("other")}).withColumns({"s": shared, "u": united})
+    return (pairs.withColumns({"a": title_pieces("title"), "b": title_pieces("other")}).withColumns({"s": shared, "u": united})
             .filter(100 * F.col("s") >= ALIKE_PERCENT * F.col("u"))
             .select("seller_id", "title", "other", (F.col("s") / F.col("u")).alias("similarity")))
 
