@@ -13,6 +13,7 @@ from kiezmarkt.operators import audit, replies, search
 from kiezmarkt.plans import jobs
 from kiezmarkt.session import WORK_FOLDER
 from kiezmarkt.sources import schemas, store
+from kiezmarkt.sources.changes import MERGE_AFTER, NEW_REPLIES, ChangeLog, Market, current_tables
 from kiezmarkt.sources.tables import read_table, table_path
 from kiezmarkt.streaming import jobs as streams
 from tests.conftest import assert_same_rows, data_dir
@@ -58,41 +59,37 @@ def test_seller_snapshot_quarantines_conflicting_copies(spark, scratch):
 
 def test_stored_listings_are_appended_once(spark, scratch):
     folder = data_dir("sf0.001")
-    drafts = read_table(spark, folder, "drafts")
-    base = table_path(folder, "listings")
-    appends = f"{scratch}/appends"
-    first = jobs.store_listings(spark, drafts, base, appends, NOW)
-    rows = first.collect()
+    drafts, market = read_table(spark, folder, "drafts"), Market(spark, folder, scratch)
+    rows = jobs.store_listings(market, drafts, NOW).collect()
     assert len(rows) == drafts.count()
     top = read_table(spark, folder, "listings").agg(F.max("id")).collect()[0][0]
     by_request = sorted(rows, key=lambda r: r.request_id)
     assert [r.id for r in by_request] == list(range(top + 1, top + 1 + len(rows)))
     assert all(r.created_at == NOW for r in rows)
-    again = jobs.store_listings(spark, drafts, base, appends, NOW).collect()
+    again = jobs.store_listings(market, drafts, NOW).collect()
     assert sorted(again) == sorted(rows)
-    table = jobs.with_appends(spark, base, schemas.LISTINGS, appends)
-    assert table.count() == read_table(spark, folder, "listings").count() + len(rows)
+    n = market.listings().count()
+    assert n == read_table(spark, folder, "listings").count() + len(rows)
     # A later batch that repeats some drafts stores only the new ones.
-    more = jobs.store_listings(spark, drafts.orderBy("request_id").limit(5), base, appends, NOW).collect()
+    more = jobs.store_listings(market, drafts.orderBy("request_id").limit(5), NOW).collect()
     assert sorted(more) == sorted(by_request[:5])
-    assert jobs.with_appends(spark, base, schemas.LISTINGS, appends).count() == table.count()
+    assert market.listings().count() == n
 
 
 def test_replies_are_logged_once(spark, scratch):
     folder = data_dir("sf0.001")
     messages, listings, sellers = (read_table(spark, folder, n) for n in ("messages", "listings", "sellers"))
-    log_base = table_path(folder, "reply_log")
-    appends = f"{scratch}/log"
-    out = jobs.answer_and_log(spark, messages, listings, sellers, log_base, appends, NOW).collect()
+    market = Market(spark, folder, scratch)
+    out = jobs.answer_and_log(market, messages, listings, sellers, NOW).collect()
     ids = [r.request_id for r in out]
     assert len(ids) == len(set(ids))
-    top = spark.read.parquet(log_base).agg(F.max("id")).collect()[0][0]
+    top = read_table(spark, folder, "reply_log").agg(F.max("id")).collect()[0][0]
     ordered = sorted(out, key=lambda r: r.request_id)
     assert [r.log_id for r in ordered] == list(range(top + 1, top + 1 + len(out)))
     assert all(r.reply for r in out)
-    again = jobs.answer_and_log(spark, messages, listings, sellers, log_base, appends, NOW).collect()
+    again = jobs.answer_and_log(market, messages, listings, sellers, NOW).collect()
     assert sorted(again) == sorted(out)
-    logged = store.read_appends(spark, appends, schemas.REPLY_LOG)
+    logged = market.new_replies()
     assert logged.count() == len(out)
     assert logged.filter(F.col("created_at") != F.lit(NOW)).count() == 0
 
@@ -112,8 +109,9 @@ def test_search_json_round_trip(spark, scratch):
 def test_fixes_are_idempotent_on_titles_and_tags(spark, scratch):
     folder = data_dir("sf0.001")
     listings, sellers = read_table(spark, folder, "listings"), read_table(spark, folder, "sellers")
-    fixes, path = jobs.optimize_and_apply(listings, sellers, f"{scratch}/one")
-    snap = spark.read.parquet(path)
+    market = Market(spark, folder, scratch)
+    fixes = jobs.fix_listings(market, sellers).filter("changed")
+    snap = market.store_full_copy("one")
     assert snap.count() == listings.select("id").distinct().count()
     again = audit.fixes_for_score(snap, sellers)
     joined = again.alias("a").join(snap.alias("s"), "id")
@@ -167,20 +165,26 @@ def test_fix_rounds_equal_full_table_rounds(spark, scratch):
     assert got == state
 
 
-def test_unfinished_batches_are_ignored(spark, scratch):
-    import os
+def test_unfinished_changes_are_ignored(spark, scratch):
+    log = ChangeLog(spark, f"{scratch}/log")
+    # What a stopped write leaves behind: a folder with only temporary files.
+    os.makedirs(f"{scratch}/log/change=00000001.new.k1/_temporary/0/task_0")
+    open(f"{scratch}/log/change=00000001.new.k1/_temporary/0/task_0/part-0.parquet", "w").close()
+    assert log.changes() == [] and log.find("new", "k1") is None
+    first = log.write(spark.range(3), "new", "k1")
+    assert log.changes() == [first] and log.find("new", "k1") == first and first.number == 2
+    full = log.write(spark.range(5), "full")
+    last = log.write(spark.range(1), "new")
+    assert log.changes(since="full") == [full, last] and len(log.changes()) == 3
 
-    from kiezmarkt.sources.store import append_batch, committed_batches, read_appends
 
-    root = f"{scratch}/appends"
-    # What a stopped write leaves behind: an attempt folder with only temporary files.
-    os.makedirs(f"{root}/batch=k1/attempt=stopped/_temporary/0/task_0")
-    open(f"{root}/batch=k1/attempt=stopped/_temporary/0/task_0/part-0.parquet", "w").close()
-    assert committed_batches(spark, root) == []
-    first = append_batch(spark.range(3), root, "k1")
-    assert committed_batches(spark, root) == [first]
-    assert append_batch(spark.range(5), root, "k1") == first  # a rerun writes nothing
-    assert read_appends(spark, root, None).count() == 3
+def test_many_small_additions_are_merged(spark, scratch):
+    market = Market(spark, data_dir("sf0.001"), scratch)
+    row = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in NEW_REPLIES.fields])
+    for i in range(MERGE_AFTER + 3):
+        market.log_replies(row.withColumn("request_id", F.lit(i).cast("long")))
+    assert sorted(r.request_id for r in market.new_replies().collect()) == list(range(MERGE_AFTER + 3))
+    assert len(market.reply_log.changes(since="merged")) < 5
 
 
 @pytest.fixture()
@@ -192,12 +196,72 @@ def work_folder(spark, scratch):
 
 def test_jobs_store_nothing_twice_in_one_work_folder(spark, work_folder):
     folder = data_dir("sf0.001")
-    for job, current, base in ((jobs.generate_and_store_listings, jobs.current_listings, "listings"),
-                               (jobs.auto_reply_and_log, jobs.current_reply_log, "reply_log")):
+    for job, base in ((jobs.generate_and_store_listings, "listings"), (jobs.auto_reply_and_log, "reply_log")):
         before = spark.read.parquet(f"{folder}/{base}.parquet").count()
         first = sorted(map(str, job(spark, folder).collect()))
         assert sorted(map(str, job(spark, folder).collect())) == first
-        assert current(spark, folder).count() == before + len(first)
+        assert current_tables(spark, folder, base)[0].count() == before + len(first)
+
+
+def test_each_kind_of_request_is_stored_in_one_work_folder(spark, work_folder):
+    """Drafts and photo descriptions share their request ids; neither may pass for the other."""
+    folder = data_dir("sf0.001")
+    drafts = jobs.generate_and_store_listings(spark, folder).collect()
+    photos = jobs.photo_to_listing(spark, folder).collect()
+    assert len(photos) == read_table(spark, folder, "descriptions").count()
+    assert not {r.id for r in drafts} & {r.id for r in photos}
+    day = jobs.run_market_day(spark, folder).collect()
+    assert {r.id for r in day if r.is_new} == {r.id for r in drafts}
+
+
+def test_snapshots_follow_their_input(spark, work_folder):
+    small, large = (data_dir(s) for s in ("sf0.001", "sf0.01"))
+    for folder in (small, large, small):
+        assert jobs.load_sellers_snapshot(spark, folder).count() == read_table(spark, folder, "sellers").count()
+
+
+def test_later_requests_are_fixed_too_and_searches_find_the_new_titles(spark, work_folder):
+    folder = data_dir("sf0.001")
+    ids, sellers = read_table(spark, folder, "ids"), read_table(spark, folder, "sellers")
+    market = Market(spark, folder, work_folder)
+    half = [ids.filter(F.col("request_id") % 2 == i) for i in (0, 1)]
+    outcomes = [jobs.fix_listings(market, sellers, part).filter("changed").collect() for part in half]
+    assert all(outcomes) and [r for r in jobs.fix_listings(market, sellers, half[0]).filter("changed").collect()] == outcomes[0]
+    titles = {r.id: r.title for found in outcomes for r in found}
+    listings, = current_tables(spark, folder, "listings")
+    now = {r.id: r.title for r in listings.select("id", "title").collect()}
+    before = {r.id: r.title for r in read_table(spark, folder, "listings").select("id", "title").collect()}
+    assert now == before | titles and now != before
+    stored_rows = sum(spark.read.parquet(c.path).count() for c in market.listing_log.changes())
+    assert stored_rows <= ids.count()
+
+
+def test_status_changes_are_seen_by_later_reads(spark, work_folder):
+    folder = data_dir("sf0.01")
+    before = {r.id: r.status for r in read_table(spark, folder, "listings").select("id", "status").collect()}
+    changed = jobs.sync_listing_status(spark, folder).collect()
+    now = {r.id: r.status for r in current_tables(spark, folder, "listings")[0].select("id", "status").collect()}
+    assert changed and now == before | {r.id: r.new_status for r in changed}
+    assert jobs.sync_listing_status(spark, folder).count() == 0
+
+
+def test_brand_searches_find_more_after_fixes(spark, work_folder):
+    folder = data_dir("sf0.001")
+    first, again = jobs.brand_search_after_fixes(spark, folder).collect(), jobs.brand_search_after_fixes(spark, folder).collect()
+    assert all(r.found_after >= r.found_before for r in first) and any(r.found_after > r.found_before for r in first)
+    assert {(r.brand, r.found_after) for r in first} == {(r.brand, r.found_before) for r in again}
+
+
+def test_stream_and_batch_answer_each_message_once(spark, work_folder):
+    folder = data_dir("sf0.001")
+    both = streams.answer_by_stream_and_batch(spark, folder).collect()
+    assert {r.answered_by for r in both} == {"stream", "batch"}
+    assert len({r.request_id for r in both}) == len({r.log_id for r in both}) == len(both)
+    alone = jobs.answer_and_log(Market(spark, folder, f"{work_folder}/alone"), *(read_table(spark, folder, n) for n in (
+        "messages", "listings", "sellers")), NOW)
+    assert {(r.request_id, r.reply_type) for r in both} == {(r.request_id, r.reply_type) for r in alone.collect()}
+    assert jobs.auto_reply_and_log(spark, folder).count() == streams.auto_reply_job(spark, folder).count() == len(both)
+    assert current_tables(spark, folder, "reply_log")[0].count() == read_table(spark, folder, "reply_log").count() + len(both)
 
 
 def test_streamed_replies_resume_in_one_work_folder(spark, work_folder):
@@ -206,7 +270,8 @@ def test_streamed_replies_resume_in_one_work_folder(spark, work_folder):
 
 
 def test_snapshot_replaces_a_partial_one_and_keeps_a_finished_one(spark, work_folder):
-    partial = f"{work_folder}/listings-snapshot/attempt=0/snapshot"
+    version = store.input_version(spark, table_path(data_dir("sf0.001"), "listings"))
+    partial = f"{work_folder}/listings-snapshot/{version}/attempt=0/snapshot"
     os.makedirs(partial)
     with open(f"{partial}/part-0.parquet", "w") as left_over:
         left_over.write("cut off")  # made up: what a stopped write may leave
@@ -214,7 +279,7 @@ def test_snapshot_replaces_a_partial_one_and_keeps_a_finished_one(spark, work_fo
     n = first.count()
     assert n == first.select("id").distinct().count() > 0
     assert jobs.load_listings_snapshot(spark, data_dir("sf0.001")).count() == n
-    finished = [a for a in os.listdir(f"{work_folder}/listings-snapshot") if a != "attempt=0"]
+    finished = [a for a in os.listdir(f"{work_folder}/listings-snapshot/{version}") if a != "attempt=0"]
     assert len(finished) == 1
 
 
@@ -245,7 +310,8 @@ def test_reply_wording(spark):
 def test_requested_listings_alone_are_fixed(spark, scratch):
     folder = data_dir("sf0.001")
     ids, listings, sellers = (read_table(spark, folder, n) for n in ("ids", "listings", "sellers"))
-    out = jobs.optimize_requested(ids, listings, sellers, scratch).collect()
+    market = Market(spark, folder, scratch)
+    out = jobs.requested_outcomes(ids, jobs.fix_listings(market, sellers, ids)).collect()
     every = {r.id: r for r in audit.propose_fixes(listings, sellers).collect()}
     assert len(out) == ids.count() and any(r.changed for r in out) and not all(r.found for r in out)
     for r in out:
@@ -255,7 +321,7 @@ def test_requested_listings_alone_are_fixed(spark, scratch):
             assert (r.findings, r.current_score, r.potential_score) == (
                 want.findings, want.current_score, want.potential_score)
     before = {r.id: r for r in listings.distinct().collect()}
-    after = spark.read.schema(schemas.LISTINGS).parquet(store.finished_snapshot(spark, scratch)).collect()
+    after = market.store_full_copy("after").collect()
     fixed = {r.listing_id: (r.title, r.tags, r.listing_quality_score) for r in out if r.changed}
     assert len(after) == len(before)
     for r in after:
@@ -264,15 +330,14 @@ def test_requested_listings_alone_are_fixed(spark, scratch):
             r.id, (old.title, old.tags, old.listing_quality_score))
 
 
-def test_later_reads_see_a_market_day_and_a_rerun_changes_nothing(spark, scratch):
+def test_later_reads_see_a_market_day_and_a_rerun_changes_nothing(spark, work_folder):
     folder = data_dir("sf0.001")
-    first = jobs.market_day(spark, folder, scratch, NOW).collect()
-    again = jobs.market_day(spark, folder, scratch, NOW).collect()
+    first, again = (jobs.run_market_day(spark, folder).collect() for _ in range(2))
     assert_same_rows([tuple(r) for r in again], [tuple(r) for r in first])
     old = {r.id for r in read_table(spark, folder, "listings").select("id").collect()}
     assert {r.id for r in first if not r.is_new} == old
     assert sum(r.is_new for r in first) == read_table(spark, folder, "drafts").count()
-    found = jobs.listings_in(spark, folder, scratch)
+    found, = current_tables(spark, folder, "listings")
     assert {r.id: r.title for r in found.select("id", "title").collect()} == {r.id: r.title for r in first}
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kiezmarkt.operators import replies
 from kiezmarkt.plans import jobs
-from kiezmarkt.sources.tables import read_table, table_path
+from kiezmarkt.sources.changes import Market
+from kiezmarkt.sources.tables import read_table
 from kiezmarkt.streaming import jobs as streams
 from tests.conftest import assert_same_rows, data_dir
 
@@ -64,13 +65,12 @@ def test_stream_replies_match_batch_after_restart(spark, scratch):
     folder = data_dir("sf0.001")
     messages, listings, sellers = (read_table(spark, folder, n) for n in ("messages", "listings", "sellers"))
     parts = split_into_files(messages, f"{scratch}/parts", 3, "request_id")
-    appends, ckpt = f"{scratch}/log", f"{scratch}/ckpt"
-    log_base = table_path(folder, "reply_log")
+    market, ckpt = Market(spark, folder, scratch), f"{scratch}/ckpt"
     copy_files(spark, parts[:1], f"{scratch}/stream")
-    streams.stream_auto_reply(spark, f"{scratch}/stream", listings, sellers, log_base, appends, ckpt, NOW)
+    streams.stream_auto_reply(spark, f"{scratch}/stream", market, sellers, ckpt, NOW)
     copy_files(spark, parts[1:] + parts[:1], f"{scratch}/stream")
-    out = streams.stream_auto_reply(spark, f"{scratch}/stream", listings, sellers, log_base, appends, ckpt, NOW)
-    batch = jobs.answer_and_log(spark, messages, listings, sellers, log_base, f"{scratch}/batch", NOW)
+    out = streams.stream_auto_reply(spark, f"{scratch}/stream", market, sellers, ckpt, NOW)
+    batch = jobs.answer_and_log(Market(spark, folder, f"{scratch}/batch"), messages, listings, sellers, NOW)
     cols = ["request_id", "listing_id", "reply_type", "confidence", "negotiable", "offer_eur", "reply"]
     assert_same_rows([tuple(r) for r in out.select(*cols).collect()],
                      [tuple(r) for r in batch.select(*cols).collect()])
