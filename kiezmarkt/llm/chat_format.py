@@ -19,9 +19,9 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
     Of equal conversations the smallest id stays and ``n_copies`` counts them all.
     """
-    body = F.xxhash64(F.coalesce("text", F.lit("")))
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), body.alias("body"),
-                        F.length("text").alias("size")).filter("conv_id is not null").distinct()
+    text = F.coalesce("text", F.lit(""))  # as they are rendered: a null text is empty, a null role unknown
+    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.xxhash64(text).alias("body"),
+                        F.length(text).alias("size")).filter("conv_id is not null").distinct()
     order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "body", "size")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("place", F.row_number().over(order))

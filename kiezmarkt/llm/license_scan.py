@@ -28,6 +28,16 @@ NOTICES = {
     "subject to the terms of the mozilla public license": "mpl",
     "licensed under a creative commons attribution 4 0 international license": "cc-by-4",
     "all rights reserved": "all-rights-reserved",
+    # The notices that these licenses ask to be put at the head of a file.
+    "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the "
+    "license you may obtain a copy of the license at": "apache-2",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
+    "license as published by the free software foundation either version 3 of the license or at your option any later "
+    "version": "gpl-3",
+    "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not "
+    "distributed with this file you can obtain one at": "mpl",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies": "isc",
 }
 RUN = 3
 # Diagonals this close belong to one occurrence of an edited notice.
@@ -82,7 +92,9 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     diagonals = votes.groupBy("row", "doc_id", "notice", "label", "exact", "runs", "diagonal").agg(
         F.count("*").alias("votes"), F.min("pos").alias("start"), F.max("pos").alias("stop"))
     by_notice = Window.partitionBy("row", "doc_id", "notice").orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(by_notice) > SHIFT)
+    # Diagonals a whole notice apart are two notices, also where a short one is repeated at once.
+    reach = F.least(F.lit(SHIFT), F.col("runs") + RUN - 2)
+    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(by_notice) > reach)
     occurrences = (diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
                    .withColumn("occurrence", F.sum("apart").over(by_notice))
                    .groupBy("row", "doc_id", "notice", "label", "exact", "runs", "occurrence")

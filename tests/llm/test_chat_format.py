@@ -24,3 +24,9 @@ def test_odd_turns(spark):
     assert rows == {1: "<|system|>\nfirst\n<|end|>\n<|user|>\n\n<|end|>\n<|unknown|>\nlast < |user|>\n<|end|>\n",
                     2: "<|user|>\n\n<|end|>\n"}
     assert format_conversations(spark.createDataFrame([], TURNS)).count() == 0
+
+
+def test_texts_that_render_alike_are_alike(spark):
+    # Made-up turns: a missing text is an empty one, a missing role an unknown one.
+    log = [(1, 0, "user", "a", 0), (1, 1, None, None, 0), (2, 0, "user", "a", 0), (2, 1, "unknown", "", 0), (2, 2, "user", "b", 0)]
+    assert [r.conv_id for r in format_conversations(spark.createDataFrame(log, TURNS)).collect()] == [2]

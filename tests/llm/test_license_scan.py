@@ -54,3 +54,9 @@ def test_edited_notices(spark):
         "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.labels, r.n_base) for r in rows) == [(0, "", 0), (1, "", 0), (1, "mit", 0), (2, "", 0)]
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_short_notices_in_a_row(spark):
+    texts = [" ".join(["All rights reserved."] * n) for n in (1, 2, 3, 8)]
+    rows = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.labels for r in rows] == ["all-rights-reserved"] * 4

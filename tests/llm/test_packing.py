@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from kiezmarkt.llm.packing import TOKENIZER, Windows, WordEncoder, pack_documents
 
@@ -10,11 +11,11 @@ TOKENIZER_FILE = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
 def test_word_encoder_equals_the_tokenizer():
-    encode, rng = WordEncoder(TOKENIZER_FILE), random.Random(1)
+    encode, plain, rng = WordEncoder(TOKENIZER_FILE), Tokenizer.from_file(TOKENIZER_FILE), random.Random(1)
     letters = "aàÀbß ΣσςİıIé́ñ.,'s'LL_12٣½ \n\t\x1c\x85   <|endoftext|>漢字ไทย🙂ǅͅŉ"
-    for _ in range(3000):
-        text = "".join(rng.choice(letters) for _ in range(rng.randint(0, 12)))
-        wanted = encode.tokenizer.encode(text, add_special_tokens=False).ids
+    texts = ["".join(rng.choice(letters) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
+    for text in [*texts, "a <|startoftext|> b", "a<|endoftext|>b <|startoftext|>", "<|endoftext|>, ok"]:
+        wanted = plain.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encode(text), "<u4").tolist() == wanted, repr(text)
 
 
