@@ -37,6 +37,14 @@ def test_quality_judges_rows_without_or_with_repeated_ids(spark, scratch):
     assert sorted(kept, key=str) == sorted([docs[1], docs[3], *docs[5:]], key=str)
 
 
+def test_one_of_each_group_stays_whatever_its_id(spark, scratch):
+    rng = random.Random(3)
+    a, b = (_prose(rng, ["the", "ing", "and", "wh", "er"], 60) for _ in range(2))
+    docs = [(1, a), (2, a), (2, b), (None, b + " the"), (None, a)]
+    frame = spark.createDataFrame([(i, t, "aa", "s", 0, "x") for i, t in docs], SCHEMA)
+    assert sorted((r.doc_id, r.text) for r in corpus_pipeline.one_per_group(spark, frame, scratch).collect()) == [(1, a), (2, b)]
+
+
 def test_no_documents(spark, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
