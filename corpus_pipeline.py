@@ -26,14 +26,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, and one of each repeated row.
+    """Keep the document with the smallest id of each group of near-duplicates, and one of each repeated row.
 
-    Rows without an id are compared by their text with one another alone.
+    Ids may be null or repeat with other texts, so groups are formed of rows, not of ids.
     """
-    extra = minhash_dedup.find_near_duplicates(docs).filter("not kept").select("doc_id")
-    text = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return (docs.join(extra, on="doc_id", how="left_anti").withColumn("_text", text)
-            .dropDuplicates(["doc_id", "_text"]).select(docs.columns))
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", F.lit(0), "text"))
+    groups = minhash_dedup.find_near_duplicates(keyed.drop("doc_id"), key="_row").select(
+        F.col("doc_id").alias("_row"), F.col("component_id").alias("group"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = keyed.select("_row", "doc_id").join(groups.distinct(), on="_row").groupBy("group").agg(first.alias("_row")).select("_row")
+    return keyed.join(kept, on="_row", how="left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
