@@ -28,8 +28,9 @@ def market_size_by_day(listings: DataFrame, changes: DataFrame) -> DataFrame:
              .groupBy("category", "day").agg(F.sum("step").alias("listings"),
                                              F.sum(F.col("step") * F.coalesce("price_cents", F.lit(0))).alias("cents")))
     days = steps.groupBy("category").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    span = days.agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    grid = days.select("category").join(F.broadcast(span)).select("category", F.explode(F.sequence("first", "last")).alias("day"))
+    every = Window.partitionBy(F.lit(0))  # one row per category
+    grid = days.select("category", F.min("first").over(every).alias("first"), F.max("last").over(every).alias("last"))
+    grid = grid.select("category", F.explode(F.sequence("first", "last")).alias("day"))
     same = F.col("category").eqNullSafe(F.col("_category")) & (F.col("day") == F.col("_day"))
     filled = grid.join(steps.withColumnsRenamed({"category": "_category", "day": "_day"}), on=same, how="left")
     so_far = Window.partitionBy("category").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
