@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from datetime import datetime
 from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiezmarkt.config import STATUSES
-from kiezmarkt.operators import audit, classify, generate, replies, saved_searches, search
+from kiezmarkt.operators import audit, classify, generate, replies, saved_searches, search, totals
 from kiezmarkt.operators.common import distinct_listings, distinct_requests, split_hot_key_join
 from kiezmarkt.session import job_folder, new_job_folder, stored
 from kiezmarkt.sources import schemas, store
@@ -474,3 +475,9 @@ def trending_report_with_totals(spark: SparkSession, folder: str) -> DataFrame:
     catalog.marketplace_totals(listings).coalesce(1).write.mode("errorifexists").json(
         new_job_folder(spark, "market-totals"))
     return report
+
+
+def update_market_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per month and category; in a work folder, only months not summarised before are read."""
+    source = sha256(table_path(folder, "listings").encode()).hexdigest()[:16]
+    return totals.update_market_totals(*current_tables(spark, folder, "listings"), job_folder(spark, f"monthly-totals-{source}"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kiezmarkt.operators import (audit, catalog, classify, generate, history, pricing, replies, sales,
+from kiezmarkt.operators import (audit, buyers, catalog, classify, generate, history, pricing, replies, sales,
                                  saved_searches, search, sellers, similar)
 from kiezmarkt.operators.search import SearchArgs
 from kiezmarkt.sources.changes import current_tables as _t
@@ -344,3 +344,13 @@ def suggest_usernames(spark: SparkSession, folder: str) -> DataFrame:
 def market_size_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Listings on offer and the sum of their prices, per day and category."""
     return history.market_size_by_day(*_t(spark, folder, "listings", "status_changes"))
+
+
+def also_asked_about(spark: SparkSession, folder: str) -> DataFrame:
+    """The available listings that a listing's buyers asked about most."""
+    return buyers.also_asked_about(*_t(spark, folder, "messages", "message_senders", "listings", "sellers"))
+
+
+def buyer_message_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per buyer, the most listings written to within a day."""
+    return buyers.buyer_message_bursts(*_t(spark, folder, "messages", "message_senders"))

@@ -10,6 +10,7 @@ import pytest
 
 from kiezmarkt.plans import jobs, market, sql
 from kiezmarkt.streaming import jobs as streams
+from kiezmarkt.streaming import reminders
 from tests.conftest import assert_same_rows, data_dir
 
 
@@ -38,6 +39,7 @@ QUERIES = {
     "stream_new_listings_daily": streams.new_listings_daily_job,
     "stream_message_intents_hourly": streams.message_intents_hourly_job,
     "stream_marketplace_totals": streams.marketplace_totals_job,
+    "stream_reply_reminders": reminders.reply_reminders_job,
 }
 
 
