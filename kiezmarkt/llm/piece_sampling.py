@@ -31,6 +31,8 @@ BATCH_CHARS = 3_000_000
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 SCATTER = 0xD6E8FEB86659FD93
 WORDS = re.compile(r" *[^ ]+| +")
+# Longer words, as in scripts without blanks, are cut where no piece reaches across; parts are about this long.
+PART_CHARS = 64
 
 
 def padded_widths(lengths: np.ndarray) -> np.ndarray:
@@ -94,6 +96,34 @@ class PieceSampler:
             np.copyto(found, ids, where=(self.codes[ids] == codes) & (ids != missing))
         return found
 
+    def _prefixes(self, chars: np.ndarray) -> np.ndarray:
+        """Codes of the first 0, 1, 2, ... characters of every row."""
+        spelt = np.where(chars == 0x20, MARK, np.where(chars == MARK, -2, chars)).astype(np.uint64) + np.uint64(1)
+        prefix = np.zeros((len(chars), chars.shape[1] + 1), dtype=np.uint64)
+        for i in range(chars.shape[1]):
+            prefix[:, i + 1] = prefix[:, i] * PRIME + spelt[:, i]
+        return prefix
+
+    def parts(self, word: str) -> list[str]:
+        """``word``, cut at places that no piece reaches across, where its lattice falls apart too."""
+        if len(word) <= PART_CHARS:
+            return [word]
+        step, n = 256, len(word)
+        chars = np.frombuffer((word + "\0" * (step + self.longest)).encode("utf-32-le", "surrogatepass"), "<u4")
+        rows = np.lib.stride_tricks.sliding_window_view(chars, step + self.longest - 1)[:n:step]
+        crossed = np.zeros(n + step + self.longest + 1, dtype=np.int32)
+        for at in range(0, len(rows), 1024):
+            prefix = self._prefixes(rows[at:at + 1024].astype(np.int64))
+            for size in range(2, self.longest + 1):
+                ids = self._find(prefix[:, size:size + step] - prefix[:, :step] * self.powers[size])
+                starts = at * step + np.flatnonzero(ids != len(self.codes) - 1)
+                crossed[starts + 1] += 1
+                crossed[starts + size] -= 1
+        free = np.flatnonzero(np.cumsum(crossed)[:n] == 0)[1:]
+        chosen = np.searchsorted(free, np.arange(PART_CHARS, n, PART_CHARS))
+        cuts = [0, *np.unique(free[chosen[chosen < len(free)]]).tolist(), n]
+        return [word[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def _filter(self, words: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
         """Forward filtering of words of at most ``width`` characters.
 
@@ -102,10 +132,7 @@ class PieceSampler:
         """
         chars = np.frombuffer("".join(w.ljust(width, "\0") for w in words).encode("utf-32-le", "surrogatepass"), "<u4")
         chars = chars.reshape(len(words), width).astype(np.int64)
-        spelt = np.where(chars == 0x20, MARK, np.where(chars == MARK, -2, chars)).astype(np.uint64) + np.uint64(1)
-        prefix = np.zeros((len(words), width + 1), dtype=np.uint64)
-        for i in range(width):
-            prefix[:, i + 1] = prefix[:, i] * PRIME + spelt[:, i]
+        prefix = self._prefixes(chars)
         longest = min(self.longest, width)
         ids = np.full((len(words), width + 1, longest), len(self.codes) - 1, dtype=np.int32)
         for n in range(1, longest + 1):
@@ -128,7 +155,7 @@ class PieceSampler:
 
     def encode(self, texts: list[str], seeds: list[int]) -> list[np.ndarray]:
         """One sampled segmentation per text, reproducible from the text and its seed."""
-        words = [WORDS.findall(" " + text) for text in texts]
+        words = [[part for word in WORDS.findall(" " + text) for part in self.parts(word)] for text in texts]
         sizes = np.array([len(w) for w in words])
         names: dict[str, int] = {}
         own = np.array([names.setdefault(w, len(names)) for text in words for w in text], dtype=np.int64)

@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -44,6 +45,26 @@ def test_draws_follow_the_lattice(sampler):
         assert abs(found[cut] / n - share) <= 5 * np.sqrt(share / n) + 1e-4
 
 
+def test_long_words_are_cut_where_no_piece_reaches_across(sampler):
+    pieces = {b.decode() for i, b in enumerate(sampler.bytes_of) if b and i not in sampler.byte_ids}
+    rng = np.random.default_rng(3)
+    word = "".join(rng.choice(list("日本語学校東京大学中国人abthe-"), 3000))
+    parts = sampler.parts(word)
+    assert "".join(parts) == word and len(parts) > 10
+    for at in np.cumsum([len(p) for p in parts])[:-1]:
+        assert not any(word[a:b] in pieces for a in range(at - sampler.longest, at) for b in range(at + 1, a + sampler.longest + 1))
+
+
+def test_a_text_of_a_million_characters_without_blanks(sampler):
+    text = "".join(np.random.default_rng(4).choice(list("日本語学校東京大学中国人。"), 1_000_000))
+    tracemalloc.start()
+    found = sampler.encode([text], [1])[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sampler.decode(found.tolist()) == text
+    assert peak < 400 << 20
+
+
 def test_documents(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate([*ODD, None, "hello world"])], "doc_id long, text string, pieces int")
     one = encode_documents(docs.repartition(1), MODEL_FILE)
