@@ -27,8 +27,10 @@ FILE_BYTES = 1 << 30
 # Largest byte range of one request, and the unused bytes worth reading to save a request.
 RANGE_BYTES, GAP_BYTES = 8 << 20, 64 << 10
 INDEX = "page_id long, url string, payload_digest string, file string, offset long, length long"
-RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
-           "payload_digest string, payload binary")
+RECORDS = {"page_id": "long", "url": "string", "record_type": "string", "refers_to": "long", "payload_bytes": "long",
+           "payload_digest": "string", "payload": "binary"}
+# Archive bytes that one task reads.
+TASK_BYTES = 64 << 20
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> tuple[str, bytes]:
@@ -124,15 +126,18 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, ke
                   "archive-index")
 
 
-def read_records(index: DataFrame, folder: str) -> DataFrame:
+def read_records(index: DataFrame, folder: str, columns: list[str] | None = None) -> DataFrame:
     """The records that ``index`` lists, with their payloads; revisits have none of their own.
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload for both. Any selection
-    of index rows may be read; an empty one gives no rows.
+    of index rows may be read; an empty one gives no rows. ``columns`` names those to return, all by
+    default. The work is dealt by the length of the records, not of the index.
     """
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                         ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("payload", pa.binary())])
+    columns = columns or list(RECORDS)
+    schema = pa.schema([schema.field(c) for c in columns])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -148,7 +153,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     places = index.select("url", "file", "offset", "length")
-    return places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS)
+    total = places.agg(F.sum("length")).collect()[0][0] or 0
+    parts = max(total // TASK_BYTES + 1, min(index.sparkSession.sparkContext.defaultParallelism, total // RANGE_BYTES + 1))
+    dealt = places.repartitionByRange(int(parts), "file", "offset").sortWithinPartitions("file", "offset")
+    return dealt.mapInArrow(read, ", ".join(f"{c} {RECORDS[c]}" for c in columns))
 
 
 def merged_ranges(places: list[dict]) -> Iterator[list[dict]]:
@@ -169,5 +177,4 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page and describe the records as read back from the archives."""
     archives = new_job_folder(spark, "archives")
     index = write_archives(spark.read.parquet(f"{folder}/pages.parquet"), archives)
-    return read_records(index, archives).select("page_id", "payload_bytes", "payload_digest", "record_type",
-                                                "refers_to", "url")
+    return read_records(index, archives, ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"])
