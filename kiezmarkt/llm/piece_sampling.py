@@ -155,7 +155,8 @@ class PieceSampler:
 
     def encode(self, texts: list[str], seeds: list[int]) -> list[np.ndarray]:
         """One sampled segmentation per text, reproducible from the text and its seed."""
-        words = [[part for word in WORDS.findall(" " + text) for part in self.parts(word)] for text in texts]
+        words = [WORDS.findall(" " + text) for text in texts]
+        words = [w if max(map(len, w)) <= PART_CHARS else [p for word in w for p in self.parts(word)] for w in words]
         sizes = np.array([len(w) for w in words])
         names: dict[str, int] = {}
         own = np.array([names.setdefault(w, len(names)) for text in words for w in text], dtype=np.int64)
