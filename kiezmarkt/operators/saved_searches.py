@@ -1,13 +1,15 @@
 """Many searches at once: saved searches, the demand for listings, and how often brands are found.
 
-Searching once per request would compare every request with every listing. Here the pieces of up
-to three letters that the requests' texts contain are looked up in the listings, which gives an
-inverted index of those pieces alone. Each text is then checked only against the listings that
-hold its rarest piece. Requests that differ in their price limit share one list of matches.
+Searching once per request would compare every request with every listing. Here the requests' texts
+are looked up in the distinct words of the listings, by the rarest piece of up to three letters that
+each text contains. A text is then checked only against the listings that hold one of the words found.
+Requests that differ in their price limit share one list of matches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,26 +39,35 @@ def text_matches(queries: DataFrame, listings: DataFrame) -> DataFrame:
     """The listings whose title or description contains each ``query``, ignoring case.
 
     ``%`` and ``_`` in a query stand for any run and any one character. ``listings`` has one row per
-    id; each match returns the lower-case query and the listing's other columns.
+    id; each match returns the lower-case query and the listing's other columns. What a query has between
+    wildcards and white space lies within one word of a listing, so each distinct word is searched once.
     """
     asked = queries.select(F.lower("query").alias("query")).filter("query is not null").distinct()
-    runs = F.split("query", "[%_]")
-    size = F.least(F.lit(PIECE), F.array_max(F.transform(runs, F.length)))
+    parts = F.split("query", r"[%_\s]")
+    size = F.least(F.lit(PIECE), F.array_max(F.transform(parts, F.length)))
     asked = stored(asked.withColumn("size", size), "queries")
     sizes = [r[0] for r in asked.select("size").distinct().collect()]
     if not sizes:
         return listings.drop("title", "description").withColumn("query", F.lit(None).cast("string")).limit(0)
     own = F.lit(None).cast("array<string>")
     for n in sizes:
-        own = F.when(F.col("size") == n, F.flatten(F.transform(runs, lambda run: pieces(run, [n])))).otherwise(own)
-    needed = asked.select("query", F.explode(F.array_distinct(own)).alias("piece"))
-    found = F.array_union(pieces(F.lower("title"), sizes), pieces(F.lower("description"), sizes))
-    index = stored(join_small(listings.select("id", F.explode(found).alias("piece")), needed.select("piece").distinct(),
-                              on="piece", how="left_semi"), "pieces")
-    counts = index.groupBy("piece").agg(F.count("*").alias("n"))
+        own = F.when(F.col("size") == n, pieces(F.col("part"), [n])).otherwise(own)
+    needed = asked.select("query", "size", F.explode(F.array_distinct(parts)).alias("part")).select(
+        "query", "part", F.explode(own).alias("piece"))
+    # The empty word stands for a listing as such: a query of wildcards alone may match any.
+    words = F.array_union(F.split(F.lower(F.concat_ws(" ", "title", "description")), r"\s"), F.array(F.lit("")))
+    held = listings.select("id", F.explode(words if 0 in sizes else F.array_remove(words, "")).alias("word"))
+    vocabulary = held.groupBy("word").agg(F.count("*").alias("n"))
+    found = F.when(F.col("word") == "", F.array(F.lit(""))).otherwise(pieces(F.col("word"), [n for n in sizes if n]))
+    index = stored(join_small(vocabulary.select("word", "n", F.explode(found).alias("piece")),
+                              needed.select("piece").distinct(), on="piece", how="left_semi"), "pieces")
+    counts = index.groupBy("piece").agg(F.sum("n").alias("n"))
     rarest = (needed.join(counts, on="piece", how="left").groupBy("query")
-              .agg(F.min_by("piece", F.coalesce("n", F.lit(0))).alias("piece")))
-    likely = join_small(index, rarest, on="piece").groupBy("id").agg(F.collect_set("query").alias("queries"))
+              .agg(F.min_by(F.struct("piece", "part"), F.coalesce("n", F.lit(0))).alias("rarest")).select("query", "rarest.*"))
+    holders = (join_small(index, rarest, on="piece").filter(F.contains("word", "part"))
+               .groupBy("word").agg(F.collect_set("query").alias("queries")))
+    likely = join_small(held, holders, on="word").groupBy("id").agg(
+        F.array_distinct(F.flatten(F.collect_list("queries"))).alias("queries"))
 
     def fits(query: Column) -> Column:
         texts = [F.lower(F.coalesce(c, F.lit(""))) for c in ("title", "description")]
@@ -68,6 +79,20 @@ def text_matches(queries: DataFrame, listings: DataFrame) -> DataFrame:
             .drop("title", "description", "queries"))
 
 
+def places_below(ascending: Column, value: Column, key: Callable[[Column], Column] = lambda x: x) -> Column:
+    """How many elements of an ascending array have a ``key`` below ``value``, found by halving.
+
+    A search beyond the end reads null, which is below nothing.
+    """
+    levels = F.sequence(F.length(F.bin(F.size(ascending))) - 1, F.lit(0), F.lit(-1))
+
+    def further(place: Column, level: Column) -> Column:
+        step = F.call_function("shiftleft", F.lit(1), level)
+        return place + F.when(key(F.get(ascending, place + step - 1)) < value, step).otherwise(0)
+
+    return F.aggregate(levels, F.lit(0), further)
+
+
 def search_requests(probes: DataFrame) -> DataFrame:
     """``request_id``, ``valid``, ``kind`` (text, category and condition asked for) and ``cents``, the price limit."""
     price = F.col("your_price_eur")
@@ -104,8 +129,8 @@ def run_saved_searches(probes: DataFrame, listings: DataFrame, sellers: DataFram
     kinds = requests.filter("valid").groupBy("kind").agg(F.sort_array(F.collect_set("cents")).alias("limits"))
     rows = active_listings(listings, "seller_id", "title", "description", "category", "condition", "price_cents", "created_at")
     price = F.coalesce("price_cents", F.lit(NO_LIMIT))
-    band = F.size(F.filter("limits", lambda limit: limit < price))
-    facts = kind_matches(kinds, with_seller_flag(rows, sellers, "owned")).withColumn("band", band)
+    rows = stored(with_seller_flag(rows, sellers, "owned"), "offers")
+    facts = kind_matches(kinds, rows).withColumn("band", places_below(F.col("limits"), price))
     matches = stored(facts.filter(F.col("band") < F.size("limits")).select("kind", "band", "id", "owned", "created_at"), "matches")
 
     bands = kinds.select("kind", F.posexplode("limits").alias("band", "cents"))
@@ -156,7 +181,7 @@ def listing_search_demand(listings: DataFrame, probes: DataFrame, cut_pct: int =
 
 def listings_per_brand(listings: DataFrame, brands: DataFrame) -> DataFrame:
     """For each ``brand``, how many active listings a search for its name finds (``found``)."""
-    rows = active_listings(listings, "title", "description")
+    rows = stored(active_listings(listings, "title", "description"), "offers")
     hits = text_matches(brands.select(F.col("brand").alias("query")), rows).groupBy("query").agg(F.count("*").alias("n"))
     return brands.withColumn("query", F.lower("brand")).join(hits, on="query", how="left").select(
         "brand", F.coalesce("n", F.lit(0)).alias("found"))
