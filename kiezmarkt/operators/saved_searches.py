@@ -166,12 +166,12 @@ def listing_search_demand(listings: DataFrame, probes: DataFrame, cut_pct: int =
     downwards = Window.partitionBy("kind").orderBy(F.col("cents").desc()).rowsBetween(Window.unboundedPreceding, 0)
     kinds = stored(requests.withColumn("requests", F.sum("n").over(downwards)).groupBy("kind").agg(
         F.sort_array(F.collect_list(F.struct("cents", "requests"))).alias("limits")), "kinds")
-    rows = active_listings(listings, "seller_id", "title", "description", "category", "condition", "price_cents")
+    rows = stored(active_listings(listings, "seller_id", "title", "description", "category", "condition", "price_cents"), "offers")
     cut = F.floor(F.col("price_cents") * (100 - cut_pct) / 100).cast("long")
 
     def reached(price: Column) -> Column:
-        far_enough = F.filter("limits", lambda x: x["cents"] >= F.coalesce(price, F.lit(NO_LIMIT)))
-        return F.coalesce(F.get(far_enough, F.lit(0))["requests"], F.lit(0))
+        nearer = places_below(F.col("limits"), F.coalesce(price, F.lit(NO_LIMIT)), lambda x: x["cents"])
+        return F.coalesce(F.get("limits", nearer)["requests"], F.lit(0))
 
     found = kind_matches(kinds, rows).groupBy("id").agg(
         F.sum(reached(F.col("price_cents"))).alias("searches"), F.sum(reached(cut)).alias("searches_after_cut"))

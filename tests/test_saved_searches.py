@@ -25,3 +25,15 @@ def test_texts_across_words_and_wildcards_are_found(spark):
     for r in saved_searches.text_matches(queries, listings).collect():
         found[names[r.query]].add(r.id)
     assert found == expected
+
+
+def test_demand_counts_searches_at_and_below_a_limit(spark):
+    prices = {1: 1000, 2: 1001, 3: None, 4: 1112}
+    listings = spark.createDataFrame([(i, 7, "Ball", None, "Sport", "gut", p, "active") for i, p in prices.items()],
+                                     "id long, seller_id long, title string, description string, category string, condition string, "
+                                     "price_cents long, status string")
+    limits = [None, 10.0, 10.0, 10.01, 5.0, 20.0]
+    probes = spark.createDataFrame([(i, "Sport", "ball", None, x) for i, x in enumerate(limits)],
+                                   "request_id long, category string, subcategory string, condition string, your_price_eur double")
+    found = {r.id: (r.searches, r.searches_after_cut) for r in saved_searches.listing_search_demand(listings, probes).collect()}
+    assert found == {1: (5, 5), 2: (3, 5), 3: (1, 1), 4: (2, 5)}
