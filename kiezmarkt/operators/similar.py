@@ -6,6 +6,7 @@ Each is a join on what similar rows must share, so no row is compared with all o
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -145,16 +146,51 @@ def words_of(*columns: str) -> Column:
     return F.array_remove(F.split(text, r"[^\p{L}\p{Nd}]+"), "")
 
 
+# Drafts that ask for more distinct words than this are searched word by word, not by sets of words.
+SET_WORDS = 8
+
+
+def word_sets(words: Column) -> Column:
+    """All non-empty sets of the given words, each in the order given."""
+    empty = F.array(F.array().cast("array<string>"))
+    sets = F.aggregate(words, empty, lambda found, w: F.concat(found, F.transform(found, lambda s: F.concat(s, F.array(w)))))
+    return F.filter(sets, lambda s: F.size(s) > 0)
+
+
+def best_per_set(entries: DataFrame, sets: DataFrame, longest: int, k: int) -> DataFrame:
+    """For each ``set`` of words, the ``k`` best-scored entries that hold them all: ``set``, ``lowest``, ``score``.
+
+    ``entries`` have ``terms``, their words in order with what each adds to the score. Sets grow by one
+    word at a time, and only those in ``sets`` go on, so no set is compared with all entries.
+    """
+    def grown(level: DataFrame, words: Column, score: Column) -> DataFrame:
+        return level.select("lowest", "rest", words.alias("words"), score.alias("total"), F.posexplode("rest").alias("at", "term")).select(
+            "lowest", F.concat("words", F.array("term.word")).alias("set"), (F.col("total") + F.col("term.part")).alias("total"),
+            F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"))
+
+    level = stored(grown(entries.withColumnRenamed("terms", "rest"), F.array().cast("array<string>"), F.lit(0.0)), "word-sets")
+    best = []
+    for size in range(1, longest + 1):
+        if size > 1:
+            level = stored(join_small(grown(level, F.col("set"), F.col("total")), sets.filter(F.size("set") == size),
+                                      on="set", how="left_semi"), "word-sets")
+        scored = level.select("set", "lowest", F.round("total", 6).alias("score"))
+        best.append(top_k_per_group(scored, "set", [F.col("score").desc(), F.col("lowest")], k).drop("rank"))
+    return reduce(DataFrame.unionByName, best)
+
+
 def ranked_text_search(drafts: DataFrame, listings: DataFrame, sellers: DataFrame, k: int = 10) -> DataFrame:
     """For each draft the ``k`` active listings whose words fit it best, by BM25.
 
-    An inverted index is built of the words that drafts ask for. Listings that hold these words equally
-    often and are equally long score alike, so they are one entry that knows its ``k`` lowest ids;
-    drafts that ask for the same words are searched once.
+    Listings that hold the words that drafts ask for equally often and are equally long score alike, so
+    they are one entry that knows its ``k`` lowest ids; drafts that ask for the same words are searched once.
+    Words only add to a score, so the best entries of a draft are among the best of some set of its words:
+    the set that an entry holds. Drafts share these sets, which are ranked once.
     """
     wanted = stored(drafts.select("request_id", F.sort_array(F.array_distinct(words_of("brand", "title_hint", "subcategory")))
                                   .alias("asked")), "drafts")
-    asked = wanted.select("asked").distinct().select("asked", F.explode("asked").alias("word"))
+    drafted = stored(wanted.select("asked").distinct(), "asked")
+    asked = drafted.select("asked", F.explode("asked").alias("word"))
     rows = with_existing_seller(active_listings(listings, "seller_id", "title", "description"), sellers)
     texts = stored(rows.select("id", words_of("title", "description").alias("words")), "listing-words")
     n_listings, mean = texts.agg(F.count("*"), F.avg(F.size("words"))).collect()[0]
@@ -165,14 +201,24 @@ def ranked_text_search(drafts: DataFrame, listings: DataFrame, sellers: DataFram
     first = top_k_per_group(entries, ["terms", "len"], [F.col("id")], k)
     sizes = entries.groupBy("terms", "len").agg(F.count("*").alias("n"))
     index = stored(first.groupBy("terms", "len").agg(F.sort_array(F.collect_list("id")).alias("ids")).join(sizes, on=["terms", "len"])
-                   .select("len", "n", "ids", F.col("ids")[0].alias("lowest"), F.inline("terms")), "word-index")
-    df = index.groupBy("word").agg(F.sum("n").alias("df"))
+                   .select("len", "n", "ids", F.col("ids")[0].alias("lowest"), "terms"), "word-index")
+    terms = index.select("lowest", "len", "n", F.inline("terms"))
+    df = terms.groupBy("word").agg(F.sum("n").alias("df"))
     rarity = F.log(1 + (n_listings - F.col("df") + 0.5) / (F.col("df") + 0.5))
     weight = F.col("f") * (K1 + 1) / (F.col("f") + K1 * (1 - B + B * F.col("len") / F.lit(mean or 1.0)))
-    scored = (join_small(asked, df, on="word").join(index, on="word").groupBy("asked", "lowest", "ids")
-              .agg(F.round(F.sum(rarity * weight), 6).alias("score")))
+    parts = stored(join_small(terms, df, on="word").select("lowest", "word", (rarity * weight).alias("part")), "word-parts")
+    entries = parts.groupBy("lowest").agg(F.sort_array(F.collect_list(F.struct("word", "part"))).alias("terms"))
+
+    short = drafted.filter(F.size("asked") <= SET_WORDS)
+    longest = short.agg(F.max(F.size("asked"))).collect()[0][0] or 1
+    asked_sets = stored(short.select("asked", F.explode(word_sets(F.col("asked"))).alias("set")), "asked-sets")
+    by_set = best_per_set(entries, asked_sets.select("set").distinct(), max(longest, 1), k)
+    scored = asked_sets.join(by_set, on="set").groupBy("asked", "lowest").agg(F.max("score").alias("score"))
+    by_word = (asked.filter(F.size("asked") > SET_WORDS).join(parts, on="word").groupBy("asked", "lowest")
+               .agg(F.round(F.sum("part"), 6).alias("score")))
     best = [F.col("score").desc(), F.col("id")]
-    top = top_k_per_group(scored.withColumnRenamed("lowest", "id"), ["asked"], best, k).drop("rank", "id")
+    top = top_k_per_group(scored.unionByName(by_word).withColumnRenamed("lowest", "id"), ["asked"], best, k).drop("rank")
+    top = top.join(index.select(F.col("lowest").alias("id"), "ids"), on="id").drop("id")
     top = top_k_per_group(top.select("asked", "score", F.explode("ids").alias("id")), ["asked"], best, k)
     return wanted.join(top, on="asked").select("request_id", "rank", F.col("id").alias("listing_id"), "score")
 
