@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kiezmarkt.operators import sales
 from kiezmarkt.plans import market
 from kiezmarkt.sources import schemas
+from kiezmarkt.sources.tables import read_table
 from tests.conftest import data_dir
 
 DAY = dt.datetime(2026, 1, 1)
@@ -39,7 +40,7 @@ def test_time_to_sale_ignores_sales_that_fell_through(spark):
 def test_sale_chance_agrees_with_the_share_sold_per_band(spark):
     folder = data_dir("sf0.01")
     chance = market.learn_sale_chance(spark, folder)
-    listings, changes = (market.read_table(spark, folder, n) for n in ("listings", "status_changes"))
+    listings, changes = (read_table(spark, folder, n) for n in ("listings", "status_changes"))
     priced = listings.filter("price_cents IS NOT NULL").select("id", "price_cents", "created_at").distinct()
     end = changes.agg(F.max("changed_at")).collect()[0][0]
     rows = (sales.with_sale_days(priced, changes).filter(F.col("created_at") <= F.lit(end - dt.timedelta(days=30)))
