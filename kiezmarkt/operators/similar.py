@@ -22,35 +22,59 @@ from kiezmarkt.session import checkpointed, stored
 ALIKE_PERCENT, PRICE_PART = 70, 20
 
 
+# Sellers with more distinct titles than this have only those compared that share a rare piece.
+FEW_TITLES = 200
+
+
 def title_pieces(title: str) -> Column:
-    """The distinct runs of three characters of a title column; a shorter title is its own piece."""
-    return F.when(F.length(title) < 3, F.array(title)).otherwise(pieces(F.col(title), [3]))
+    """The distinct runs of three characters of a title column, as numbers; a shorter title is its own piece.
+
+    A number holds the three code points side by side, so different pieces have different numbers; those
+    of shorter titles are negative.
+    """
+    def number(text: Column) -> Column:
+        points = [F.ascii(F.substring(text, i, 1)).cast("long") for i in (1, 2, 3)]
+        return F.shiftleft(points[0], 42) + F.shiftleft(points[1], 21) + points[2]
+
+    short = F.array(-number(F.col(title)))
+    return F.when(F.length(title) < 3, short).otherwise(F.transform(pieces(F.col(title), [3]), number))
 
 
 def similar_titles(titles: DataFrame) -> DataFrame:
     """Pairs of different titles of one seller that are alike: ``seller_id``, ``title``, ``other``, ``similarity``.
 
-    Two titles that share 70% of their pieces share one of the few rarest pieces of each, and
-    differ in size by 30% at most. Only titles that meet in such a piece are compared.
+    A seller's few titles are compared each with each. Of a seller with many, only titles that meet in one of
+    the few rarest pieces of each are compared: two titles that share 70% of their pieces share one of those.
     """
     sets = stored(titles.withColumn("pieces", title_pieces("title")), "title-pieces")
-    counts = sets.select(F.explode("pieces").alias("piece")).groupBy("piece").agg(F.count("*").alias("n"))
-    ranked = join_small(sets.select("seller_id", "title", F.size("pieces").alias("size"), F.explode("pieces").alias("piece")),
-                        counts, on="piece")
-    by_rarity = Window.partitionBy("seller_id", "title").orderBy("n", "piece")
+    busy = stored(sets.groupBy("seller_id").agg(F.count("*").alias("n")).filter(F.col("n") > FEW_TITLES).select("seller_id"), "busy-sellers")
+    few = join_small(sets, busy, on="seller_id", how="left_anti")
+    many = join_small(sets, busy, on="seller_id", how="left_semi").select("seller_id", "title", F.explode("pieces").alias("piece"))
+    counts = many.groupBy("piece").agg(F.count("*").alias("n"))
+    ranked = join_small(many, counts, on="piece").groupBy("seller_id", "title").agg(
+        F.sort_array(F.collect_list(F.struct("n", "piece")))["piece"].alias("pieces"))
     # Of s pieces at least 70% must be shared, so the rarest s - ceil(0.7 s) + 1 hold a shared one.
-    prefix = F.col("size") - F.ceil(F.col("size") * ALIKE_PERCENT / 100) + 1
-    rare = stored(ranked.withColumn("place", F.row_number().over(by_rarity)).filter(F.col("place") <= prefix)
-                  .select("seller_id", "piece", "title", "size"), "rare-pieces")
-    other = rare.select("seller_id", "piece", F.col("title").alias("other"), F.col("size").alias("other_size"))
-    near = ((F.col("title") != F.col("other")) & (100 * F.col("size") >= ALIKE_PERCENT * F.col("other_size"))
-            & (100 * F.col("other_size") >= ALIKE_PERCENT * F.col("size")))
-    pairs = rare.join(other, on=["seller_id", "piece"]).filter(near).select("seller_id", "title", "other").distinct()
-    shared = F.size(F.array_intersect("a", "b"))
-    united = F.size("a") + F.size("b") - shared
-    return (pairs.withColumns({"a": title_pieces("title"), "b": title_pieces("other")}).withColumns({"s": shared, "u": united})
-            .filter(100 * F.col("s") >= ALIKE_PERCENT * F.col("u"))
-            .select("seller_id", "title", "other", (F.col("s") / F.col("u")).alias("similarity")))
+    size = F.size("pieces")
+    prefix = (size - F.ceil(size * ALIKE_PERCENT / 100) + 1).cast("int")
+    rare = stored(ranked.select("seller_id", "title", "pieces", F.posexplode(F.slice("pieces", F.lit(1), prefix)).alias("place", "piece")), "rare-pieces")
+
+    a, b, both = F.size("pieces"), F.size("other_pieces"), F.size("pieces") + F.size("other_pieces")
+    shared = F.size(F.array_intersect("pieces", "other_pieces"))
+
+    def alike(common: Column) -> Column:
+        """Whether so many common pieces are 70% of the pieces in either title."""
+        return (100 + ALIKE_PERCENT) * common >= ALIKE_PERCENT * both
+
+    def compared(rows: DataFrame, on: list[str], most: Column) -> DataFrame:
+        other = rows.select([F.col(c) if c in on else F.col(c).alias(f"other_{c}") for c in rows.columns])
+        return (rows.join(other, on=on).filter((F.col("title") < F.col("other_title")) & alike(most) & alike(shared))
+                .select("seller_id", "title", F.col("other_title").alias("other"), (shared / (both - shared)).alias("similarity")))
+
+    # Counted from the rarest piece that two titles share, only what follows it can be shared too.
+    after = F.least(a - F.col("place"), b - F.col("other_place"))
+    pairs = compared(few, ["seller_id"], F.least(a, b)).unionByName(compared(rare, ["seller_id", "piece"], after).distinct())
+    ways = F.array(F.struct("title", "other"), F.struct(F.col("other").alias("title"), F.col("title").alias("other")))
+    return pairs.select("seller_id", "similarity", F.inline(ways)).select("seller_id", "title", "other", "similarity")
 
 
 def duplicate_listing_candidates(listings: DataFrame) -> DataFrame:
