@@ -25,6 +25,9 @@ RULE_BOOSTS: tuple[tuple[int, str, float], ...] = (
     (8, "few_tags", 0.5),
     (9, "few_images", 1.0),
 )
+# Listings without findings are dropped after their findings are unfolded: a plain ``inline`` or ``explode``
+# has Spark test the findings before that too, which works all of them out a second time, row by row.
+A_FINDING = "rule is not null"
 TEXT_RULES = (1, 2, 3, 4, 5, 8, 9)
 
 
@@ -123,7 +126,7 @@ def audit_listings(listings: DataFrame, sellers: DataFrame, ids: DataFrame | Non
                    rules: RuleConfig = RULES) -> DataFrame:
     """One row per (listing, rule) that fires: id, ord, rule, boost, detail."""
     return (audited_listings(listings, sellers, ids, rules)
-            .select("id", F.inline("findings")))
+            .select("id", F.inline_outer("findings")).filter(A_FINDING))
 
 
 def _fix_columns(rules: RuleConfig) -> list[Column]:
@@ -194,4 +197,4 @@ def fixes_for_score(listings: DataFrame, sellers: DataFrame, rules: RuleConfig =
 def generated_listing_audit(generated: DataFrame, rules: RuleConfig = RULES) -> DataFrame:
     """Text-rule findings of generated listing rows, before they are stored."""
     rows = with_text_facts(generated).withColumn("findings", findings_array(rules, with_price=False))
-    return rows.select("request_id", F.inline("findings")).drop("detail")
+    return rows.select("request_id", F.inline_outer("findings")).filter(A_FINDING).drop("detail")
