@@ -167,8 +167,8 @@ def listing_quality_overview(listings: DataFrame, sellers: DataFrame,
     rows = audited_listings(listings, sellers, None, rules)
     fixed = rows.select("category", "findings", *_fix_columns(rules))
     gain = F.col("potential_score") - F.col("current_score")
-    return (fixed.select("category", gain.alias("gain"), F.explode("findings").alias("f"))
-            .groupBy("category", F.col("f.rule").alias("rule"))
+    return (fixed.select("category", gain.alias("gain"), F.inline_outer("findings")).filter(A_FINDING)
+            .groupBy("category", "rule")
             .agg(F.count("*").alias("findings"), F.avg("gain").alias("mean_gain")))
 
 

@@ -46,7 +46,7 @@ def test_peer_prices_do_not_shuffle_listings_by_category(spark):
     assert "SortMergeJoin [category" not in plan
 
 
-@pytest.mark.parametrize("name", ["audit_listings", "generated_listing_audit"])
+@pytest.mark.parametrize("name", ["audit_listings", "listing_quality_overview", "generated_listing_audit"])
 def test_findings_are_worked_out_once(spark, name):
     plan = getattr(market, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Beschreibung nennt weder Versand noch Abholung.") == 1
