@@ -28,6 +28,8 @@ RULE_BOOSTS: tuple[tuple[int, str, float], ...] = (
 # Listings without findings are dropped after their findings are unfolded: a plain ``inline`` or ``explode``
 # has Spark test the findings before that too, which works all of them out a second time, row by row.
 A_FINDING = "rule is not null"
+# What a fix changes.
+FIXED_COLUMNS = ["title", "tags", "listing_quality_score"]
 TEXT_RULES = (1, 2, 3, 4, 5, 8, 9)
 
 
@@ -38,12 +40,16 @@ def _finding(ord_: int, when: Column, detail: Column) -> Column:
                            F.lit(boost).alias("boost"), detail.alias("detail")))
 
 
-def with_text_facts(listings: DataFrame) -> DataFrame:
-    """The listings with the two facts the rules need of a description in place of its text."""
+def text_facts() -> dict[str, Column]:
+    """The two facts that the rules need of a description."""
     text = F.coalesce(F.col("description"), F.lit(""))
     names_delivery = F.lower(text).contains("versand") | F.lower(text).contains("abholung")
-    return (listings.withColumns({"description_chars": F.length(text), "names_delivery": names_delivery})
-            .drop("description"))
+    return {"description_chars": F.length(text), "names_delivery": names_delivery}
+
+
+def with_text_facts(listings: DataFrame) -> DataFrame:
+    """The listings with the facts of their descriptions in place of the text."""
+    return listings.withColumns(text_facts()).drop("description")
 
 
 def finding_columns(rules: RuleConfig = RULES, with_price: bool = True) -> list[Column]:
@@ -179,15 +185,31 @@ def fixed_listings(listings: DataFrame, sellers: DataFrame, ids: DataFrame | Non
     Title, tags and listing_quality_score are the fixed ones where ``changed`` is true (the
     potential score, truncated) and the stored ones elsewhere.
     """
-    rows = audited_listings(listings, sellers, ids, rules, with_price)
+    return _outcomes(audited_listings(listings, sellers, ids, rules, with_price), ["id"], rules)
+
+
+def _outcomes(rows: DataFrame, keep: list[str], rules: RuleConfig) -> DataFrame:
     changed = F.col("new_title").isNotNull() | F.col("new_tags").isNotNull()
     score = F.when(changed, F.col("potential_score").cast("int")).otherwise(F.col("listing_quality_score"))
-    return (rows.select("id", "title", "tags", "listing_quality_score", *_fix_columns(rules))
-            .select("id", F.col("findings_count").alias("findings"), "current_score", "potential_score",
+    return (rows.select(*keep, *FIXED_COLUMNS, *_fix_columns(rules))
+            .select(*keep, F.col("findings_count").alias("findings"), "current_score", "potential_score",
                     changed.alias("changed"), F.coalesce("new_title", "title").alias("title"),
                     F.coalesce("new_tags", "tags").alias("tags"), score.alias("listing_quality_score")))
 
 
+def fix_round(rows: DataFrame, rules: RuleConfig = RULES) -> DataFrame:
+    """Whole distinct listings after one round of fixes, each worked out where it is, without a shuffle.
+
+    Only listings whose column ``open`` is true are fixed; afterwards it tells whether a value changed.
+    """
+    audited = rows.withColumns({**text_facts(), "before": F.struct(*FIXED_COLUMNS), "findings": findings_array(rules, with_price=False)})
+    keep = [c for c in rows.columns if c not in FIXED_COLUMNS]
+    fixed = _outcomes(audited, [*keep, "before"], rules)
+    fixed = fixed.withColumn("open", F.col("open") & F.col("changed") & ~F.struct(*FIXED_COLUMNS).eqNullSafe(F.col("before")))
+    return fixed.select(*[F.when(F.col("open"), F.col(c)).otherwise(F.col("before")[c]).alias(c) if c in FIXED_COLUMNS
+                          else F.col(c) for c in rows.columns])
+
+
 def fixes_for_score(listings: DataFrame, sellers: DataFrame, rules: RuleConfig = RULES) -> DataFrame:
     """Listings that get a fix, with their new title, tags and score."""
     return (fixed_listings(listings, sellers, None, rules, with_price=False).filter("changed")

@@ -165,6 +165,27 @@ def test_fix_rounds_equal_full_table_rounds(spark, scratch):
     assert got == state
 
 
+def test_fix_rounds_read_each_listing_once(spark, scratch):
+    # Made-up listings: every third has a seller that does not exist, and each row comes twice.
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    made = {"id": F.col("id"), "seller_id": F.col("id") % 3, "detected_brand": F.lit("Bosch"), "title": F.lit("Bohrer"),
+            "images_count": F.lit(1), "listing_quality_score": F.lit(5), "description": counted(F.concat(F.lit("Text "), "id"))}
+    listings = spark.range(60).withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2)))).select(
+        *[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.LISTINGS.fields])
+    sellers = spark.range(2).select("id")
+    out = jobs.fixes_until_stable(spark, listings, sellers, scratch).collect()
+    assert {r.id for r in out} == {i for i in range(60) if i % 3 < 2} and {r.title for r in out} == {"Bosch Bohrer"}
+    final = spark.read.parquet(store.finished_snapshot(spark, f"{scratch}/final")).collect()
+    assert sorted((r.id, r.title) for r in final) == [(i, "Bohrer" if i % 3 == 2 else "Bosch Bohrer") for i in range(60)]
+    assert read.value == 120
+
+
 def test_unfinished_changes_are_ignored(spark, scratch):
     log = ChangeLog(spark, f"{scratch}/log")
     # What a stopped write leaves behind: a folder with only temporary files.
