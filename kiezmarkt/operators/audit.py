@@ -197,17 +197,23 @@ def _outcomes(rows: DataFrame, keep: list[str], rules: RuleConfig) -> DataFrame:
                     F.coalesce("new_tags", "tags").alias("tags"), score.alias("listing_quality_score")))
 
 
+def fixed_in_place(rows: DataFrame, audited: str, rules: RuleConfig = RULES) -> DataFrame:
+    """Whole distinct listings after their fixes, with their findings and scores, worked out without a shuffle.
+
+    Listings whose column ``audited`` is false are left as they are.
+    """
+    findings = F.when(F.col(audited), findings_array(rules, with_price=False)).otherwise(F.array().cast(f"array<{FINDING}>"))
+    return _outcomes(rows.withColumns({**text_facts(), "findings": findings}),
+                     [c for c in rows.columns if c not in FIXED_COLUMNS], rules)
+
+
 def fix_round(rows: DataFrame, rules: RuleConfig = RULES) -> DataFrame:
-    """Whole distinct listings after one round of fixes, each worked out where it is, without a shuffle.
+    """Whole distinct listings after one round of fixes.
 
     Only listings whose column ``open`` is true are fixed; afterwards it tells whether a value changed.
     """
-    audited = rows.withColumns({**text_facts(), "before": F.struct(*FIXED_COLUMNS), "findings": findings_array(rules, with_price=False)})
-    keep = [c for c in rows.columns if c not in FIXED_COLUMNS]
-    fixed = _outcomes(audited, [*keep, "before"], rules)
-    fixed = fixed.withColumn("open", F.col("open") & F.col("changed") & ~F.struct(*FIXED_COLUMNS).eqNullSafe(F.col("before")))
-    return fixed.select(*[F.when(F.col("open"), F.col(c)).otherwise(F.col("before")[c]).alias(c) if c in FIXED_COLUMNS
-                          else F.col(c) for c in rows.columns])
+    fixed = fixed_in_place(rows.withColumn("before", F.struct(*FIXED_COLUMNS)), "open", rules)
+    return fixed.withColumn("open", ~F.struct(*FIXED_COLUMNS).eqNullSafe(F.col("before"))).select(*rows.columns)
 
 
 def fixes_for_score(listings: DataFrame, sellers: DataFrame, rules: RuleConfig = RULES) -> DataFrame:

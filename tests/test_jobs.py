@@ -12,7 +12,7 @@ from kiezmarkt.config import RULES
 from kiezmarkt.operators import audit, replies, search
 from kiezmarkt.plans import jobs
 from kiezmarkt.session import WORK_FOLDER
-from kiezmarkt.sources import schemas, store
+from kiezmarkt.sources import changes, schemas, store
 from kiezmarkt.sources.changes import MERGE_AFTER, NEW_REPLIES, ChangeLog, Market, current_tables
 from kiezmarkt.sources.tables import read_table, table_path
 from kiezmarkt.streaming import jobs as streams
@@ -165,8 +165,8 @@ def test_fix_rounds_equal_full_table_rounds(spark, scratch):
     assert got == state
 
 
-def test_fix_rounds_read_each_listing_once(spark, scratch):
-    # Made-up listings: every third has a seller that does not exist, and each row comes twice.
+def _counted_listings(spark):
+    """Made-up listings, each row twice, two sellers and a counter of the texts read; every third listing's seller is missing."""
     read = spark.sparkContext.accumulator(0)
 
     @F.udf("string")
@@ -178,7 +178,23 @@ def test_fix_rounds_read_each_listing_once(spark, scratch):
             "images_count": F.lit(1), "listing_quality_score": F.lit(5), "description": counted(F.concat(F.lit("Text "), "id"))}
     listings = spark.range(60).withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2)))).select(
         *[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.LISTINGS.fields])
-    sellers = spark.range(2).select("id")
+    return listings, spark.range(2).select("id"), read
+
+
+def test_fixes_and_the_full_copy_read_each_listing_once(spark, work_folder, monkeypatch):
+    listings, sellers, read = _counted_listings(spark)
+    monkeypatch.setattr(changes, "read_table", lambda *_: listings)
+    monkeypatch.setattr(jobs, "read_table", lambda *_: sellers)
+    fixes = sorted(jobs.optimize_and_apply_fixes(spark, "made-up").collect())
+    assert [r.id for r in fixes] == [i for i in range(60) if i % 3 < 2] and {r.title for r in fixes} == {"Bosch Bohrer"}
+    assert sorted(jobs.optimize_and_apply_fixes(spark, "made-up").collect()) == fixes
+    now = Market(spark, "made-up", work_folder).listings().select("id", "title").collect()
+    assert sorted(map(tuple, now)) == [(i, "Bohrer" if i % 3 == 2 else "Bosch Bohrer") for i in range(60)]
+    assert read.value == 120
+
+
+def test_fix_rounds_read_each_listing_once(spark, scratch):
+    listings, sellers, read = _counted_listings(spark)
     out = jobs.fixes_until_stable(spark, listings, sellers, scratch).collect()
     assert {r.id for r in out} == {i for i in range(60) if i % 3 < 2} and {r.title for r in out} == {"Bosch Bohrer"}
     final = spark.read.parquet(store.finished_snapshot(spark, f"{scratch}/final")).collect()
